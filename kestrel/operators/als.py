@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.random import uniform
 from kestrel.functions.vectors import dot
-from kestrel.operators.keyed import BROADCAST_MAX_ROWS, bounded_rows
+from kestrel.operators.keyed import bounded_rows, broadcast_row_limit
 from kestrel.plans.state import RoundState
 
 
@@ -41,8 +41,9 @@ def random_factors(ids: DataFrame, id_col: str, rank: int, seed: int = 42, strea
     )
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if bounded_rows(df, BROADCAST_MAX_ROWS) else df
+def _maybe_broadcast(df: DataFrame, rank: int) -> DataFrame:
+    """Broadcast a factor table only when its row count fits the broadcast budget."""
+    return F.broadcast(df) if bounded_rows(df, broadcast_row_limit(df, array_len=rank)) else df
 
 
 def _solver(rank: int, reg: float, id_name: str):
@@ -72,7 +73,7 @@ def solve_side(
     ratings: DataFrame, fixed: DataFrame, target: str, other: str, rank: int, reg: float, rating: str = "rating"
 ) -> DataFrame:
     """New factors ``(id, factors)`` of every ``target`` id against the ``fixed`` other side."""
-    f = _maybe_broadcast(fixed.select(F.col("id").alias(other), F.col("factors").alias("_u")))
+    f = _maybe_broadcast(fixed.select(F.col("id").alias(other), F.col("factors").alias("_u")), rank)
     j = ratings.select(target, other, rating).join(f, other)
     u = [F.col("_u").getItem(i) for i in range(rank)]
     iu, ju = np.triu_indices(rank)
@@ -90,8 +91,8 @@ def predict(
 ) -> DataFrame:
     """Adds ``prediction``, the dot product of the pair's item and user factors."""
     rank = len(items.select("factors").first()[0])
-    it = _maybe_broadcast(items.select(F.col("id").alias(item), F.col("factors").alias("_m")))
-    us = _maybe_broadcast(users.select(F.col("id").alias(user), F.col("factors").alias("_u")))
+    it = _maybe_broadcast(items.select(F.col("id").alias(item), F.col("factors").alias("_m")), rank)
+    us = _maybe_broadcast(users.select(F.col("id").alias(user), F.col("factors").alias("_u")), rank)
     j = pairs.join(it, item).join(us, user)
     return j.withColumn("prediction", dot(F.col("_m"), F.col("_u"), rank)).drop("_m", "_u")
 

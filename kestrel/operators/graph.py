@@ -7,11 +7,14 @@ stopped job resume from its last finished round.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.keyed import BROADCAST_MAX_ROWS, bounded_rows
+from kestrel.operators.keyed import bounded_rows, broadcast_row_limit
 from kestrel.plans.state import RoundState
+from kestrel.session import remove_own_dir
 
 
 def distinct_links(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -49,11 +52,77 @@ def vertex_degrees(links: DataFrame) -> DataFrame:
     )
 
 
+def split_heavy_sources(out: DataFrame, total: int, max_heavy: int = 4096, split_degree: int = 100_000) -> DataFrame:
+    """``(src, parts)`` for sources whose out-degree exceeds a limit, with how many parts to
+    split each into. The limit is at least ``total / max_heavy`` links, so the table has at
+    most ``max_heavy`` rows and is safe to broadcast."""
+    limit = max(int(split_degree), -(-int(total) // int(max_heavy)))
+    return out.filter(F.col("deg") > limit).select(
+        "src", F.ceil(F.col("deg") / F.lit(limit)).cast("int").alias("parts")
+    )
+
+
+class SplitEdges:
+    """Distinct links stored once as a table bucketed by ``(src, salt)``.
+
+    A source with more than ``split_degree`` links (or a large share of all links) has its
+    links spread over several salts by a hash of the target, so no bucket holds a hot
+    source whole. Joining a per-node table against the links (:meth:`join`) sends each row of
+    a heavy node to every one of its salts; the links themselves are never shuffled again,
+    because the bucketed scan is already partitioned like the join.
+    """
+
+    def __init__(self, links: DataFrame, root: str, split_degree: int = 100_000, max_heavy: int = 4096):
+        spark = links.sparkSession
+        self.spark = spark
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        d = distinct_links(links).persist()
+        try:
+            out = d.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+            self.total = int(out.agg(F.sum("deg")).first()[0] or 0)
+            self.heavy = split_heavy_sources(out, self.total, max_heavy, split_degree).persist()
+            hv = F.broadcast(self.heavy)
+            parts = F.coalesce(F.col("parts"), F.lit(1))
+            salted = d.join(hv, "src", "left").select(
+                "src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("salt"), "dst"
+            )
+            self.table = f"kestrel_links_{uuid.uuid4().hex}"
+            self.path = f"{root}/links-{uuid.uuid4().hex}"
+            (
+                salted.repartition(self.buckets, "src", "salt")
+                .write.bucketBy(self.buckets, "src", "salt")
+                .option("path", self.path)
+                .saveAsTable(self.table)
+            )
+            self.out = out.join(hv, "src", "left").select("src", "deg", parts.alias("parts"))
+        finally:
+            d.unpersist()
+        self.edges = spark.table(self.table)
+
+    def fan_out(self, df: DataFrame, key: str) -> DataFrame:
+        """Rows of ``df`` with a ``salt`` column: one row per salt of the node in ``key``."""
+        hv = F.broadcast(self.heavy.withColumnRenamed("src", "_hk"))
+        j = df.join(hv, F.col(key) == F.col("_hk"), "left")
+        n = F.coalesce(F.col("parts"), F.lit(1))
+        return j.select(*df.columns, F.explode(F.sequence(F.lit(0), n - 1)).alias("salt"))
+
+    def join(self, df: DataFrame, key: str) -> DataFrame:
+        """Join ``df`` to the links whose source equals ``df[key]``; adds ``dst``."""
+        fanned = self.fan_out(df, key).withColumnRenamed(key, "src")
+        return self.edges.join(fanned, ["src", "salt"]).drop("salt").withColumnRenamed("src", key)
+
+    def close(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+        self.heavy.unpersist()
+        remove_own_dir(self.spark, self.path)
+
+
 def pagerank(
     links: DataFrame,
     iterations: int = 10,
     damping: float = 0.85,
     state_dir: str | None = None,
+    split_degree: int = 100_000,
 ) -> DataFrame:
     """Unnormalized PageRank after ``iterations`` rounds, as ``(node, rank)``.
 
@@ -62,36 +131,33 @@ def pagerank(
     ``(1 - damping) + damping * received``; a node that receives nothing drops out, and so
     do its contributions in later rounds. Passing the ``state_dir`` of a stopped run resumes
     it from its last finished round.
+
+    The links are stored once as :class:`SplitEdges`; each round shuffles only per-node
+    rows (rank shares) and the map-side-combined contributions, never the links.
     """
     spark = links.sparkSession
     state = RoundState(spark, "pagerank", state_dir)
-    d = distinct_links(links)
-    deg = d.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    edges = (
-        d.join(deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .repartition("src")
-        .persist()
-    )
     start = state.last_finished()
     if start is not None and start > iterations:
         raise ValueError(f"state in {state.root} already holds {start} rounds, more than {iterations}")
-    if start is None:
-        state.write(0, {"ranks": deg.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))})
-        start = 0
+    edges = SplitEdges(links, state.root, split_degree=split_degree)
+    nodes = edges.out.select(F.col("src").alias("node"), (F.lit(1.0) / F.col("deg")).alias("inv")).persist()
     try:
+        if start is None:
+            state.write(0, {"ranks": nodes.select("node", F.lit(1.0).alias("rank"))})
+            start = 0
         for k in range(start + 1, iterations + 1):
             ranks = state.read(k - 1, "ranks")
-            contrib = edges.join(ranks, edges["src"] == ranks["node"]).select(
-                "dst", (F.col("rank") * F.col("w")).alias("c")
-            )
-            new = contrib.groupBy("dst").agg(F.sum("c").alias("s")).select(
+            share = ranks.join(nodes, "node").select("node", (F.col("rank") * F.col("inv")).alias("share"))
+            contrib = edges.join(share, "node").select("dst", "share")
+            new = contrib.groupBy("dst").agg(F.sum("share").alias("s")).select(
                 F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("s")).alias("rank")
             )
             state.write(k, {"ranks": new})
             state.release_before(k)
     finally:
-        edges.unpersist()
+        nodes.unpersist()
+        edges.close()
     return state.read(iterations, "ranks")
 
 
@@ -101,6 +167,8 @@ def transitive_closure(
     dst: str = "dst",
     state_dir: str | None = None,
     max_rounds: int | None = None,
+    broadcast_edges: bool | None = None,
+    split_degree: int = 100_000,
 ) -> DataFrame:
     """All pairs joined by a path of one or more edges, as distinct ``(src, dst)``.
 
@@ -109,12 +177,28 @@ def transitive_closure(
     only. A round's new pairs are written as that round's state; the closure is the union
     of all rounds. The loop ends when a round finds nothing; reaching ``max_rounds`` first
     raises rather than returning a partial closure.
+
+    An edge table that fits the broadcast budget is broadcast into every round's join
+    (``broadcast_edges`` forces the choice); a larger one is stored as :class:`SplitEdges`,
+    so only the new pairs shuffle and a node with very many out-edges is split over tasks.
     """
     spark = edges.sparkSession
     state = RoundState(spark, "closure", state_dir)
     e = distinct_links(edges, src, dst).persist()
-    small = bounded_rows(e, BROADCAST_MAX_ROWS)
-    ejoin = F.broadcast(e) if small else e
+    split = None
+    if broadcast_edges if broadcast_edges is not None else bounded_rows(e, broadcast_row_limit(e)):
+        small = F.broadcast(e.withColumnRenamed("src", "_via").withColumnRenamed("dst", "_to"))
+
+        def extend(delta: DataFrame) -> DataFrame:
+            return delta.join(small, F.col("dst") == F.col("_via")).select("src", F.col("_to").alias("dst"))
+
+    else:
+        split = SplitEdges(e, state.root, split_degree=split_degree)
+
+        def extend(delta: DataFrame) -> DataFrame:
+            hop = delta.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
+            return split.join(hop, "node").select(F.col("_from").alias("src"), "dst")
+
     try:
         last = state.last_finished()
         if last is None:
@@ -124,20 +208,15 @@ def transitive_closure(
         while state.read(k, "delta").limit(1).count() > 0:
             if max_rounds is not None and k >= max_rounds:
                 raise RuntimeError(f"closure not complete after {max_rounds} rounds")
-            delta = state.read(k, "delta")
             known = state.read_many(list(range(0, k + 1)), "delta")
-            step = (
-                delta.alias("p")
-                .join(ejoin.alias("e"), F.col("p.dst") == F.col("e.src"))
-                .select(F.col("p.src").alias("src"), F.col("e.dst").alias("dst"))
-                .distinct()
-            )
-            fresh = step.join(known, ["src", "dst"], "left_anti")
+            fresh = extend(state.read(k, "delta")).distinct().join(known, ["src", "dst"], "left_anti")
             k += 1
             state.write(k, {"delta": fresh})
         result = state.read_many(list(range(0, k + 1)), "delta")
     finally:
         e.unpersist()
+        if split is not None:
+            split.close()
     return result.select(F.col("src").alias(src), F.col("dst").alias(dst))
 
 

@@ -54,6 +54,33 @@ def hit_rate(df: DataFrame, predicate: Column, scale: float = 1.0) -> DataFrame:
     )
 
 
+# Largest estimated size, in bytes, of a side table that is broadcast.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def estimated_row_bytes(df: DataFrame, array_len: int = 16, string_len: int = 32) -> int:
+    """A rough upper estimate of one row's size, from the schema alone."""
+    from pyspark.sql import types as T
+
+    def size(t) -> int:
+        if isinstance(t, T.StringType) or isinstance(t, T.BinaryType):
+            return string_len
+        if isinstance(t, T.ArrayType):
+            return 16 + array_len * size(t.elementType)
+        if isinstance(t, T.StructType):
+            return sum(size(f.dataType) for f in t.fields)
+        if isinstance(t, T.MapType):
+            return 16 + array_len * (size(t.keyType) + size(t.valueType))
+        return 8
+
+    return 16 + sum(size(f.dataType) for f in df.schema.fields)
+
+
+def broadcast_row_limit(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, array_len: int = 16) -> int:
+    """How many rows of ``df`` fit the broadcast budget, by the schema estimate."""
+    return max(1, min(BROADCAST_MAX_ROWS, max_bytes // estimated_row_bytes(df, array_len)))
+
+
 def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -71,7 +98,8 @@ def broadcast_lookup(
     The side is broadcast only after its row count is checked against ``max_rows``; a larger
     side is joined normally and Spark's adaptive execution picks the strategy.
     """
-    small = F.broadcast(side) if bounded_rows(side, max_rows) else side
+    limit = min(max_rows, broadcast_row_limit(side))
+    small = F.broadcast(side) if bounded_rows(side, limit) else side
     return df.join(small, on, how)
 
 

@@ -58,7 +58,9 @@ def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quaran
     Each distinct matched line becomes one request row with a ``run`` id; unmatched and null
     lines go to quarantine with ``line_id``, ``log_file`` and ``value``.
     """
-    parsed = parse_access_log(lines, keep=["log_file", "file_hour"])
+    parsed = parse_access_log(
+        lines, keep=["log_file", "file_hour"], fields=["ip", "user", "time", "request", "status", "bytes"]
+    )
     req = requests_table(parsed.valid).withColumn("day", F.to_date("request_time"))
     run = uuid.uuid4().hex
     if path_exists(spark, table_path):

@@ -85,8 +85,8 @@ def word_count_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- access logs
 
 
-def _weblog(spark: SparkSession, data_dir: str, keep=None):
-    return parse_access_log(read_table(spark, data_dir, "weblog_lines"), keep=keep)
+def _weblog(spark: SparkSession, data_dir: str, fields=None, keep=None):
+    return parse_access_log(read_table(spark, data_dir, "weblog_lines"), keep=keep, fields=fields)
 
 
 def parse_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,31 +94,31 @@ def parse_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.log_rollup(_weblog(spark, data_dir).valid)
+    return logs.log_rollup(_weblog(spark, data_dir, ["ip", "user", "request", "bytes"]).valid)
 
 
 def log_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.status_counts(_weblog(spark, data_dir).valid)
+    return logs.status_counts(_weblog(spark, data_dir, ["status", "bytes"]).valid)
 
 
 def log_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.error_rate(_weblog(spark, data_dir).valid)
+    return logs.error_rate(_weblog(spark, data_dir, ["status"]).valid)
 
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.top_clients(_weblog(spark, data_dir).valid, 10)
+    return logs.top_clients(_weblog(spark, data_dir, ["ip", "bytes"]).valid, 10)
 
 
 def log_rollup_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.rollup_by_owner(_weblog(spark, data_dir).valid, read_table(spark, data_dir, "networks"))
+    return logs.rollup_by_owner(_weblog(spark, data_dir, ["ip", "bytes"]).valid, read_table(spark, data_dir, "networks"))
 
 
 def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.distinct_clients_approx(_weblog(spark, data_dir).valid)
+    return logs.distinct_clients_approx(_weblog(spark, data_dir, ["ip"]).valid)
 
 
 def response_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.response_size_quantiles(_weblog(spark, data_dir).valid)
+    return logs.response_size_quantiles(_weblog(spark, data_dir, ["bytes"]).valid)
 
 
 def ingest_weblog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def log_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _weblog(spark, data_dir).valid.select("line_id", F.col("matched").alias("ok"))
+    w = _weblog(spark, data_dir, []).valid.select("line_id", F.col("matched").alias("ok"))
     parts = [
         ingest.validation_summary("weblog_lines", w),
         ingest.validation_summary("link_lines", ingest.parse_flags(parse_edges(read_table(spark, data_dir, "link_lines")))),

@@ -129,9 +129,10 @@ def access_log_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     full = ACCESS_LOG + "(?s:.*)"
     repl = "".join(_SEP + f"${i}" for i in range(1, 10))
     v = F.col(value_col)
-    rep = F.regexp_replace(v, full, repl)
+    rewritten = df.select("*", F.regexp_replace(v, full, repl).alias("_rep"))
+    rep = F.col("_rep")
     matched = F.coalesce(rep.startswith(_SEP) & ~v.startswith(_SEP), F.lit(False))
-    step = df.select("*", matched.alias("_m"), F.split(rep, _SEP, -1).alias("_p"))
+    step = rewritten.select(*df.columns, matched.alias("_m"), F.split(rep, _SEP, -1).alias("_p"))
     fast = F.size("_p") == 10
     fields = []
     for i, name in enumerate(ACCESS_LOG_FIELDS, start=1):
@@ -152,22 +153,29 @@ def access_log_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     return out.select(*keep, F.col("_m").alias("matched"), *conv)
 
 
-def parse_access_log(lines: DataFrame, dedupe: bool = True, keep: list[str] | None = None) -> Parsed:
+def parse_access_log(
+    lines: DataFrame, dedupe: bool = True, keep: list[str] | None = None, fields: list[str] | None = None
+) -> Parsed:
     """Parse ``weblog_lines`` into combined-format fields, one row per distinct ``line_id``.
 
     ``valid`` holds every distinct line with ``matched`` and the nine fields (unmatched lines
     included, as ``matched`` false); ``rejected`` holds the unmatched and null lines with
     ``line_id``, ``log_file`` and ``value`` for quarantine. ``keep`` names extra input columns
-    to carry along.
+    to carry along, and ``fields`` limits the parsed fields to those a job uses.
+
+    Rows with equal ``line_id`` are re-delivered copies of one line, so their parsed fields
+    are equal too: de-duplication is a ``distinct`` over the columns a job keeps, which runs
+    as a hash aggregate with map-side partial results, after column pruning has dropped the
+    fields the job does not use.
     """
     keep = list(keep or [])
     parsed = access_log_columns(lines)
-    cols = ["line_id", *keep, "matched", *ACCESS_LOG_FIELDS]
+    chosen = ACCESS_LOG_FIELDS if fields is None else [f for f in ACCESS_LOG_FIELDS if f in fields]
+    cols = ["line_id", *keep, "matched", *chosen]
     valid = parsed.select(*cols)
-    if dedupe:
-        valid = valid.dropDuplicates(["line_id"])
     rej_cols = [c for c in ["line_id", "log_file", "value"] if c in lines.columns]
     rejected = parsed.filter(~F.col("matched")).select(*rej_cols)
     if dedupe:
-        rejected = rejected.dropDuplicates(["line_id"])
+        valid = valid.distinct()
+        rejected = rejected.distinct()
     return Parsed(valid=valid, rejected=rejected)

@@ -63,9 +63,10 @@ def word_count_stream(
     return table.latest(["word"])
 
 
-def _parsed_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+def _parsed_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None, columns: list[str]) -> DataFrame:
+    """Parsed log lines with only ``columns``, each ``line_id`` passed on once across batches."""
     lines = read_stream(spark, source, "weblog_lines", max_files_per_trigger)
-    return access_log_columns(lines).dropDuplicates(["line_id"])
+    return access_log_columns(lines).select("line_id", *columns).dropDuplicates(["line_id"])
 
 
 def log_rollup_stream(
@@ -73,8 +74,8 @@ def log_rollup_stream(
     available_now: bool = True,
 ) -> DataFrame:
     """The log roll-up kept current as lines arrive, upserted by (ip, user, request)."""
-    parsed = _parsed_log_stream(spark, source, max_files_per_trigger)
-    groups = log_rollup(parsed.select("line_id", "matched", "ip", "user", "request", "bytes"))
+    parsed = _parsed_log_stream(spark, source, max_files_per_trigger, ["matched", "ip", "user", "request", "bytes"])
+    groups = log_rollup(parsed)
     table = BatchTable(spark, table_path, "ip STRING, user STRING, request STRING, n BIGINT, bytes BIGINT")
     _run(groups, checkpoint, lambda df, bid: table.write(df, bid), "update", available_now)
     return table.latest(["ip", "user", "request"])
@@ -96,7 +97,10 @@ def hourly_traffic_stream(
     the start of its request-time window. Each batch adds its per-window totals as a delta;
     the result sums the deltas per window.
     """
-    parsed = _parsed_log_stream(spark, source, max_files_per_trigger)
+    parsed = _parsed_log_stream(
+        spark, source, max_files_per_trigger,
+        ["log_file", "file_hour", "matched", "ip", "user", "time", "request", "status", "bytes"],
+    )
     totals = BatchTable(spark, table_path, "window_start TIMESTAMP_NTZ, n BIGINT, bytes BIGINT")
     late = BatchTable(spark, late_path, "line_id BIGINT, window_start TIMESTAMP_NTZ")
 

@@ -77,3 +77,19 @@ def test_parse_edges_whitespace_rules(spark):
     got = {r["line_id"]: (r["src"], r["dst"]) for r in p.valid.collect()}
     assert got == {0: ("a", "b"), 1: ("a", "b"), 2: ("", "a"), 5: ("a", "b")}
     assert sorted(r["line_id"] for r in p.rejected.collect()) == [3, 4]
+
+
+def test_split_heavy_sources_give_the_same_ranks(spark):
+    star = [("h", f"t{i}") for i in range(40)] + [(f"t{i}", "h") for i in range(0, 40, 3)] + EDGES
+    e = spark.createDataFrame(star, "src STRING, dst STRING")
+    plain = {r["node"]: r["rank"] for r in graph.pagerank(e, 3).collect()}
+    split = {r["node"]: r["rank"] for r in graph.pagerank(e, 3, split_degree=2).collect()}
+    assert split == pytest.approx(plain)
+
+
+def test_closure_without_broadcast_and_with_split_sources(spark):
+    star = [("h", f"t{i}") for i in range(30)] + [("t1", "h"), ("x", "h")] + EDGES
+    e = spark.createDataFrame(star, "src STRING, dst STRING")
+    want = {tuple(r) for r in graph.transitive_closure(e).collect()}
+    got = {tuple(r) for r in graph.transitive_closure(e, broadcast_edges=False, split_degree=3).collect()}
+    assert got == want and ("x", "t7") in got and ("h", "h") in got
