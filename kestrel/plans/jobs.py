@@ -28,6 +28,13 @@ K = 3
 TOLERANCE = 0.001
 SEED = 42
 
+# Raw text tables whose per-row parsing is CPU-heavy; a scan of few splits is spread out.
+LINE_TABLES = {"text_lines", "documents", "weblog_lines", "link_lines", "point_lines", "labeled_lines"}
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name, spread=name in LINE_TABLES)
+
 
 # ---------------------------------------------------------------- text
 
@@ -46,34 +53,34 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = text.word_count(read_table(spark, data_dir, "text_lines"))
+    counts = text.word_count(_read(spark, data_dir, "text_lines"))
     out = fresh_dir(spark, "word_count_text") + "/lines"
     write_text_lines(pairs_text(counts, "word", "count"), out)
     return spark.read.text(out)
 
 
 def word_count_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.word_count_top(read_table(spark, data_dir, "text_lines"), 10)
+    return text.word_count_top(_read(spark, data_dir, "text_lines"), 10)
 
 
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.word_count_by_file(read_table(spark, data_dir, "text_lines"))
+    return text.word_count_by_file(_read(spark, data_dir, "text_lines"))
 
 
 def line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.line_lengths(read_table(spark, data_dir, "text_lines"))
+    return text.line_lengths(_read(spark, data_dir, "text_lines"))
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.distinct_words_approx(read_table(spark, data_dir, "text_lines"))
+    return text.distinct_words_approx(_read(spark, data_dir, "text_lines"))
 
 
 def top_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.top_words_approx(read_table(spark, data_dir, "text_lines"), 20)
+    return text.top_words_approx(_read(spark, data_dir, "text_lines"), 20)
 
 
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = _read(spark, data_dir, "documents").select("text")
     return text.word_count(text.document_lines(docs))
 
 
@@ -86,7 +93,7 @@ def word_count_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weblog(spark: SparkSession, data_dir: str, fields=None, keep=None):
-    return parse_access_log(read_table(spark, data_dir, "weblog_lines"), keep=keep, fields=fields)
+    return parse_access_log(_read(spark, data_dir, "weblog_lines"), keep=keep, fields=fields)
 
 
 def parse_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +117,7 @@ def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_rollup_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.rollup_by_owner(_weblog(spark, data_dir, ["ip", "bytes"]).valid, read_table(spark, data_dir, "networks"))
+    return logs.rollup_by_owner(_weblog(spark, data_dir, ["ip", "bytes"]).valid, _read(spark, data_dir, "networks"))
 
 
 def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +130,13 @@ def response_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_weblog(spark: SparkSession, data_dir: str) -> DataFrame:
     d = fresh_dir(spark, "ingest_weblog")
-    t = ingest.ingest_weblog(spark, read_table(spark, data_dir, "weblog_lines"), d + "/requests", d + "/quarantine")
+    t = ingest.ingest_weblog(spark, _read(spark, data_dir, "weblog_lines"), d + "/requests", d + "/quarantine")
     return t.select(*ingest.REQUEST_COLUMNS)
 
 
 def daily_client_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     d = fresh_dir(spark, "daily_client_traffic")
-    ingest.ingest_weblog(spark, read_table(spark, data_dir, "weblog_lines"), d + "/requests", d + "/quarantine")
+    ingest.ingest_weblog(spark, _read(spark, data_dir, "weblog_lines"), d + "/requests", d + "/quarantine")
     return ingest.update_daily_client_traffic(spark, d + "/requests", d + "/traffic").select("day", "ip", "n", "bytes")
 
 
@@ -149,12 +156,12 @@ def ingest_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _weblog(spark, data_dir, []).valid.select("line_id", F.col("matched").alias("ok"))
     parts = [
         ingest.validation_summary("weblog_lines", w),
-        ingest.validation_summary("link_lines", ingest.parse_flags(parse_edges(read_table(spark, data_dir, "link_lines")))),
+        ingest.validation_summary("link_lines", ingest.parse_flags(parse_edges(_read(spark, data_dir, "link_lines")))),
         ingest.validation_summary(
-            "point_lines", ingest.parse_flags(parse_vectors(read_table(spark, data_dir, "point_lines")))
+            "point_lines", ingest.parse_flags(parse_vectors(_read(spark, data_dir, "point_lines")))
         ),
         ingest.validation_summary(
-            "labeled_lines", ingest.parse_flags(parse_labeled_points(read_table(spark, data_dir, "labeled_lines")))
+            "labeled_lines", ingest.parse_flags(parse_labeled_points(_read(spark, data_dir, "labeled_lines")))
         ),
     ]
     out = parts[0]
@@ -167,7 +174,7 @@ def ingest_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_edges(read_table(spark, data_dir, "link_lines")).valid
+    return parse_edges(_read(spark, data_dir, "link_lines")).valid
 
 
 def parse_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +199,7 @@ def pagerank_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _module_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "module_deps").select(
+    return _read(spark, data_dir, "module_deps").select(
         F.col("module_id").alias("src"), F.col("depends_on").alias("dst")
     )
 
@@ -234,23 +241,23 @@ def residue_class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed.sample_exact(read_table(spark, data_dir, "point_lines"), 100, SEED)
+    return keyed.sample_exact(_read(spark, data_dir, "point_lines"), 100, SEED)
 
 
 def broadcast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    cust = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
-    nation = read_table(spark, data_dir, "nation").select(
+    cust = _read(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
+    nation = _read(spark, data_dir, "nation").select(
         F.col("n_nationkey").alias("c_nationkey"), "n_name"
     )
     return keyed.broadcast_lookup(cust, nation, "c_nationkey").select("c_custkey", "c_nationkey", "n_name")
 
 
 def multi_broadcast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    cust = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
-    nation = read_table(spark, data_dir, "nation").select(
+    cust = _read(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
+    nation = _read(spark, data_dir, "nation").select(
         F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey"
     )
-    region = read_table(spark, data_dir, "region").select(F.col("r_regionkey").alias("n_regionkey"), "r_name")
+    region = _read(spark, data_dir, "region").select(F.col("r_regionkey").alias("n_regionkey"), "r_name")
     with_nation = keyed.broadcast_lookup(cust, nation, "c_nationkey")
     return keyed.broadcast_lookup(with_nation, region, "n_regionkey").select(
         "c_custkey", "c_nationkey", "n_name", "r_name"
@@ -296,7 +303,7 @@ def key_skewed_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_vectors(read_table(spark, data_dir, "point_lines"), 3).valid
+    return parse_vectors(_read(spark, data_dir, "point_lines"), 3).valid
 
 
 def parse_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +370,7 @@ def kmeans_library_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_labeled_points(read_table(spark, data_dir, "labeled_lines"), 10).valid
+    return parse_labeled_points(_read(spark, data_dir, "labeled_lines"), 10).valid
 
 
 def parse_labeled_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +387,7 @@ def logistic_regression(spark: SparkSession, data_dir: str, iterations: int = 5)
 
 
 def labeled_points_table(spark: SparkSession, data_dir: str, dim: int = 10, shift: float = 0.7, seed: int = SEED) -> DataFrame:
-    return gen.labeled_points_table(read_table(spark, data_dir, "labeled_lines"), "line_id", dim, shift, seed)
+    return gen.labeled_points_table(_read(spark, data_dir, "labeled_lines"), "line_id", dim, shift, seed)
 
 
 def generated_logistic_regression(spark: SparkSession, data_dir: str, iterations: int = 5, seed: int = SEED) -> DataFrame:
@@ -390,7 +397,7 @@ def generated_logistic_regression(spark: SparkSession, data_dir: str, iterations
 
 
 def uniform_points_table(spark: SparkSession, data_dir: str, dim: int = 10, scale: float = 1000.0, seed: int = SEED) -> DataFrame:
-    return gen.uniform_points_table(read_table(spark, data_dir, "point_lines"), "line_id", dim, scale, seed)
+    return gen.uniform_points_table(_read(spark, data_dir, "point_lines"), "line_id", dim, scale, seed)
 
 
 # ---------------------------------------------------------------- ratings and ALS
@@ -412,7 +419,7 @@ def upsert_ratings(spark: SparkSession, events: DataFrame, table_dir: str) -> Da
 
 def ratings_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = fresh_dir(spark, "ratings_latest") + "/table"
-    return upsert_ratings(spark, read_table(spark, data_dir, "ratings"), d)
+    return upsert_ratings(spark, _read(spark, data_dir, "ratings"), d)
 
 
 def ratings_latest_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +428,7 @@ def ratings_latest_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings_latest(read_table(spark, data_dir, "ratings"))
+    return ratings_latest(_read(spark, data_dir, "ratings"))
 
 
 def als_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,7 +463,7 @@ def als_library(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_rank_ratings_table(spark: SparkSession, data_dir: str, rank: int = 10, seed: int = SEED) -> DataFrame:
-    return gen.low_rank_ratings_table(read_table(spark, data_dir, "ratings"), rank=rank, seed=seed)
+    return gen.low_rank_ratings_table(_read(spark, data_dir, "ratings"), rank=rank, seed=seed)
 
 
 def generated_als(spark: SparkSession, data_dir: str, rank: int = 10, iterations: int = 5, seed: int = SEED) -> DataFrame:
@@ -470,7 +477,7 @@ def generated_als(spark: SparkSession, data_dir: str, rank: int = 10, iterations
 
 
 def random_edges_table(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    return gen.random_edges_table(read_table(spark, data_dir, "link_lines"), seed)
+    return gen.random_edges_table(_read(spark, data_dir, "link_lines"), seed)
 
 
 def generated_closure(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

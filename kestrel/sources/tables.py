@@ -72,9 +72,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``base_dir``, with its declared schema when it has one."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table from ``base_dir``, with its declared schema when it has one.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has cores (a small
+    file, or one large row group) is redistributed round-robin before the CPU-heavy per-row
+    work that follows; a large table already has far more splits and is left as it is.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
