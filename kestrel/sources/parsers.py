@@ -40,6 +40,17 @@ class Parsed:
     rejected: DataFrame
 
 
+def computed_once(df: DataFrame, keep: list, exprs: list[Column]) -> DataFrame:
+    """``keep`` columns plus ``exprs``, evaluated once per row.
+
+    The expressions are emitted through a one-element ``inline`` generator. Catalyst does
+    not push a filter on generated columns beneath the generator, so a later filter on a
+    parsed field reuses the parsed value instead of running the parse a second time below
+    it (and before any repartition that spreads the parsing out).
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
+
+
 def _split(tagged: DataFrame, ok: str, valid_cols: list, rejected_cols: list) -> Parsed:
     return Parsed(
         valid=tagged.filter(F.col(ok)).select(*valid_cols),
@@ -58,17 +69,12 @@ def parse_vectors(lines: DataFrame, dim: int = 3, id_col: str = "line_id", value
     space, a wrong count, an empty line or a non-number rejects the line.
     """
     toks = split_tokens(F.col(value_col))
-    tagged = lines.select(F.col(id_col), F.col(value_col), toks.alias("_t")).select(
-        id_col,
-        value_col,
-        "_t",
-        (
-            F.coalesce(F.size("_t") == dim, F.lit(False))
-            & F.forall("_t", lambda x: x.rlike(NUMBER))
-        ).alias("_ok"),
-    )
-    feats = F.array(*[F.get(F.col("_t"), i).cast("double") for i in range(dim)])
-    return _split(tagged, "_ok", [id_col, feats.alias("features")], [id_col, value_col])
+    step = lines.select(F.col(id_col), F.col(value_col), toks.alias("_t"))
+    t = F.col("_t")
+    ok = F.coalesce(F.size(t) == dim, F.lit(False)) & F.forall(t, lambda x: x.rlike(NUMBER))
+    feats = F.when(ok, F.array(*[F.get(t, i).cast("double") for i in range(dim)]))
+    tagged = computed_once(step, [id_col, value_col], [ok.alias("_ok"), feats.alias("features")])
+    return _split(tagged, "_ok", [id_col, "features"], [id_col, value_col])
 
 
 def parse_labeled_points(
@@ -80,22 +86,20 @@ def parse_labeled_points(
     skipped. Tabs stay inside pieces. Any other label, label 0 included, rejects the line.
     """
     pieces = F.split(F.trim(F.col(value_col)), " +", -1)
-    tagged = lines.select(F.col(id_col), F.col(value_col), pieces.alias("_t"))
-    head = F.slice(F.col("_t"), 1, dim + 1)
-    label = F.get(F.col("_t"), 0).try_cast("double")
+    step = lines.select(F.col(id_col), F.col(value_col), pieces.alias("_t"))
+    t = F.col("_t")
+    head = F.slice(t, 1, dim + 1)
+    label = F.get(t, 0).try_cast("double")
     ok = (
-        F.coalesce(F.size("_t") >= dim + 1, F.lit(False))
+        F.coalesce(F.size(t) >= dim + 1, F.lit(False))
         & F.forall(head, lambda x: x.rlike(NUMBER))
         & F.coalesce(label.isin(1.0, -1.0), F.lit(False))
     )
-    tagged = tagged.select(id_col, value_col, "_t", ok.alias("_ok"))
-    feats = F.array(*[F.get(F.col("_t"), i + 1).cast("double") for i in range(dim)])
-    return _split(
-        tagged,
-        "_ok",
-        [id_col, F.get(F.col("_t"), 0).cast("double").alias("label"), feats.alias("features")],
-        [id_col, value_col],
+    feats = F.when(ok, F.array(*[F.get(t, i + 1).cast("double") for i in range(dim)]))
+    tagged = computed_once(
+        step, [id_col, value_col], [ok.alias("_ok"), F.when(ok, label).alias("label"), feats.alias("features")]
     )
+    return _split(tagged, "_ok", [id_col, "label", "features"], [id_col, value_col])
 
 
 def parse_edges(lines: DataFrame, id_col: str = "line_id", value_col: str = "value") -> Parsed:
@@ -106,15 +110,14 @@ def parse_edges(lines: DataFrame, id_col: str = "line_id", value_col: str = "val
     """
     stripped = F.regexp_replace(F.col(value_col), _WS + "+\\z", "")
     pieces = F.split(stripped, _WS + "+", -1)
-    tagged = lines.select(F.col(id_col), F.col(value_col), pieces.alias("_t")).select(
-        id_col, value_col, "_t", F.coalesce(F.size("_t") >= 2, F.lit(False)).alias("_ok")
-    )
-    return _split(
-        tagged,
-        "_ok",
-        [id_col, F.get(F.col("_t"), 0).alias("src"), F.get(F.col("_t"), 1).alias("dst")],
+    step = lines.select(F.col(id_col), F.col(value_col), pieces.alias("_t"))
+    t = F.col("_t")
+    tagged = computed_once(
+        step,
         [id_col, value_col],
+        [F.coalesce(F.size(t) >= 2, F.lit(False)).alias("_ok"), F.get(t, 0).alias("src"), F.get(t, 1).alias("dst")],
     )
+    return _split(tagged, "_ok", [id_col, "src", "dst"], [id_col, value_col])
 
 
 def access_log_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -139,7 +142,7 @@ def access_log_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
         raw = F.when(fast, F.get(F.col("_p"), i)).otherwise(F.regexp_extract(v, ACCESS_LOG, i))
         fields.append((name, F.when(F.col("_m"), raw)))
     out = step.select("*", *[c.alias("_raw_" + n) for n, c in fields])
-    conv = []
+    conv = [F.col("_m").alias("matched")]
     for name in ACCESS_LOG_FIELDS:
         raw = F.col("_raw_" + name)
         if name == "status":
@@ -149,8 +152,7 @@ def access_log_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
         else:
             c = raw
         conv.append(c.alias(name))
-    keep = [c for c in df.columns]
-    return out.select(*keep, F.col("_m").alias("matched"), *conv)
+    return computed_once(out, list(df.columns), conv)
 
 
 def parse_access_log(
