@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.keyed import bounded_rows, broadcast_row_limit
 from kestrel.plans.state import RoundState
-from kestrel.session import remove_own_dir
+from kestrel.session import fresh_dir, remove_own_dir
 
 
 def distinct_links(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -229,12 +229,21 @@ def reachable_counts(closure: DataFrame, src: str = "src") -> DataFrame:
     return closure.groupBy(src).agg(F.count(F.lit(1)).alias("n_reachable"))
 
 
-def two_hop_paths(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Pairs joined by a path of exactly two distinct edges, with the number of middle nodes."""
-    e = distinct_links(edges, src, dst)
-    paths = (
-        e.alias("a")
-        .join(e.alias("b"), F.col("a.dst") == F.col("b.src"))
-        .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-    )
-    return paths.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths"))
+def two_hop_paths(edges: DataFrame, src: str = "src", dst: str = "dst", split_degree: int = 100_000) -> DataFrame:
+    """Pairs joined by a path of exactly two distinct edges, with the number of middle nodes.
+
+    The second hop runs against :class:`SplitEdges`, so a middle node with very many
+    out-edges is split over tasks instead of pairing all its edges in one.
+    """
+    e = distinct_links(edges, src, dst).persist()
+    split = SplitEdges(e, fresh_dir(e.sparkSession, "two_hop"), split_degree=split_degree)
+    try:
+        first = e.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
+        paths = split.join(first, "node").select(F.col("_from").alias("src"), "dst")
+        out = paths.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths"))
+        path = split.path + "-result"
+        out.write.parquet(path)
+    finally:
+        split.close()
+        e.unpersist()
+    return e.sparkSession.read.parquet(path)

@@ -15,7 +15,7 @@ from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
 from kestrel.operators import graph, keyed, logistic, logs, text
 from kestrel.operators.ratings import rating_order, ratings_latest
-from kestrel.plans import ingest
+from kestrel.plans import ingest, runs
 from kestrel.plans.tables import BatchTable
 from kestrel.session import fresh_dir
 from kestrel.sources import generated as gen
@@ -97,11 +97,12 @@ def _weblog(spark: SparkSession, data_dir: str, fields=None, keep=None):
 
 
 def parse_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _weblog(spark, data_dir).valid
+    q = fresh_dir(spark, "parse_access_log") + "/quarantine"
+    return runs.run_parse_access_log(spark, table_path(data_dir, "weblog_lines"), q)
 
 
 def log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.log_rollup(_weblog(spark, data_dir, ["ip", "user", "request", "bytes"]).valid)
+    return runs.run_log_rollup(spark, table_path(data_dir, "weblog_lines"))
 
 
 def log_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +179,8 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _links(spark, data_dir)
+    q = fresh_dir(spark, "parse_edges") + "/quarantine"
+    return runs.run_parse_edges(spark, table_path(data_dir, "link_lines"), q)
 
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +192,7 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    return graph.pagerank(_links(spark, data_dir), iterations)
+    return runs.run_pagerank(spark, table_path(data_dir, "link_lines"), iterations)
 
 
 def pagerank_top(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +207,7 @@ def _module_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transitive_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.transitive_closure(_module_edges(spark, data_dir))
+    return runs.run_transitive_closure(spark, table_path(data_dir, "module_deps"))
 
 
 def closure_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +309,8 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _points(spark, data_dir)
+    q = fresh_dir(spark, "parse_vectors") + "/quarantine"
+    return runs.run_parse_vectors(spark, table_path(data_dir, "point_lines"), q)
 
 
 def vector_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,8 +329,9 @@ def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kmeans(spark: SparkSession, data_dir: str):
-    pts = _points(spark, data_dir)
-    return pts, km.kmeans(pts, km.first_points(pts, K), TOLERANCE, 100)
+    q = fresh_dir(spark, "kmeans") + "/quarantine"
+    res = runs.run_kmeans(spark, table_path(data_dir, "point_lines"), K, TOLERANCE, 100, q)
+    return _points(spark, data_dir), res
 
 
 def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +378,8 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_labeled_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _labeled(spark, data_dir)
+    q = fresh_dir(spark, "parse_labeled_points") + "/quarantine"
+    return runs.run_parse_labeled_points(spark, table_path(data_dir, "labeled_lines"), q)
 
 
 def logistic_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,8 +387,8 @@ def logistic_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, data_dir: str, iterations: int = 5) -> DataFrame:
-    w = logistic.logistic_regression(_labeled(spark, data_dir), iterations, [0.0] * 10)
-    return logistic.weights_frame(spark, w)
+    q = fresh_dir(spark, "logistic_regression") + "/quarantine"
+    return runs.run_logistic_regression(spark, table_path(data_dir, "labeled_lines"), iterations, q)
 
 
 def labeled_points_table(spark: SparkSession, data_dir: str, dim: int = 10, shift: float = 0.7, seed: int = SEED) -> DataFrame:
@@ -439,7 +444,8 @@ def als_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _als(spark: SparkSession, data_dir: str):
-    return als_ops.als(_current_ratings(spark, data_dir), rank=10, iterations=5, reg=0.01)
+    out = fresh_dir(spark, "als")
+    return runs.run_als(spark, table_path(data_dir, "ratings"), 10, 5, 0.01, out + "/state", out + "/factors")
 
 
 def als(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,7 +458,7 @@ def als_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _current_ratings(spark, data_dir)
-    res = als_ops.als(r, rank=10, iterations=5, reg=0.01)
+    res = _als(spark, data_dir)
     return als_ops.predict(r.select("item_id", "user_id"), res.items, res.users).select(
         "item_id", "user_id", "prediction"
     )
