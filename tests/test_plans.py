@@ -28,3 +28,26 @@ def test_owner_lookup_broadcasts_the_small_table(spark, data_root):
     d = data_root + "/sf0.001"
     df = logs.rollup_by_owner(parse_access_log(read_table(spark, d, "weblog_lines")).valid, read_table(spark, d, "networks"))
     assert "BroadcastHashJoin" in _plan(df) or "BroadcastExchange" in _plan(df)
+
+
+def test_split_edges_join_shuffles_only_the_probe_side(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.graph import SplitEdges
+
+    links = spark.range(0, 2000).select((F.col("id") % 50).alias("src"), (F.col("id") % 97).alias("dst"))
+    split = SplitEdges(links, tmp_dir, split_degree=10)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        probe = spark.range(0, 50).select(F.col("id").alias("node"), F.lit(1.0).alias("x"))
+        joined = split.join(probe, "node")
+        p = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in p
+        import re
+
+        assert len(re.findall(r"Exchange hashpartitioning\(\w+#\d+L?, salt#\d+", p)) == 1
+        assert joined.count() == links.distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        split.close()

@@ -89,3 +89,15 @@ def test_daily_traffic_merges_runs(spark, data_root, tmp_dir):
     got = ingest.update_daily_client_traffic(spark, t, tr)
     want = logs.daily_client_traffic(logs.requests_table(parse_access_log(lines, keep=["log_file", "file_hour"]).valid))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hourly_traffic_stream_restarts_without_double_counting(spark, tmp_dir):
+    rows = [(i, "f", dt.datetime(2026, 3, 1, 2), LOG.format(ip="1.1.1.1", d="01", h=1, b=i)) for i in range(1, 5)]
+    df = spark.createDataFrame(rows, SCHEMAS["weblog_lines"])
+    src = tmp_dir + "/src"
+    df.filter("line_id <= 2").coalesce(1).write.parquet(src)
+    args = (spark, src, tmp_dir + "/t", tmp_dir + "/late", tmp_dir + "/cp")
+    streaming.hourly_traffic_stream(*args)
+    df.filter("line_id >= 2").coalesce(1).write.mode("append").parquet(src)
+    got = streaming.hourly_traffic_stream(*args)
+    assert [tuple(r) for r in got.collect()] == [(dt.datetime(2026, 3, 1, 1), 4, 10)]
