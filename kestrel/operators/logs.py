@@ -90,9 +90,11 @@ def rollup_by_owner(parsed: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
-def distinct_clients_approx(parsed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct client addresses of matched lines, from a HyperLogLog++ sketch."""
-    return matched_lines(parsed).agg(F.approx_count_distinct("ip", rsd).cast("bigint").alias("clients"))
+def distinct_clients_approx(parsed: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct client addresses of matched lines, from mergeable HLL sketches
+    (relative standard error about 0.4% at 2^16 buckets)."""
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k))
+    return matched_lines(parsed).agg(est.cast("bigint").alias("clients"))
 
 
 def response_size_quantiles(
