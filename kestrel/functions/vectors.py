@@ -1,9 +1,12 @@
-"""Dense-vector arithmetic on ``ARRAY<DOUBLE>`` columns, unrolled for a known dimension.
+"""Dense-vector arithmetic on ``ARRAY<DOUBLE>`` columns.
 
-Unrolled element terms stay inside whole-stage code generation, unlike higher-order
-lambdas; every helper therefore takes the dimension ``d`` explicitly.
+For short vectors the element terms are unrolled, which keeps them inside whole-stage
+code generation. Past ``UNROLL_LIMIT`` terms an unrolled expression grows too large to
+compile well, so distances and dot products switch to the array higher-order functions
+``zip_with`` and ``aggregate``, whose size does not depend on the dimension.
 """
 
+
 from __future__ import annotations
 
 from collections.abc import Sequence
@@ -11,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Largest number of element terms written out one by one.
+UNROLL_LIMIT = 48
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,8 +28,20 @@ def _elem(v: Column | Sequence[float], i: int) -> Column:
     return _col(v).getItem(i)
 
 
+def _array(v) -> Column:
+    if isinstance(v, (list, tuple)):
+        return F.array(*[F.lit(float(x)) for x in v])
+    return _col(v)
+
+
+def _sum_of(a, b, op) -> Column:
+    return F.aggregate(F.zip_with(_array(a), _array(b), op), F.lit(0.0), lambda acc, x: acc + x)
+
+
 def dot(a, b, d: int) -> Column:
     """Inner product of two length-``d`` vectors (either may be a Python list of floats)."""
+    if d > UNROLL_LIMIT:
+        return _sum_of(a, b, lambda x, y: x * y)
     terms = [_elem(a, i) * _elem(b, i) for i in range(d)]
     out = terms[0]
     for t in terms[1:]:
@@ -33,6 +51,8 @@ def dot(a, b, d: int) -> Column:
 
 def squared_distance(a, b, d: int) -> Column:
     """Squared Euclidean distance of two length-``d`` vectors."""
+    if d > UNROLL_LIMIT:
+        return _sum_of(a, b, lambda x, y: (x - y) * (x - y))
     terms = []
     for i in range(d):
         diff = _elem(a, i) - _elem(b, i)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import nearest_center
+from kestrel.functions.vectors import UNROLL_LIMIT, nearest_center
 
 
 def vector_dim(points: DataFrame, col: str = "features") -> int:
@@ -50,10 +50,26 @@ def cluster_sums(points: DataFrame, centers: Sequence[Sequence[float]], col: str
     d = len(centers[0])
     near = nearest_center(F.col(col), centers, d)
     a = points.select(near.getField("idx").alias("cluster"), col)
-    agg = a.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col).getItem(i)).alias(f"s{i}") for i in range(d)]
-    )
-    return {r["cluster"]: (r["n"], [r[f"s{i}"] for i in range(d)]) for r in agg.collect()}
+    if d <= UNROLL_LIMIT:
+        agg = a.groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col).getItem(i)).alias(f"s{i}") for i in range(d)]
+        )
+        return {r["cluster"]: (r["n"], [r[f"s{i}"] for i in range(d)]) for r in agg.collect()}
+    return {c: (n, s) for c, n, s in vector_sums(a, "cluster", col)}
+
+
+def vector_sums(df: DataFrame, key: str, col: str) -> list[tuple]:
+    """``(key, count, element-wise sum)`` per key of long vectors, for a small number of keys.
+
+    Uses Spark ML's ``Summarizer``, whose per-group state is one object rather than one
+    aggregate column per element.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    summ = Summarizer.metrics("sum", "count").summary(array_to_vector(F.col(col))).alias("_s")
+    agg = df.groupBy(key).agg(summ).select(key, F.col("_s.count").alias("n"), vector_to_array("_s.sum").alias("s"))
+    return [(r[key], int(r["n"]), list(r["s"])) for r in agg.collect()]
 
 
 @dataclass

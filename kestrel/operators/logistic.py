@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import dot
+from kestrel.functions.vectors import UNROLL_LIMIT, dot
 
 
 def gradient(points: DataFrame, w: Sequence[float], label: str = "label", col: str = "features") -> list[float]:
@@ -22,9 +22,15 @@ def gradient(points: DataFrame, w: Sequence[float], label: str = "label", col: s
     y = F.col(label)
     margin = y * dot(F.col(col), [float(x) for x in w], d)
     coef = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.lit(1.0)) * y
-    row = points.select(coef.alias("_c"), col).agg(
-        *[F.sum(F.col("_c") * F.col(col).getItem(i)).alias(f"g{i}") for i in range(d)]
-    ).first()
+    terms = points.select(coef.alias("_c"), col)
+    if d > UNROLL_LIMIT:
+        from pyspark.ml.functions import array_to_vector, vector_to_array
+        from pyspark.ml.stat import Summarizer
+
+        scaled = array_to_vector(F.transform(F.col(col), lambda x: x * F.col("_c")))
+        row = terms.agg(vector_to_array(Summarizer.sum(scaled)).alias("g")).first()
+        return [float(x) for x in row["g"]] if row["g"] is not None else [0.0] * d
+    row = terms.agg(*[F.sum(F.col("_c") * F.col(col).getItem(i)).alias(f"g{i}") for i in range(d)]).first()
     return [float(row[f"g{i}"] or 0.0) for i in range(d)]
 
 
