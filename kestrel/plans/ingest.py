@@ -55,6 +55,9 @@ def ingest_edges(spark: SparkSession, lines: DataFrame, table_path: str, quarant
 def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge raw access-log lines into a request table partitioned by UTC ``day``.
 
+    The write is rebalanced by day: rows of one day go to few tasks, and adaptive execution
+    splits a large day over several, so a run writes few files per day.
+
     Each distinct matched line becomes one request row with a ``run`` id; unmatched and null
     lines go to quarantine with ``line_id``, ``log_file`` and ``value``.
     """
@@ -68,7 +71,8 @@ def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quaran
         existing = spark.read.parquet(table_path)
         known_days = existing.filter(F.col("day").isin(days) | (F.col("day").isNull() if None in days else F.lit(False)))
         req = req.join(known_days.select("line_id"), "line_id", "left_anti")
-    req.withColumn("run", F.lit(run)).write.mode("append").partitionBy("day").parquet(table_path)
+    out = req.withColumn("run", F.lit(run)).hint("rebalance", "day")
+    out.write.mode("append").partitionBy("day").parquet(table_path)
     write_quarantine(parsed.rejected, quarantine_path)
     return spark.read.parquet(table_path)
 
@@ -86,7 +90,7 @@ def update_daily_client_traffic(spark: SparkSession, requests_path: str, traffic
     for run in runs:
         if run in done:
             continue
-        part = daily_client_traffic(requests.filter(F.col("run") == run))
+        part = daily_client_traffic(requests.filter(F.col("run") == run)).hint("rebalance", "day")
         part.write.mode("overwrite").partitionBy("day").parquet(f"{traffic_path}/run={run}")
     return read_daily_client_traffic(spark, traffic_path)
 

@@ -63,18 +63,44 @@ def word_count_stream(
     return table.latest(["word"])
 
 
-def _parsed_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None, columns: list[str]) -> DataFrame:
-    """Parsed log lines with only ``columns``, each ``line_id`` passed on once across batches."""
+def _parsed_log_stream(
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None,
+    columns: list[str],
+    dedupe_within_hours: int | None = None,
+) -> DataFrame:
+    """Parsed log lines with only ``columns``, each ``line_id`` passed on once across batches.
+
+    By default every id seen is kept in state. With ``dedupe_within_hours``, ids are kept only
+    while their file hour is within that many hours of the newest file hour seen, which
+    bounds the state; it is exact as long as every copy of a line arrives within that delay.
+    """
     lines = read_stream(spark, source, "weblog_lines", max_files_per_trigger)
-    return access_log_columns(lines).select("line_id", *columns).dropDuplicates(["line_id"])
+    parsed = access_log_columns(lines).select("line_id", "file_hour", *[c for c in columns if c != "file_hour"])
+    if dedupe_within_hours is None:
+        out = parsed.dropDuplicates(["line_id"])
+    else:
+        h = F.col("file_hour")
+        arrived = F.make_timestamp(
+            F.year(h), F.month(h), F.dayofmonth(h), F.hour(h), F.minute(h), F.second(h), F.lit("UTC")
+        )
+        out = (
+            parsed.withColumn("_arrived", arrived)
+            .withWatermark("_arrived", f"{int(dedupe_within_hours)} hours")
+            .dropDuplicatesWithinWatermark(["line_id"])
+        )
+    return out.select("line_id", *columns)
 
 
 def log_rollup_stream(
     spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    available_now: bool = True, dedupe_within_hours: int | None = None,
 ) -> DataFrame:
     """The log roll-up kept current as lines arrive, upserted by (ip, user, request)."""
-    parsed = _parsed_log_stream(spark, source, max_files_per_trigger, ["matched", "ip", "user", "request", "bytes"])
+    parsed = _parsed_log_stream(
+        spark, source, max_files_per_trigger, ["matched", "ip", "user", "request", "bytes"], dedupe_within_hours
+    )
     groups = log_rollup(parsed)
     table = BatchTable(spark, table_path, "ip STRING, user STRING, request STRING, n BIGINT, bytes BIGINT")
     _run(groups, checkpoint, lambda df, bid: table.write(df, bid), "update", available_now)
@@ -90,6 +116,7 @@ def hourly_traffic_stream(
     late_after_hours: int = 3,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    dedupe_within_hours: int | None = None,
 ) -> DataFrame:
     """On-time requests and bytes per UTC request hour; late lines go to a side table.
 
@@ -100,6 +127,7 @@ def hourly_traffic_stream(
     parsed = _parsed_log_stream(
         spark, source, max_files_per_trigger,
         ["log_file", "file_hour", "matched", "ip", "user", "time", "request", "status", "bytes"],
+        dedupe_within_hours,
     )
     totals = BatchTable(spark, table_path, "window_start TIMESTAMP_NTZ, n BIGINT, bytes BIGINT")
     late = BatchTable(spark, late_path, "line_id BIGINT, window_start TIMESTAMP_NTZ")

@@ -125,3 +125,26 @@ def test_als_resumes(spark, tmp_dir):
     resumed = als.als(r, rank=1, iterations=3, state_dir=tmp_dir + "/s")
     fresh = als.als(r, rank=1, iterations=3)
     assert [x for _, x in resumed.rmse] == pytest.approx([x for _, x in fresh.rmse])
+
+
+def test_wide_vectors_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(120, 60))
+    x[:40] += 3.0
+    pts = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "line_id BIGINT, features ARRAY<DOUBLE>")
+    start = [list(map(float, x[i])) for i in range(3)]
+    new, counts, _ = km.kmeans_update(pts, start)
+    d2 = ((x[:, None, :] - np.array(start)[None, :, :]) ** 2).sum(axis=2)
+    lab = d2.argmin(axis=1)
+    for c in range(3):
+        assert counts[c] == int((lab == c).sum())
+        assert new[c] == pytest.approx(list(x[lab == c].mean(axis=0)), rel=1e-9)
+    got = {r["line_id"]: (r["cluster"], r["sq_dist"]) for r in km.assign_clusters(pts, start).collect()}
+    assert all(got[i][0] == lab[i] and got[i][1] == pytest.approx(d2[i, lab[i]]) for i in range(120))
+    y = np.where(np.arange(120) % 2 == 0, 1.0, -1.0)
+    lp = spark.createDataFrame([(float(y[i]), [float(v) for v in x[i]]) for i in range(120)], "label DOUBLE, features ARRAY<DOUBLE>")
+    w = np.full(60, 0.01)
+    g = logistic.gradient(lp, list(w))
+    m = y * (x @ w)
+    want = ((1 / (1 + np.exp(-m)) - 1) * y) @ x
+    assert g == pytest.approx(list(want), rel=1e-9)

@@ -101,3 +101,14 @@ def test_hourly_traffic_stream_restarts_without_double_counting(spark, tmp_dir):
     df.filter("line_id >= 2").coalesce(1).write.mode("append").parquet(src)
     got = streaming.hourly_traffic_stream(*args)
     assert [tuple(r) for r in got.collect()] == [(dt.datetime(2026, 3, 1, 1), 4, 10)]
+
+
+def test_log_rollup_stream_with_bounded_dedupe_state(spark, tmp_dir):
+    rows = [(1, "f", dt.datetime(2026, 3, 1, 1), LOG.format(ip="1.1.1.1", d="01", h=1, b=5)),
+            (2, "f", dt.datetime(2026, 3, 1, 2), LOG.format(ip="1.1.1.1", d="01", h=2, b=7))]
+    df = spark.createDataFrame(rows, SCHEMAS["weblog_lines"])
+    src = tmp_dir + "/src"
+    df.coalesce(1).write.parquet(src)
+    df.coalesce(1).write.mode("append").parquet(src)
+    got = streaming.log_rollup_stream(spark, src, tmp_dir + "/t", tmp_dir + "/cp", max_files_per_trigger=1, dedupe_within_hours=6)
+    assert [tuple(r)[3:] for r in got.collect()] == [(2, 12)]
