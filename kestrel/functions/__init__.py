@@ -5,6 +5,7 @@ from kestrel.functions.vectors import (
     add,
     dot,
     nearest_center,
+    outer,
     outer_upper,
     scale,
     squared_distance,
@@ -19,6 +20,7 @@ __all__ = [
     "add",
     "dot",
     "nearest_center",
+    "outer",
     "outer_upper",
     "scale",
     "squared_distance",

@@ -76,6 +76,11 @@ def scale(a, s: Column | float, d: int) -> Column:
     return F.array(*[_elem(a, i) * s for i in range(d)])
 
 
+def outer(a, b, d: int) -> Column:
+    """The outer product a·bᵀ of two length-``d`` vectors, flattened row by row."""
+    return F.array(*[_elem(a, i) * _elem(b, j) for i in range(d) for j in range(d)])
+
+
 def outer_upper(a, d: int) -> list[Column]:
     """The upper triangle (i <= j) of the outer product a·aᵀ, row by row, as ``d(d+1)/2`` columns."""
     return [_elem(a, i) * _elem(a, j) for i in range(d) for j in range(i, d)]

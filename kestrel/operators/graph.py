@@ -220,6 +220,13 @@ def transitive_closure(
     return result.select(F.col("src").alias(src), F.col("dst").alias(dst))
 
 
+def extend_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct ``(x, z)`` for every path ``(x, y)`` and edge ``(y, z)``: one more hop."""
+    e = distinct_links(edges).select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+    p = paths.select("src", "dst")
+    return p.join(e, F.col("dst") == F.col("_via")).select("src", F.col("_to").alias("dst")).distinct()
+
+
 def closure_size(closure: DataFrame) -> DataFrame:
     return closure.agg(F.count(F.lit(1)).alias("n_pairs"))
 

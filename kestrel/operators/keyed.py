@@ -88,19 +88,25 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
 
 def broadcast_lookup(
     df: DataFrame,
-    side: DataFrame,
-    on: str | Sequence[str] | Column,
+    side: DataFrame | Sequence[tuple[DataFrame, str | Sequence[str] | Column]],
+    on: str | Sequence[str] | Column | None = None,
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join a small ``side`` table onto every row of ``df`` without shuffling ``df``.
+    """Join small side tables onto every row of ``df`` without shuffling ``df``.
 
-    The side is broadcast only after its row count is checked against ``max_rows``; a larger
-    side is joined normally and Spark's adaptive execution picks the strategy.
+    ``side`` is one table joined ``on`` its key, or a list of ``(table, on)`` pairs joined in
+    order, so a later table may key on a column an earlier one added. Each side is broadcast
+    only after its row count is checked against ``max_rows`` and the broadcast byte budget;
+    a larger side is joined normally and Spark's adaptive execution picks the strategy.
     """
-    limit = min(max_rows, broadcast_row_limit(side))
-    small = F.broadcast(side) if bounded_rows(side, limit) else side
-    return df.join(small, on, how)
+    sides = [(side, on)] if on is not None else list(side)
+    out = df
+    for table, key in sides:
+        limit = min(max_rows, broadcast_row_limit(table))
+        small = F.broadcast(table) if bounded_rows(table, limit) else table
+        out = out.join(small, key, how)
+    return out
 
 
 def sample_exact(df: DataFrame, k: int, seed: int = 42, id_cols: Sequence[str] = ("line_id",)) -> DataFrame:

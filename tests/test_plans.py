@@ -51,3 +51,17 @@ def test_split_edges_join_shuffles_only_the_probe_side(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         split.close()
+
+
+def test_assignment_and_lookup_do_not_shuffle_the_large_side(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators import clustering, keyed
+
+    pts = spark.range(0, 1000).select(F.col("id").alias("line_id"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("features"))
+    p = _plan(clustering.assign_clusters(pts, [[0.0, 0.0], [500.0, 1.0]]))
+    assert "Exchange" not in p and "Python" not in p
+    side = spark.createDataFrame([(0, "a")], "k BIGINT, name STRING")
+    big = spark.range(0, 1000).select((F.col("id") % 3).alias("k"))
+    p = _plan(keyed.broadcast_lookup(big, side, "k"))
+    assert "BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p
