@@ -72,13 +72,32 @@ class SplitEdges:
     because the bucketed scan is already partitioned like the join.
     """
 
-    def __init__(self, links: DataFrame, root: str, split_degree: int = 100_000, max_heavy: int = 4096):
+    def __init__(
+        self,
+        links: DataFrame,
+        root: str,
+        split_degree: int = 100_000,
+        max_heavy: int = 4096,
+        broadcast: bool | None = None,
+    ):
         spark = links.sparkSession
         self.spark = spark
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.table = None
+        self.path = f"{root}/links-{uuid.uuid4().hex}"
         d = distinct_links(links).persist()
+        out = d.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+        small = broadcast if broadcast is not None else bounded_rows(d, broadcast_row_limit(d))
+        if small:
+            # Links that fit the broadcast budget are joined by broadcast: the other side is
+            # never shuffled, so no key is gathered in one task and no split is needed.
+            self.heavy = spark.createDataFrame([], "src " + d.schema["src"].dataType.simpleString() + ", parts INT")
+            self.heavy = self.heavy.persist()
+            self.out = out.select("src", "deg", F.lit(1).alias("parts"))
+            self._links = d
+            self.edges = F.broadcast(d.select("src", F.lit(0).alias("salt"), "dst"))
+            return
         try:
-            out = d.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
             self.total = int(out.agg(F.sum("deg")).first()[0] or 0)
             self.heavy = split_heavy_sources(out, self.total, max_heavy, split_degree).persist()
             hv = F.broadcast(self.heavy)
@@ -87,7 +106,6 @@ class SplitEdges:
                 "src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("salt"), "dst"
             )
             self.table = f"kestrel_links_{uuid.uuid4().hex}"
-            self.path = f"{root}/links-{uuid.uuid4().hex}"
             (
                 salted.repartition(self.buckets, "src", "salt")
                 .write.bucketBy(self.buckets, "src", "salt")
@@ -97,6 +115,7 @@ class SplitEdges:
             self.out = out.join(hv, "src", "left").select("src", "deg", parts.alias("parts"))
         finally:
             d.unpersist()
+        self._links = None
         self.edges = spark.table(self.table)
 
     def fan_out(self, df: DataFrame, key: str) -> DataFrame:
@@ -112,9 +131,12 @@ class SplitEdges:
         return self.edges.join(fanned, ["src", "salt"]).drop("salt").withColumnRenamed("src", key)
 
     def close(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+        if self.table is not None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+            remove_own_dir(self.spark, self.path)
+        if self._links is not None:
+            self._links.unpersist()
         self.heavy.unpersist()
-        remove_own_dir(self.spark, self.path)
 
 
 def pagerank(
@@ -123,6 +145,7 @@ def pagerank(
     damping: float = 0.85,
     state_dir: str | None = None,
     split_degree: int = 100_000,
+    broadcast_links: bool | None = None,
 ) -> DataFrame:
     """Unnormalized PageRank after ``iterations`` rounds, as ``(node, rank)``.
 
@@ -140,7 +163,7 @@ def pagerank(
     start = state.last_finished()
     if start is not None and start > iterations:
         raise ValueError(f"state in {state.root} already holds {start} rounds, more than {iterations}")
-    edges = SplitEdges(links, state.root, split_degree=split_degree)
+    edges = SplitEdges(links, state.root, split_degree=split_degree, broadcast=broadcast_links)
     nodes = edges.out.select(F.col("src").alias("node"), (F.lit(1.0) / F.col("deg")).alias("inv")).persist()
     try:
         if start is None:
@@ -193,7 +216,7 @@ def transitive_closure(
             return delta.join(small, F.col("dst") == F.col("_via")).select("src", F.col("_to").alias("dst"))
 
     else:
-        split = SplitEdges(e, state.root, split_degree=split_degree)
+        split = SplitEdges(e, state.root, split_degree=split_degree, broadcast=False)
 
         def extend(delta: DataFrame) -> DataFrame:
             hop = delta.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
@@ -236,19 +259,21 @@ def reachable_counts(closure: DataFrame, src: str = "src") -> DataFrame:
     return closure.groupBy(src).agg(F.count(F.lit(1)).alias("n_reachable"))
 
 
-def two_hop_paths(edges: DataFrame, src: str = "src", dst: str = "dst", split_degree: int = 100_000) -> DataFrame:
+def two_hop_paths(
+    edges: DataFrame, src: str = "src", dst: str = "dst", split_degree: int = 100_000, broadcast_links: bool | None = None
+) -> DataFrame:
     """Pairs joined by a path of exactly two distinct edges, with the number of middle nodes.
 
     The second hop runs against :class:`SplitEdges`, so a middle node with very many
     out-edges is split over tasks instead of pairing all its edges in one.
     """
     e = distinct_links(edges, src, dst).persist()
-    split = SplitEdges(e, fresh_dir(e.sparkSession, "two_hop"), split_degree=split_degree)
+    split = SplitEdges(e, fresh_dir(e.sparkSession, "two_hop"), split_degree=split_degree, broadcast=broadcast_links)
     try:
         first = e.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
         paths = split.join(first, "node").select(F.col("_from").alias("src"), "dst")
         out = paths.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths"))
-        path = split.path + "-result"
+        path = split.path + "-paths"
         out.write.parquet(path)
     finally:
         split.close()

@@ -36,7 +36,7 @@ def test_split_edges_join_shuffles_only_the_probe_side(spark, tmp_dir):
     from kestrel.operators.graph import SplitEdges
 
     links = spark.range(0, 2000).select((F.col("id") % 50).alias("src"), (F.col("id") % 97).alias("dst"))
-    split = SplitEdges(links, tmp_dir, split_degree=10)
+    split = SplitEdges(links, tmp_dir, split_degree=10, broadcast=False)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
