@@ -153,6 +153,13 @@ def log_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines the hourly traffic stream set aside as late: ``(line_id, window_start)``."""
+    d = fresh_dir(spark, "late_log_lines")
+    streaming.hourly_traffic_stream(spark, table_path(data_dir, "weblog_lines"), d + "/table", d + "/late", d + "/checkpoint")
+    return streaming.jobs.late_lines(spark, d + "/late")
+
+
 def ingest_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _weblog(spark, data_dir, []).valid.select("line_id", F.col("matched").alias("ok"))
     parts = [

@@ -111,6 +111,12 @@ SELECT window_start, count(*)::BIGINT AS n, sum(coalesce(bytes, 0))::BIGINT AS b
 FROM w WHERE file_hour <= window_start + INTERVAL 3 HOUR GROUP BY window_start
 """
 
+LATE_LINES_SQL = f"""
+WITH {PARSED_LOG_CTE}, {REQUESTS_CTE}
+SELECT line_id, date_trunc('hour', request_time) AS window_start FROM requests
+WHERE request_time IS NOT NULL AND file_hour > date_trunc('hour', request_time) + INTERVAL 3 HOUR
+"""
+
 # ---------------------------------------------------------------- text
 
 WORD_COUNT_SQL = f"""

@@ -51,6 +51,7 @@ CASES = [
     (jobs.ratings_latest_streaming, R.RATINGS_LATEST_SQL),
     (jobs.word_count_streaming, R.WORD_COUNT_SQL),
     (jobs.ingest_validation_summary, R.INGEST_VALIDATION_SUMMARY_SQL),
+    (jobs.late_log_lines, R.LATE_LINES_SQL),
 ]
 
 
