@@ -69,19 +69,120 @@ def _solver(rank: int, reg: float, id_name: str):
     return solve
 
 
+# Largest rank solved from built-in sums; past it the sums are accumulated in NumPy.
+BUILTIN_RANK_LIMIT = 12
+
+# Ids a task accumulates before it emits its partial sums and starts afresh.
+PARTIAL_FLUSH_IDS = 50_000
+
+
+def _partial_sums(rank: int, target: str, rating: str, flush: int = PARTIAL_FLUSH_IDS):
+    """Per task: partial (n, Σ u·uᵀ upper triangle, Σ r·u) for each id it sees, bounded in size."""
+    iu, ju = np.triu_indices(rank)
+
+    def run(batches):
+        acc_ids: dict = {}
+        n_l: list = []
+        a_l: list = []
+        b_l: list = []
+
+        def emit():
+            if acc_ids:
+                yield pd.DataFrame(
+                    {target: list(acc_ids.keys()), "n": n_l, "a": [list(x) for x in a_l], "b": [list(x) for x in b_l]}
+                )
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            codes, uniq = pd.factorize(pdf[target])
+            u = np.stack(pdf["_u"].to_numpy()).astype(np.float64)
+            r = pdf[rating].to_numpy(dtype=np.float64)
+            g = len(uniq)
+            gram = np.zeros((g, len(iu)))
+            rhs = np.zeros((g, rank))
+            for s0 in range(0, len(codes), 1024):
+                uu = u[s0 : s0 + 1024]
+                np.add.at(gram, codes[s0 : s0 + 1024], uu[:, iu] * uu[:, ju])
+                np.add.at(rhs, codes[s0 : s0 + 1024], uu * r[s0 : s0 + 1024, None])
+            counts = np.bincount(codes, minlength=g)
+            for k, key in enumerate(uniq):
+                pos = acc_ids.get(key)
+                if pos is None:
+                    acc_ids[key] = len(n_l)
+                    n_l.append(int(counts[k]))
+                    a_l.append(gram[k].copy())
+                    b_l.append(rhs[k].copy())
+                else:
+                    n_l[pos] += int(counts[k])
+                    a_l[pos] += gram[k]
+                    b_l[pos] += rhs[k]
+            if len(acc_ids) >= flush:
+                yield from emit()
+                acc_ids, n_l, a_l, b_l = {}, [], [], []
+        yield from emit()
+
+    return run
+
+
+def _merge_and_solve(rank: int, reg: float, target: str):
+    """Per task after the shuffle by id: add up each id's partial sums, then solve."""
+    iu, ju = np.triu_indices(rank)
+    diag = np.arange(rank)
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for key, n, a, b in zip(pdf[target], pdf["n"], pdf["a"], pdf["b"]):
+                cur = acc.get(key)
+                if cur is None:
+                    acc[key] = [int(n), np.asarray(a, dtype=np.float64).copy(), np.asarray(b, dtype=np.float64).copy()]
+                else:
+                    cur[0] += int(n)
+                    cur[1] += a
+                    cur[2] += b
+        if not acc:
+            return
+        keys = list(acc.keys())
+        ns = np.array([acc[k][0] for k in keys], dtype=np.float64)
+        up = np.stack([acc[k][1] for k in keys])
+        rhs = np.stack([acc[k][2] for k in keys])
+        m = np.zeros((len(keys), rank, rank))
+        m[:, iu, ju] = up
+        m[:, ju, iu] = up
+        m[:, diag, diag] += reg * ns[:, None]
+        x = np.linalg.solve(m, rhs[..., None])[..., 0]
+        yield pd.DataFrame({target: keys, "factors": list(x)})
+
+    return run
+
+
 def solve_side(
     ratings: DataFrame, fixed: DataFrame, target: str, other: str, rank: int, reg: float, rating: str = "rating"
 ) -> DataFrame:
-    """New factors ``(id, factors)`` of every ``target`` id against the ``fixed`` other side."""
+    """New factors ``(id, factors)`` of every ``target`` id against the ``fixed`` other side.
+
+    Up to ``BUILTIN_RANK_LIMIT`` the normal equations are built-in sums; above it each task
+    accumulates partial sums per id in NumPy (at most one partial row per id per task, so a
+    hot id never gathers its ratings in one place), and the partials are shuffled by id,
+    added up and solved.
+    """
     f = _maybe_broadcast(fixed.select(F.col("id").alias(other), F.col("factors").alias("_u")), rank)
     j = ratings.select(target, other, rating).join(f, other)
+    id_type = ratings.schema[target].dataType.simpleString()
+    if rank > BUILTIN_RANK_LIMIT:
+        partial_schema = f"{target} {id_type}, n BIGINT, a ARRAY<DOUBLE>, b ARRAY<DOUBLE>"
+        parts = j.select(target, rating, "_u").mapInPandas(_partial_sums(rank, target, rating, PARTIAL_FLUSH_IDS), partial_schema)
+        solved = parts.repartition(target).mapInPandas(
+            _merge_and_solve(rank, reg, target), f"{target} {id_type}, factors array<double>"
+        )
+        return solved.select(F.col(target).alias("id"), "factors")
     u = [F.col("_u").getItem(i) for i in range(rank)]
     iu, ju = np.triu_indices(rank)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(u[i] * u[j]).alias(f"a{k}") for k, (i, j) in enumerate(zip(iu, ju))]
     aggs += [F.sum(F.col(rating) * u[i]).alias(f"b{i}") for i in range(rank)]
     sums = j.groupBy(target).agg(*aggs)
-    id_type = ratings.schema[target].dataType.simpleString()
     solved = sums.mapInPandas(_solver(rank, reg, target), f"{target} {id_type}, factors array<double>")
     return solved.select(F.col(target).alias("id"), "factors")
 

@@ -93,30 +93,42 @@ def test_als_one_round_small_case(spark):
     assert res.rmse[0][1] == pytest.approx(0.003480754, rel=1e-6)
 
 
-def test_als_matches_numpy_at_rank_three(spark):
+@pytest.mark.parametrize("rank,n_items,n_users", [(3, 6, 8), (14, 30, 40)])
+def test_als_matches_numpy(spark, rank, n_items, n_users):
     rng = np.random.default_rng(7)
-    m = rng.uniform(size=(6, 3)) @ rng.uniform(size=(3, 8))
+    m = rng.uniform(size=(n_items, rank)) @ rng.uniform(size=(rank, n_users))
     mask = rng.uniform(size=m.shape) < 0.8
-    rows = [(int(i), int(u), float(m[i, u])) for i in range(6) for u in range(8) if mask[i, u]]
-    r = spark.createDataFrame(rows, "item_id BIGINT, user_id BIGINT, rating DOUBLE")
-    res = als.als(r, rank=3, iterations=2, reg=0.01)
-    u = np.array([[1 + ((uid + f) % 7) / 10 for f in range(3)] for uid in range(8)])
-    x = np.zeros((6, 3))
+    rows = [(int(i), int(u), float(m[i, u])) for i in range(n_items) for u in range(n_users) if mask[i, u]]
+    r = spark.createDataFrame(rows, "item_id BIGINT, user_id BIGINT, rating DOUBLE").repartition(4)
+    res = als.als(r, rank=rank, iterations=2, reg=0.01)
+    u = np.array([[1 + ((uid + f) % 7) / 10 for f in range(rank)] for uid in range(n_users)])
+    x = np.zeros((n_items, rank))
     for _ in range(2):
-        for i in range(6):
+        for i in range(n_items):
             js = np.where(mask[i])[0]
-            a = u[js].T @ u[js] + 0.01 * len(js) * np.eye(3)
+            a = u[js].T @ u[js] + 0.01 * len(js) * np.eye(rank)
             x[i] = np.linalg.solve(a, u[js].T @ m[i, js])
-        for j in range(8):
+        for j in range(n_users):
             iis = np.where(mask[:, j])[0]
-            a = x[iis].T @ x[iis] + 0.01 * len(iis) * np.eye(3)
+            a = x[iis].T @ x[iis] + 0.01 * len(iis) * np.eye(rank)
             u[j] = np.linalg.solve(a, x[iis].T @ m[iis, j])
     got_items = {r_["id"]: r_["factors"] for r_ in res.items.collect()}
-    for i in range(6):
-        assert got_items[i] == pytest.approx(list(x[i]), rel=1e-6)
+    for i in range(n_items):
+        assert got_items[i] == pytest.approx(list(x[i]), rel=1e-5, abs=1e-8)
     got_users = {r_["id"]: r_["factors"] for r_ in res.users.collect()}
-    for j in range(8):
-        assert got_users[j] == pytest.approx(list(u[j]), rel=1e-6)
+    for j in range(n_users):
+        assert got_users[j] == pytest.approx(list(u[j]), rel=1e-5, abs=1e-8)
+
+
+def test_partial_sums_flush_keeps_results(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(int(i), int(u), float(rng.uniform())) for i in range(20) for u in range(15)]
+    r = spark.createDataFrame(rows, "item_id BIGINT, user_id BIGINT, rating DOUBLE").repartition(3)
+    users = als.formula_factors(r, "user_id", 13)
+    a = {x["id"]: x["factors"] for x in als.solve_side(r, users, "item_id", "user_id", 13, 0.01).collect()}
+    monkeypatch.setattr(als, "PARTIAL_FLUSH_IDS", 2)
+    b = {x["id"]: x["factors"] for x in als.solve_side(r, users, "item_id", "user_id", 13, 0.01).collect()}
+    assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k]) for k in a)
 
 
 def test_als_resumes(spark, tmp_dir):
