@@ -172,7 +172,8 @@ def solve_side(
     id_type = ratings.schema[target].dataType.simpleString()
     if rank > BUILTIN_RANK_LIMIT:
         partial_schema = f"{target} {id_type}, n BIGINT, a ARRAY<DOUBLE>, b ARRAY<DOUBLE>"
-        parts = j.select(target, rating, "_u").mapInPandas(_partial_sums(rank, target, rating, PARTIAL_FLUSH_IDS), partial_schema)
+        partial = _partial_sums(rank, target, rating, PARTIAL_FLUSH_IDS)
+        parts = j.select(target, rating, "_u").mapInPandas(partial, partial_schema)
         solved = parts.repartition(target).mapInPandas(
             _merge_and_solve(rank, reg, target), f"{target} {id_type}, factors array<double>"
         )
