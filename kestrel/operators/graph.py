@@ -184,6 +184,36 @@ def pagerank(
     return state.read(iterations, "ranks")
 
 
+class KnownPairs:
+    """The pairs found so far, appended round by round to one table bucketed by (src, dst).
+
+    New candidate pairs come out of a ``distinct`` that is already hash-partitioned by
+    ``(src, dst)``, so the anti-join against the bucketed scan shuffles neither side again;
+    only the new pairs are written each round.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.name = f"kestrel_pairs_{uuid.uuid4().hex}"
+        self.path = f"{root}/pairs-{uuid.uuid4().hex}"
+        self.created = False
+
+    def add(self, pairs: DataFrame) -> None:
+        out = pairs.select("src", "dst").repartition(self.buckets, "src", "dst")
+        w = out.write.bucketBy(self.buckets, "src", "dst").option("path", self.path)
+        w.mode("append" if self.created else "errorifexists").saveAsTable(self.name)
+        self.created = True
+
+    def table(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def close(self) -> None:
+        if self.created:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            remove_own_dir(self.spark, self.path)
+
+
 def transitive_closure(
     edges: DataFrame,
     src: str = "src",
@@ -192,6 +222,7 @@ def transitive_closure(
     max_rounds: int | None = None,
     broadcast_edges: bool | None = None,
     split_degree: int = 100_000,
+    bucket_known_after: int = 5_000_000,
 ) -> DataFrame:
     """All pairs joined by a path of one or more edges, as distinct ``(src, dst)``.
 
@@ -204,6 +235,8 @@ def transitive_closure(
     An edge table that fits the broadcast budget is broadcast into every round's join
     (``broadcast_edges`` forces the choice); a larger one is stored as :class:`SplitEdges`,
     so only the new pairs shuffle and a node with very many out-edges is split over tasks.
+    Once more than ``bucket_known_after`` pairs are known, they are kept in
+    :class:`KnownPairs`, so the anti-join stops reshuffling every known pair each round.
     """
     spark = edges.sparkSession
     state = RoundState(spark, "closure", state_dir)
@@ -222,22 +255,35 @@ def transitive_closure(
             hop = delta.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
             return split.join(hop, "node").select(F.col("_from").alias("src"), "dst")
 
+    known = KnownPairs(spark, state.root)
     try:
         last = state.last_finished()
         if last is None:
             state.write(0, {"delta": e})
             last = 0
         k = last
-        while state.read(k, "delta").limit(1).count() > 0:
+        rounds = list(range(0, k + 1))
+        n_known = state.read_many(rounds, "delta").count()
+        if n_known > bucket_known_after:
+            known.add(state.read_many(rounds, "delta"))
+        n_last = state.read(k, "delta").count()
+        while n_last > 0:
             if max_rounds is not None and k >= max_rounds:
                 raise RuntimeError(f"closure not complete after {max_rounds} rounds")
-            known = state.read_many(list(range(0, k + 1)), "delta")
-            fresh = extend(state.read(k, "delta")).distinct().join(known, ["src", "dst"], "left_anti")
+            seen = known.table() if known.created else state.read_many(list(range(0, k + 1)), "delta")
+            fresh = extend(state.read(k, "delta")).distinct().join(seen, ["src", "dst"], "left_anti")
             k += 1
             state.write(k, {"delta": fresh})
+            n_last = state.read(k, "delta").count()
+            n_known += n_last
+            if known.created:
+                known.add(state.read(k, "delta"))
+            elif n_known > bucket_known_after:
+                known.add(state.read_many(list(range(0, k + 1)), "delta"))
         result = state.read_many(list(range(0, k + 1)), "delta")
     finally:
         e.unpersist()
+        known.close()
         if split is not None:
             split.close()
     return result.select(F.col("src").alias(src), F.col("dst").alias(dst))

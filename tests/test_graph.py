@@ -93,6 +93,8 @@ def test_closure_without_broadcast_and_with_split_sources(spark):
     want = {tuple(r) for r in graph.transitive_closure(e).collect()}
     got = {tuple(r) for r in graph.transitive_closure(e, broadcast_edges=False, split_degree=3).collect()}
     assert got == want and ("x", "t7") in got and ("h", "h") in got
+    bucketed = {tuple(r) for r in graph.transitive_closure(e, bucket_known_after=10).collect()}
+    assert bucketed == want
 
 
 def test_two_hop_paths_same_with_split_links(spark):
