@@ -189,10 +189,16 @@ def solve_side(
 
 
 def predict(
-    pairs: DataFrame, items: DataFrame, users: DataFrame, item: str = "item_id", user: str = "user_id"
+    pairs: DataFrame,
+    items: DataFrame,
+    users: DataFrame,
+    item: str = "item_id",
+    user: str = "user_id",
+    rank: int | None = None,
 ) -> DataFrame:
     """Adds ``prediction``, the dot product of the pair's item and user factors."""
-    rank = len(items.select("factors").first()[0])
+    if rank is None:
+        rank = len(items.select("factors").first()[0])
     it = _maybe_broadcast(items.select(F.col("id").alias(item), F.col("factors").alias("_m")), rank)
     us = _maybe_broadcast(users.select(F.col("id").alias(user), F.col("factors").alias("_u")), rank)
     j = pairs.join(it, item).join(us, user)
@@ -200,10 +206,16 @@ def predict(
 
 
 def rmse(
-    ratings: DataFrame, items: DataFrame, users: DataFrame, item: str = "item_id", user: str = "user_id", rating: str = "rating"
+    ratings: DataFrame,
+    items: DataFrame,
+    users: DataFrame,
+    item: str = "item_id",
+    user: str = "user_id",
+    rating: str = "rating",
+    rank: int | None = None,
 ) -> float:
     """Root mean squared error of the factors over the rated pairs."""
-    p = predict(ratings.select(item, user, rating), items, users, item, user)
+    p = predict(ratings.select(item, user, rating), items, users, item, user, rank)
     err = F.col(rating) - F.col("prediction")
     return float(p.agg(F.sqrt(F.avg(err * err))).first()[0])
 
@@ -248,7 +260,7 @@ def als(
             users = state.read(k - 1, "users")
             items = state.write_table(k, "items", solve_side(r, users, item, user, rank, reg, rating))
             users = state.write_table(k, "users", solve_side(r, items, user, item, rank, reg, rating))
-            history.append((k, rmse(r, items, users, item, user, rating)))
+            history.append((k, rmse(r, items, users, item, user, rating, rank)))
             state.write_table(k, "rmse", spark.createDataFrame(history, "round INT, rmse DOUBLE"))
             state.mark_done(k)
         final = iterations
