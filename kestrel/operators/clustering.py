@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +35,48 @@ def first_points(points: DataFrame, k: int, id_col: str = "line_id", col: str =
     return [list(map(float, r[col])) for r in rows]
 
 
+# Most centres compiled into the assignment expression; more are searched in NumPy batches.
+EXPRESSION_CENTERS = 32
+
+
+def _numpy_assign(centers: Sequence[Sequence[float]], col: str, keep: Sequence[str]):
+    c = np.asarray(centers, dtype=np.float64)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[col].to_numpy()).astype(np.float64)
+            best = np.full(len(x), np.inf)
+            idx = np.zeros(len(x), dtype=np.int32)
+            for i in range(len(c)):
+                dist = ((x - c[i]) ** 2).sum(axis=1)
+                closer = dist < best
+                best = np.where(closer, dist, best)
+                idx = np.where(closer, i, idx)
+            out = pdf[list(keep)].copy()
+            out["cluster"] = idx
+            out["sq_dist"] = best
+            yield out
+
+    return run
+
+
 def assign_clusters(
     points: DataFrame, centers: Sequence[Sequence[float]], col: str = "features", keep: Sequence[str] = ("line_id",)
 ) -> DataFrame:
-    """Nearest centre (``cluster``) and squared distance (``sq_dist``) of every point."""
+    """Nearest centre (``cluster``) and squared distance (``sq_dist``) of every point.
+
+    Ties go to the lowest centre index. Up to ``EXPRESSION_CENTERS`` centres the search is a
+    built-in expression; with more, it runs in NumPy over Arrow batches, the centres
+    travelling with the task.
+    """
     d = len(centers[0])
+    if len(centers) > EXPRESSION_CENTERS:
+        fields = ", ".join(f"{k} {points.schema[k].dataType.simpleString()}" for k in keep)
+        schema = (fields + ", " if fields else "") + "cluster INT, sq_dist DOUBLE"
+        cols = list(keep) + ([col] if col not in keep else [])
+        return points.select(*cols).mapInPandas(_numpy_assign(centers, col, keep), schema)
     near = nearest_center(F.col(col), centers, d)
     return points.select(*keep, near.alias("_n")).select(
         *keep, F.col("_n.idx").cast("int").alias("cluster"), F.col("_n.dist").alias("sq_dist")
@@ -48,8 +86,11 @@ def assign_clusters(
 def cluster_sums(points: DataFrame, centers: Sequence[Sequence[float]], col: str = "features") -> dict[int, tuple]:
     """Per cluster: (count, [sums]) of the points nearest to each centre; ``k`` rows collected."""
     d = len(centers[0])
-    near = nearest_center(F.col(col), centers, d)
-    a = points.select(near.getField("idx").alias("cluster"), col)
+    if len(centers) > EXPRESSION_CENTERS:
+        a = assign_clusters(points.select(col), centers, col, keep=(col,)).select("cluster", col)
+    else:
+        near = nearest_center(F.col(col), centers, d)
+        a = points.select(near.getField("idx").alias("cluster"), col)
     if d <= UNROLL_LIMIT:
         agg = a.groupBy("cluster").agg(
             F.count(F.lit(1)).alias("n"), *[F.sum(F.col(col).getItem(i)).alias(f"s{i}") for i in range(d)]

@@ -160,3 +160,16 @@ def test_wide_vectors_match_numpy(spark):
     m = y * (x @ w)
     want = ((1 / (1 + np.exp(-m)) - 1) * y) @ x
     assert g == pytest.approx(list(want), rel=1e-9)
+
+
+def test_many_centres_use_the_same_rules(spark):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 6, size=(300, 3)).astype(float)
+    pts = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "line_id BIGINT, features ARRAY<DOUBLE>")
+    centers = [list(map(float, r)) for r in rng.integers(0, 6, size=(40, 3))]
+    got = {r["line_id"]: (r["cluster"], r["sq_dist"]) for r in km.assign_clusters(pts, centers).collect()}
+    d2 = ((x[:, None, :] - np.array(centers)[None, :, :]) ** 2).sum(axis=2)
+    for i in range(300):
+        assert got[i] == (int(d2[i].argmin()), pytest.approx(d2[i].min()))
+    new, counts, _ = km.kmeans_update(pts, centers)
+    assert sum(counts) == 300 and counts == [int((d2.argmin(axis=1) == c).sum()) for c in range(40)]
