@@ -4,6 +4,7 @@ from kestrel.functions.logtime import log_time_to_utc
 from kestrel.operators import logs
 from kestrel.sources.parsers import parse_access_log
 
+# Made-up access-log lines for the tests, including deliberately broken ones.
 TEMPLATE = '{ip} - {user} [01/Jan/2024:00:00:00 +0000] "GET /a HTTP/1.1" 200 {b} "r" "ua"'
 
 

@@ -50,6 +50,7 @@ def test_word_count_does_not_depend_on_partitioning(spark, lines, parts):
     assert sum(c for _, c in a) == sum(len(java_split(v)) for v in lines)
 
 
+# Made-up log lines, some deliberately malformed.
 LOG = '{ip} - {user} [01/Jan/2024:00:00:00 +0000] "GET /{p} HTTP/1.1" 200 {b} "r" "ua"'
 log_line = st.one_of(
     st.builds(

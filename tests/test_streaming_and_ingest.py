@@ -9,6 +9,7 @@ from kestrel.plans import ingest
 from kestrel.sources.parsers import parse_access_log
 from kestrel.sources.tables import SCHEMAS, read_table
 
+# Made-up access-log line template for the tests.
 LOG = '{ip} - "u" [{d}/Mar/2026:0{h}:00:00 +0000] "GET /a HTTP/1.1" 200 {b} "r" "ua"'
 
 
