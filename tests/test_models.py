@@ -173,3 +173,21 @@ def test_many_centres_use_the_same_rules(spark):
         assert got[i] == (int(d2[i].argmin()), pytest.approx(d2[i].min()))
     new, counts, _ = km.kmeans_update(pts, centers)
     assert sum(counts) == 300 and counts == [int((d2.argmin(axis=1) == c).sum()) for c in range(40)]
+
+
+def test_als_regularized_loss_never_rises(spark, tmp_dir):
+    rng = np.random.default_rng(9)
+    rows = [(int(i), int(u), float(rng.uniform(0.5, 5))) for i in range(12) for u in range(15) if rng.uniform() < 0.6]
+    r = spark.createDataFrame(rows, "item_id BIGINT, user_id BIGINT, rating DOUBLE")
+    state = tmp_dir + "/als"
+    als.als(r, rank=3, iterations=4, reg=0.01, state_dir=state)
+    n_i = {i: sum(1 for a, _, _ in rows if a == i) for i, _, _ in rows}
+    n_u = {u: sum(1 for _, b, _ in rows if b == u) for _, u, _ in rows}
+    losses = []
+    for k in range(1, 5):
+        items = {x["id"]: np.array(x["factors"]) for x in spark.read.parquet(f"{state}/round={k:05d}/items").collect()}
+        users = {x["id"]: np.array(x["factors"]) for x in spark.read.parquet(f"{state}/round={k:05d}/users").collect()}
+        err = sum((v - items[i] @ users[u]) ** 2 for i, u, v in rows)
+        pen = 0.01 * (sum(n_i[i] * items[i] @ items[i] for i in items) + sum(n_u[u] * users[u] @ users[u] for u in users))
+        losses.append(err + pen)
+    assert all(b <= a * (1 + 1e-9) for a, b in zip(losses, losses[1:]))
