@@ -172,12 +172,20 @@ def random_edges(spark: SparkSession, n_edges: int, n_vertices: int, seed: int =
     return out.select(F.col("src").cast("int").alias("src"), F.col("dst").cast("int").alias("dst"))
 
 
-def link_graph_size(links: DataFrame) -> tuple[int, int]:
-    """(V, E): distinct page names among valid links, and the number of link lines."""
-    from kestrel.sources.parsers import parse_edges
+# ASCII white space, the separators of link lines.
+_WS = "[ \\t\\n\\x0B\\f\\r]"
 
-    valid = parse_edges(links).valid
-    names = valid.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+
+def link_graph_size(links: DataFrame, value_col: str = "value") -> tuple[int, int]:
+    """(V, E): distinct page names and the number of link lines.
+
+    Names are the first two white-space separated tokens of lines that have at least two;
+    leading and trailing white space separates nothing, so no name is empty.
+    """
+    stripped = F.regexp_replace(F.col(value_col), f"^{_WS}+|{_WS}+\\z", "")
+    toks = F.split(stripped, _WS + "+", -1)
+    two = links.select(toks.alias("t"), stripped.alias("s")).filter((F.col("s") != "") & (F.size("t") >= 2))
+    names = two.select(F.explode(F.slice("t", 1, 2)).alias("name")).distinct()
     return names.count(), links.count()
 
 

@@ -82,3 +82,8 @@ def test_low_rank_ratings_have_rank_at_most_ten(spark):
     s = np.linalg.svd(m, compute_uv=False)
     assert s[10] / s[0] < 1e-9
     assert abs(m.mean() - 2.5) < 0.7
+
+
+def test_link_graph_size_reads_plain_tokens(spark):
+    lines = spark.createDataFrame([(0, " a b"), (1, "a"), (2, ""), (3, "c\t d x"), (4, "  ")], "line_id BIGINT, value STRING")
+    assert gen.link_graph_size(lines) == (4, 5)
