@@ -120,8 +120,8 @@ def parse_edges(lines: DataFrame, id_col: str = "line_id", value_col: str = "val
     return _split(tagged, "_ok", [id_col, "src", "dst"], [id_col, value_col])
 
 
-def access_log_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``matched`` and the nine combined-format fields to every row of ``df``.
+def access_log_columns(df: DataFrame, value_col: str = "value", fields: list[str] | None = None) -> DataFrame:
+    """Adds ``matched`` and the combined-format fields (all nine, or ``fields``) to every row.
 
     The common path runs the pattern once: ``regexp_replace`` rewrites a matching line into
     its nine captures joined by U+0001 behind a leading U+0001, which also marks the match.
@@ -137,13 +137,16 @@ def access_log_columns(df: DataFrame, value_col: str = "value") -> DataFrame:
     matched = F.coalesce(rep.startswith(_SEP) & ~v.startswith(_SEP), F.lit(False))
     step = rewritten.select(*df.columns, matched.alias("_m"), F.split(rep, _SEP, -1).alias("_p"))
     fast = F.size("_p") == 10
-    fields = []
+    wanted = [f for f in ACCESS_LOG_FIELDS if fields is None or f in fields]
+    raws = []
     for i, name in enumerate(ACCESS_LOG_FIELDS, start=1):
+        if name not in wanted:
+            continue
         raw = F.when(fast, F.get(F.col("_p"), i)).otherwise(F.regexp_extract(v, ACCESS_LOG, i))
-        fields.append((name, F.when(F.col("_m"), raw)))
-    out = step.select("*", *[c.alias("_raw_" + n) for n, c in fields])
+        raws.append((name, F.when(F.col("_m"), raw)))
+    out = step.select("*", *[c.alias("_raw_" + n) for n, c in raws])
     conv = [F.col("_m").alias("matched")]
-    for name in ACCESS_LOG_FIELDS:
+    for name in wanted:
         raw = F.col("_raw_" + name)
         if name == "status":
             c = raw.try_cast("int")
@@ -171,8 +174,8 @@ def parse_access_log(
     fields the job does not use.
     """
     keep = list(keep or [])
-    parsed = access_log_columns(lines)
     chosen = ACCESS_LOG_FIELDS if fields is None else [f for f in ACCESS_LOG_FIELDS if f in fields]
+    parsed = access_log_columns(lines, fields=chosen)
     cols = ["line_id", *keep, "matched", *chosen]
     valid = parsed.select(*cols)
     rej_cols = [c for c in ["line_id", "log_file", "value"] if c in lines.columns]

@@ -77,7 +77,10 @@ def _parsed_log_stream(
     bounds the state; it is exact as long as every copy of a line arrives within that delay.
     """
     lines = read_stream(spark, source, "weblog_lines", max_files_per_trigger)
-    parsed = access_log_columns(lines).select("line_id", "file_hour", *[c for c in columns if c != "file_hour"])
+    wanted = [c for c in columns if c not in ("matched", "file_hour", "log_file")]
+    parsed = access_log_columns(lines, fields=wanted).select(
+        "line_id", "file_hour", *[c for c in columns if c != "file_hour"]
+    )
     if dedupe_within_hours is None:
         out = parsed.dropDuplicates(["line_id"])
     else:
