@@ -2,16 +2,16 @@
 
 Iterative jobs cut their lineage by writing each finished round as Parquet, and streaming
 jobs keep their checkpoints, under one shared root. The root is the folder the cluster
-names in ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). When neither
-is set, the warehouse folder is used, which on a cluster is shared storage as well.
+names in ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). Only a local
+session may leave both unset; it then uses its warehouse folder. Every folder made here is
+removed when the application ends.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
@@ -20,19 +20,32 @@ def state_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(
+                "Set spark.checkpoint.dir to a folder that the driver and all executors share"
+            )
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_kestrel_state"
     return root.rstrip("/")
 
 
-def stable_key(*parts: object) -> str:
-    """A short, stable name built from job parameters, for folders that must be found again."""
-    text = "\x1f".join(str(p) for p in parts)
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
+def fresh_dir(spark: SparkSession, job: str) -> str:
+    """A new, unique folder for one run of ``job``, removed when the application ends."""
+    path = f"{state_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+    fs.deleteOnExit(hpath)
+    return path
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared state root."""
-    return f"{state_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to shared storage and read back.
+
+    Cuts the lineage, so later stages and lost executors never repeat the work behind it.
+    """
+    path = f"{fresh_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs_and_path(spark: SparkSession, path: str):
