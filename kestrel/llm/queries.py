@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import byte_bpe, line_dedup, secrets
+from kestrel.llm import byte_bpe, jaccard_join, line_dedup, secrets
 from kestrel.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.decode(encoded, ranks).withColumn(
         "decoded_sha256", F.sha2("decoded", 256)
     ).drop("decoded")
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document, linked where five-word runs agree to 0.8."""
+    return jaccard_join.similar_documents(_documents(spark, data_dir), words=5, threshold=0.8)
