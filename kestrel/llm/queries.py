@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import byte_bpe, jaccard_join, line_dedup, secrets
+from kestrel.llm import byte_bpe, jaccard_join, line_dedup, secrets, top_k, toxicity
 from kestrel.sources.tables import read_table
 
 
@@ -67,3 +67,40 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document, linked where five-word runs agree to 0.8."""
     return jaccard_join.similar_documents(_documents(spark, data_dir), words=5, threshold=0.8)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth embedding."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    x = F.col("embedding")
+    usable = x.isNotNull() & F.forall(
+        x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
+    )
+    vectors = embeddings.filter(usable).select(
+        "vec_id", F.transform(x, lambda v: F.floor(64 * v.cast("double"))).alias("vector")
+    )
+    return top_k.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model from the labelled documents outside the held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    learn = labels.filter(~is_held_out())
+    return toxicity.train(_documents(spark, data_dir).join(learn, "doc_id"))
+
+
+def is_held_out() -> Column:
+    """A fifth of the documents, by a checksum of their doc_id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the labelled examples that it rests on."""
+    scored = toxicity.score(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "neighbours",
+    )
