@@ -10,7 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import byte_bpe, jaccard_join, line_dedup, secrets, top_k, toxicity
+from kestrel.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    repeated_spans,
+    secrets,
+    top_k,
+    toxicity,
+)
 from kestrel.sources.tables import read_table
 
 
@@ -104,3 +113,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "neighbours",
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains at least half of a benchmark item, with the item."""
+    items = read_table(spark, data_dir, "benchmark").select("item_id", "text")
+    return decontamination.contaminated(_documents(spark, data_dir), items)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that each document repeats from others, and where they stay."""
+    return repeated_spans.repeated_spans(_documents(spark, data_dir))
