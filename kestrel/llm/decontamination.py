@@ -50,7 +50,7 @@ class _Kinds(dict):
         elif token.lower() in UNITS:
             kind = _UNIT
         else:
-            kind = _CAPITAL if token[0].isupper() else _WORD
+            kind = _CAPITAL if token[0].isupper() and token[1:].islower() else _WORD
         if len(self) >= 1_000_000:
             self.clear()
         self[token] = kind
@@ -64,7 +64,8 @@ def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of ``RUN`` template tokens of a text: hashes, positions and slot values.
 
     A slot value is the hash of what stood at a placeholder, and 0 at a word. A capitalised word
-    is a name unless a sentence starts with it; neighbouring names are one. A text of fewer
+    is a name unless a sentence starts with it or all its letters are capitals; neighbouring
+    names are one. A text of fewer
     tokens is one run. Runs with fewer than ``LEAST_WORDS`` words say too little and are left
     out, unless the text has no other.
     """

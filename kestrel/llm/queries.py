@@ -19,6 +19,7 @@ from kestrel.llm import (
     secrets,
     top_k,
     toxicity,
+    url_filter,
 )
 from kestrel.sources.tables import read_table
 
@@ -124,3 +125,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages that each document repeats from others, and where they stay."""
     return repeated_spans.repeated_spans(_documents(spark, data_dir))
+
+
+#: Hosts and starts of paths that are known to be good or bad.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by rule or by a language model of its URL."""
+    return url_filter.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)

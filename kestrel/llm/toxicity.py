@@ -212,14 +212,14 @@ def _calibrated(votes: list[tuple[float, int]]) -> np.ndarray:
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score`` and ``neighbours`` in place of the text.
+    """``docs`` with ``score`` and ``neighbours``.
 
     ``score`` is the probability from 0 to 1 that the text is toxic, ``neighbours`` the doc_ids
     of the examples behind it, the nearest first. Texts without telling words, also empty and
     null ones, get the share of toxic examples without such words. Existing columns with these
     names are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("text", "score", "neighbours")]
+    columns = [c for c in docs.columns if c not in ("score", "neighbours")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,4 +236,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     schema = docs.select(
         *columns, F.lit(0.0).alias("score"), F.lit(None).cast("array<long>").alias("neighbours")
     ).schema
-    return docs.select(*columns, "text").mapInArrow(run, schema)
+    return docs.select(*columns).mapInArrow(run, schema)
