@@ -49,12 +49,15 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*(F.when(fits(r), F.lit(r)) for r in by_length))
 
 
-def _grams(url: Column) -> Column:
-    """For each character its number and those of the characters before it, as one integer."""
+def _codes(url: Column) -> Column:
+    """The number of each character of a URL."""
     folded = F.regexp_replace(F.lower(url), "[0-9]", "0")
-    codes = F.transform(
-        F.regexp_extract_all(folded, F.lit("(?s)."), F.lit(0)), lambda c: F.position(c, F.lit(ALPHABET))
-    )
+    characters = F.regexp_extract_all(folded, F.lit("(?s)."), F.lit(0))
+    return F.transform(characters, lambda c: F.position(c, F.lit(ALPHABET)))
+
+
+def _grams(codes: Column) -> Column:
+    """For each character its number and those of the characters before it, as one integer."""
     return F.transform(
         codes,
         lambda _, at: reduce(
@@ -153,11 +156,15 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         "url_filter",
     )
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    grams = rows.select("_row", "_decision", held_out.alias("held_out"), F.explode(_grams(url)).alias("gram"))
-    counts = (
+    # The codes are a column of their own, so they are made once and not for each character.
+    grams = rows.select(
+        "_row", "_decision", held_out.alias("held_out"), _codes(url).alias("codes")
+    ).select("_row", "_decision", "held_out", F.explode(_grams(F.col("codes"))).alias("gram"))
+    counts = stored(
         grams.filter("_decision is not null and not held_out")
         .groupBy("gram")
-        .agg(*(F.count_if(F.col("_decision") == c).alias(c) for c in ("allow", "block")))
+        .agg(*(F.count_if(F.col("_decision") == c).alias(c) for c in ("allow", "block"))),
+        "url_filter",
     )
     # One row for each possible gram: SYMBOLS ** LONGEST, however many URLs there are.
     ratios = F.broadcast(stored(_log_ratios(counts), "url_filter"))
