@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.words import hash_words, window_hashes
+from kestrel.llm.words import CACHE_WORDS, window_hashes
 
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|\w+|[.!?\n]")
 
@@ -41,7 +42,9 @@ _WORD, _CAPITAL, _NUMBER, _UNIT, _STOP = range(5)
 _PLACEHOLDERS = np.array([0, 11, 22, 33, 0], np.uint64)
 
 
-class _Kinds(dict):
+class _Codes(dict):
+    """The hash of a token without case, with its kind in the last three bits."""
+
     def __missing__(self, token: str) -> int:
         if token in ".!?\n":
             kind = _STOP
@@ -51,44 +54,51 @@ class _Kinds(dict):
             kind = _UNIT
         else:
             kind = _CAPITAL if token[0].isupper() and token[1:].islower() else _WORD
-        if len(self) >= 1_000_000:
+        if len(self) >= CACHE_WORDS:
             self.clear()
-        self[token] = kind
-        return kind
+        value = xxhash.xxh3_64_intdigest(token.lower().encode("utf-8")) & ~7 | kind
+        self[token] = value
+        return value
 
 
-_kinds = _Kinds()
+_codes = _Codes()
 
 
-def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs(text: str, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of ``RUN`` template tokens of a text: hashes, positions and slot values.
 
-    A slot value is the hash of what stood at a placeholder, and 0 at a word. A capitalised word
-    is a name unless a sentence starts with it or all its letters are capitals; neighbouring
-    names are one. A text of fewer
-    tokens is one run. Runs with fewer than ``LEAST_WORDS`` words say too little and are left
+    With ``wanted``, only runs whose place in that table is set. A slot value is the hash of what
+    stood at a placeholder, and 0 at a word. A capitalised word is a name unless a sentence
+    starts with it or all its letters are capitals; of neighbouring names the last
+    one counts. A text of fewer tokens is one run. Runs with fewer than ``LEAST_WORDS`` words say too little and are left
     out, unless the text has no other.
     """
     tokens = TOKEN.findall(text)
-    kinds = np.fromiter(map(_kinds.__getitem__, tokens), np.int8, len(tokens))
+    codes = np.fromiter(map(_codes.__getitem__, tokens), np.uint64, len(tokens))
+    kinds = (codes & np.uint64(7)).astype(np.int8)
     before = np.concatenate(([_STOP], kinds[:-1])).astype(np.int8)
-    values = hash_words([t.lower() for t in tokens])
-    slot = np.where((kinds == _CAPITAL) & (before == _STOP) | (kinds == _UNIT) & (before != _NUMBER), _WORD, kinds)
-    same_name = (slot == _CAPITAL) & np.concatenate(([False], slot[:-1] == _CAPITAL))
-    kept = (kinds != _STOP) & ~same_name
-    slot, values = slot[kept], values[kept]
-    is_slot = slot != _WORD
-    size = min(RUN, len(slot))
+    is_word = (kinds == _WORD) | (kinds == _CAPITAL) & (before == _STOP)
+    is_word |= (kinds == _UNIT) & (before != _NUMBER)
+    is_name = (kinds == _CAPITAL) & ~is_word
+    kept = kinds != _STOP
+    kept[:-1] &= ~(is_name[1:] & is_name[:-1])
+    kinds, is_word, values = kinds[kept], is_word[kept], codes[kept] & ~np.uint64(7)
+    size = min(RUN, len(kinds))
     if not size:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, RUN), np.int64)
-    hashes = window_hashes(np.where(is_slot, _PLACEHOLDERS[slot], values), size)
-    n_slots = np.convolve(is_slot, np.ones(size, int), "valid")
-    at = np.flatnonzero(size - n_slots >= LEAST_WORDS)
-    if len(hashes) == 1:
-        at = np.array([0])
+    hashes = window_hashes(np.where(is_word, values, _PLACEHOLDERS[kinds]), size).view(np.int64)
+    if len(hashes) > 1:
+        words_before = np.concatenate(([0], np.cumsum(is_word)))
+        chosen = words_before[size:] - words_before[:-size] >= LEAST_WORDS
+    else:
+        chosen = np.ones(1, bool)
+    if wanted is not None:
+        chosen &= wanted[hashes & (FILTER_SIZE - 1)]
+    at = np.flatnonzero(chosen)
     slots = np.zeros((len(at), RUN), np.int64)
-    slots[:, :size] = np.where(is_slot, values, 0).view(np.int64)[at[:, None] + np.arange(size)]
-    return hashes[at].view(np.int64), at, slots
+    places = at[:, None] + np.arange(size)
+    slots[:, :size] = np.where(is_word[places], 0, values[places].view(np.int64))
+    return hashes[at], at, slots
 
 
 def _runs(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
@@ -98,10 +108,7 @@ def _runs(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataF
         for batch in batches:
             keys, found = [], []
             for i, text in zip(batch[key].to_pylist(), batch["text"]):
-                hashes, at, slots = runs(text.as_py() or "")
-                if wanted is not None:
-                    hit = wanted[hashes & (FILTER_SIZE - 1)]
-                    hashes, at, slots = hashes[hit], at[hit], slots[hit]
+                hashes, at, slots = runs(text.as_py() or "", wanted)
                 keys.append(np.full(len(hashes), i))
                 found.append((hashes, at, slots))
             if sum(map(len, keys)):

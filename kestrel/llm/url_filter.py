@@ -126,12 +126,15 @@ def _threshold(decided: DataFrame) -> float:
         total = F.sum(c).over(everywhere)
         return F.coalesce(F.sum(c).over(upwards), F.lit(0)) / F.greatest(total, F.lit(1))
 
+    # Between two scores that occur, the middle leaves both sides the same room.
+    before = F.coalesce(F.lag("step").over(Window.orderBy("step")), "step")
     best = (
         by_step.withColumn("gain", below("block") - below("allow"))
+        .withColumn("middle", (before + F.col("step")) / 2)
         .orderBy(F.desc("gain"), F.abs("step"), "step")
         .first()
     )
-    return best["step"] - 0.005 if best else 0.0
+    return best["middle"] if best else 0.0
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
