@@ -18,7 +18,7 @@ from kestrel.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below one half."""
     learn = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").filter(~is_held_out())
-    model = toxicity.train(docs.select("doc_id", "text").join(learn, "doc_id"))
+    model = toxicity.train(docs, learn)
     return toxicity.score(docs, model).filter("score < 0.5").select(docs.columns)
 
 

@@ -96,7 +96,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     """A model from the labelled documents outside the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     learn = labels.filter(~is_held_out())
-    return toxicity.train(_documents(spark, data_dir).join(learn, "doc_id"))
+    return toxicity.train(_documents(spark, data_dir), learn)
 
 
 def is_held_out() -> Column:

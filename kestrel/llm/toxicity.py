@@ -148,19 +148,20 @@ def _telling_words(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     return [r["word"] for r in rows], np.log(1 + total / np.array([r["n"] for r in rows], float))
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """A model from rows of doc_id, text and toxic (0 or 1).
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from documents (doc_id, text) and labels (doc_id, toxic: 0 or 1).
 
-    Takes a random sample of MAX_EXAMPLES rows, the same for the same doc_ids. Rows without an
+    Takes a random sample of MAX_EXAMPLES labels, the same for the same doc_ids. Rows without an
     id or a label are left out. Without any toxic example every score is 0 or close to it.
     """
     chosen = (
-        labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
+        labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .filter("doc_id is not null and toxic is not null")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(MAX_EXAMPLES)
     )
-    examples = stored(chosen.repartition(labelled.sparkSession.sparkContext.defaultParallelism), "toxicity")
+    # No more than MAX_EXAMPLES ids, so the texts need no shuffle.
+    examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity")
     words, rarity = _telling_words(examples)
     places = {w: k for k, w in enumerate(words)}
 

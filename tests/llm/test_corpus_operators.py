@@ -183,7 +183,8 @@ def test_block_max_index_gives_the_exact_neighbours():
 def test_toxicity_is_learned_from_other_documents(spark):
     # Made-up labels: texts with the invented word "zzgrok" are toxic.
     labelled = [(k, f"{words(k, 60)} zzgrok" if k % 4 == 0 else words(k, 60), int(k % 4 == 0)) for k in range(200)]
-    model = toxicity.train(spark.createDataFrame([*labelled, (900, None, None)], "doc_id long, text string, toxic int"))
+    table = spark.createDataFrame([*labelled, (900, None, None)], "doc_id long, text string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.drop("text"))
     texts = [None, "", f"{words(999, 40)} zzgrok {words(998, 9)}", words(997, 50)]
     scores = [r.score for r in toxicity.score(frame(spark, texts), model).orderBy("doc_id").collect()]
     assert scores[2] > 0.5 and max(scores[0], scores[1], scores[3]) < 0.1
@@ -227,7 +228,7 @@ def test_empty_tables(spark):
     assert repeated_spans.drop_repeated_spans(docs).isEmpty()
     items = docs.select(F.col("doc_id").alias("item_id"), "text")
     assert decontamination.contaminated(docs, items).isEmpty()
-    model = toxicity.train(docs.withColumn("toxic", F.lit(1)))
+    model = toxicity.train(docs, docs.select("doc_id", F.lit(1).alias("toxic")))
     assert toxicity.score(frame(spark, ["x"]), model).first().score == 0
     assert url_filter.judge(docs.select(F.col("text").alias("url")), URL_RULES).isEmpty()
     assert licences.scan(docs.withColumn("path", F.lit("a/b"))).isEmpty()
