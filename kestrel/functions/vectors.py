@@ -38,21 +38,34 @@ def _sum_of(a, b, op) -> Column:
     return F.aggregate(F.zip_with(_array(a), _array(b), op), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _of_length(result: Column, d: int, *vectors) -> Column:
+    """``result``, or an error for a row in which a vector has another length than ``d``."""
+    for v in vectors:
+        if isinstance(v, (list, tuple)):
+            if len(v) != d:
+                raise ValueError(f"a vector has {len(v)} elements instead of {d}")
+            continue
+        size = F.size(_col(v))
+        message = F.concat(F.lit("a vector has "), size.cast("string"), F.lit(f" elements instead of {d}"))
+        result = F.when(_col(v).isNull() | (size == d), result).otherwise(F.raise_error(message))
+    return result
+
+
 def dot(a, b, d: int) -> Column:
     """Inner product of two length-``d`` vectors (either may be a Python list of floats)."""
     if d > UNROLL_LIMIT:
-        return _sum_of(a, b, lambda x, y: x * y)
+        return _of_length(_sum_of(a, b, lambda x, y: x * y), d, a, b)
     terms = [_elem(a, i) * _elem(b, i) for i in range(d)]
     out = terms[0]
     for t in terms[1:]:
         out = out + t
-    return out
+    return _of_length(out, d, a, b)
 
 
 def squared_distance(a, b, d: int) -> Column:
     """Squared Euclidean distance of two length-``d`` vectors."""
     if d > UNROLL_LIMIT:
-        return _sum_of(a, b, lambda x, y: (x - y) * (x - y))
+        return _of_length(_sum_of(a, b, lambda x, y: (x - y) * (x - y)), d, a, b)
     terms = []
     for i in range(d):
         diff = _elem(a, i) - _elem(b, i)
@@ -60,7 +73,7 @@ def squared_distance(a, b, d: int) -> Column:
     out = terms[0]
     for t in terms[1:]:
         out = out + t
-    return out
+    return _of_length(out, d, a, b)
 
 
 def add(a, b, d: int) -> Column:

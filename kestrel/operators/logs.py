@@ -134,7 +134,9 @@ def daily_client_traffic(requests: DataFrame) -> DataFrame:
 def hourly_windows(requests: DataFrame, late_after_hours: int = 3) -> DataFrame:
     """Adds ``window_start`` (UTC hour of the request) and ``late``: arrival more than
     ``late_after_hours`` after the window start."""
-    ws = F.date_trunc("hour", F.col("request_time")).cast("timestamp_ntz")
+    t = F.col("request_time").cast("timestamp_ntz")
+    # From its parts, so the session's time zone has no say.
+    ws = F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
     return (
         requests.filter(F.col("request_time").isNotNull())
         .withColumn("window_start", ws)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.logs import daily_client_traffic, requests_table
 from kestrel.session import list_dirs, path_exists
+from kestrel.sources.tables import SCHEMAS
 from kestrel.sources.parsers import Parsed, parse_access_log, parse_edges, parse_labeled_points, parse_vectors
 
 REQUEST_COLUMNS = ["line_id", "request_time", "ip", "user", "request", "status", "bytes", "log_file", "file_hour"]
@@ -25,7 +26,8 @@ def write_quarantine(rejected: DataFrame, path: str, id_col: str = "line_id") ->
     spark = rejected.sparkSession
     new = rejected
     if path_exists(spark, path):
-        new = rejected.join(spark.read.parquet(path).select(id_col), id_col, "left_anti")
+        known = spark.read.schema(rejected.schema).parquet(path).select(id_col)
+        new = rejected.join(known, id_col, "left_anti")
     new.write.mode("append").parquet(path)
 
 
@@ -34,10 +36,11 @@ def ingest_lines(parsed: Parsed, table_path: str, quarantine_path: str, id_col:
     spark = parsed.valid.sparkSession
     new = parsed.valid
     if path_exists(spark, table_path):
-        new = new.join(spark.read.parquet(table_path).select(id_col), id_col, "left_anti")
+        known = spark.read.schema(parsed.valid.schema).parquet(table_path).select(id_col)
+        new = new.join(known, id_col, "left_anti")
     new.write.mode("append").parquet(table_path)
     write_quarantine(parsed.rejected, quarantine_path, id_col)
-    return spark.read.parquet(table_path)
+    return spark.read.schema(parsed.valid.schema).parquet(table_path)
 
 
 def ingest_points(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str, dim: int = 3) -> DataFrame:
@@ -52,6 +55,20 @@ def ingest_edges(spark: SparkSession, lines: DataFrame, table_path: str, quarant
     return ingest_lines(parse_edges(lines), table_path, quarantine_path)
 
 
+def _requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Request rows with their UTC day, and the rejected lines."""
+    parsed = parse_access_log(
+        lines, keep=["log_file", "file_hour"], fields=["ip", "user", "time", "request", "status", "bytes"]
+    )
+    return requests_table(parsed.valid).withColumn("day", F.to_date("request_time")), parsed.rejected
+
+
+def read_requests(spark: SparkSession, table_path: str) -> DataFrame:
+    """The request table. Its schema is declared, so a table without any file yet is empty."""
+    rows, _ = _requests(spark.createDataFrame([], SCHEMAS["weblog_lines"]))
+    return spark.read.schema(rows.withColumn("run", F.lit("")).schema).parquet(table_path)
+
+
 def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Merge raw access-log lines into a request table partitioned by UTC ``day``.
 
@@ -61,20 +78,17 @@ def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quaran
     Each distinct matched line becomes one request row with a ``run`` id; unmatched and null
     lines go to quarantine with ``line_id``, ``log_file`` and ``value``.
     """
-    parsed = parse_access_log(
-        lines, keep=["log_file", "file_hour"], fields=["ip", "user", "time", "request", "status", "bytes"]
-    )
-    req = requests_table(parsed.valid).withColumn("day", F.to_date("request_time"))
+    req, rejected = _requests(lines)
     run = uuid.uuid4().hex
     if path_exists(spark, table_path):
         days = [r["day"] for r in req.select("day").distinct().collect()]
-        existing = spark.read.parquet(table_path)
+        existing = read_requests(spark, table_path)
         known_days = existing.filter(F.col("day").isin(days) | (F.col("day").isNull() if None in days else F.lit(False)))
         req = req.join(known_days.select("line_id"), "line_id", "left_anti")
     out = req.withColumn("run", F.lit(run)).hint("rebalance", "day")
     out.write.mode("append").partitionBy("day").parquet(table_path)
-    write_quarantine(parsed.rejected, quarantine_path)
-    return spark.read.parquet(table_path)
+    write_quarantine(rejected, quarantine_path)
+    return read_requests(spark, table_path)
 
 
 def update_daily_client_traffic(spark: SparkSession, requests_path: str, traffic_path: str) -> DataFrame:
@@ -83,7 +97,7 @@ def update_daily_client_traffic(spark: SparkSession, requests_path: str, traffic
     The traffic table holds one folder per ingest run, so a rerun finds every run counted
     and adds nothing; reading sums the runs per (day, ip).
     """
-    requests = spark.read.parquet(requests_path)
+    requests = read_requests(spark, requests_path)
     done = {n.split("=", 1)[1] for n in list_dirs(spark, traffic_path) if n.startswith("run=")}
     done = {r for r in done if path_exists(spark, f"{traffic_path}/run={r}/_SUCCESS")}
     runs = [r["run"] for r in requests.select("run").distinct().collect()]
@@ -96,7 +110,11 @@ def update_daily_client_traffic(spark: SparkSession, requests_path: str, traffic
 
 
 def read_daily_client_traffic(spark: SparkSession, traffic_path: str) -> DataFrame:
-    t = spark.read.option("basePath", traffic_path).parquet(traffic_path)
+    schema = "ip STRING, n BIGINT, bytes BIGINT, run STRING, day DATE"
+    if path_exists(spark, traffic_path):
+        t = spark.read.option("basePath", traffic_path).schema(schema).parquet(traffic_path)
+    else:
+        t = spark.createDataFrame([], schema)
     return t.groupBy("day", "ip").agg(F.sum("n").cast("bigint").alias("n"), F.sum("bytes").cast("bigint").alias("bytes"))
 
 

@@ -56,7 +56,7 @@ def word_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = text.word_count(_read(spark, data_dir, "text_lines"))
     out = fresh_dir(spark, "word_count_text") + "/lines"
     write_text_lines(pairs_text(counts, "word", "count"), out)
-    return spark.read.text(out)
+    return spark.read.text(out, lineSep="\n")
 
 
 def word_count_top(spark: SparkSession, data_dir: str) -> DataFrame:

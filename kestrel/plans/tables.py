@@ -43,8 +43,13 @@ class BatchTable:
         return (b[-1] + 1) if b else 0
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write one batch unless it is already committed; returns whether it wrote."""
+        """Write one batch unless it is already committed; returns whether it wrote.
+
+        A stream repeats its last batch after a stop. The batch then runs without being written,
+        because the stream also has to commit its own state for it.
+        """
         if self.committed(batch_id):
+            df.write.format("noop").mode("overwrite").save()
             return False
         df.write.mode("overwrite").parquet(self.batch_dir(batch_id))
         return True

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.tokens import split_tokens
 
 # A decimal number: optional minus, digits, optional dot and digits, optional exponent.
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Apache combined log format, anchored at the first character; anything may follow the
 # agent. (?d) makes only "\n" a line terminator for ".", as in most regex dialects.
