@@ -4,7 +4,7 @@ Solving one side builds, for every id, the normal equations (Σ u·uᵀ + λ·n
 over its ratings. The d(d+1)/2 + d sums are built-in aggregates that combine map-side, so
 a hot item rated by every user costs one partial row per task. Only the final d×d solves
 run in Python, batched with NumPy inside ``mapInPandas``, one row per id. Factor tables stay
-distributed and are broadcast into the joins only when their size is checked to be small.
+distributed; Spark broadcasts one into a join when its stored size is below the session's limit.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.random import uniform
 from kestrel.functions.vectors import dot
-from kestrel.operators.keyed import bounded_rows, broadcast_row_limit
 from kestrel.plans.state import RoundState
 
 
@@ -41,11 +40,6 @@ def random_factors(ids: DataFrame, id_col: str, rank: int, seed: int = 42, strea
     )
 
 
-def _maybe_broadcast(df: DataFrame, rank: int) -> DataFrame:
-    """Broadcast a factor table only when its row count fits the broadcast budget."""
-    return F.broadcast(df) if bounded_rows(df, broadcast_row_limit(df, array_len=rank)) else df
-
-
 def _solver(rank: int, reg: float, id_name: str):
     iu, ju = np.triu_indices(rank)
     a_cols = [f"a{k}" for k in range(len(iu))]
@@ -167,7 +161,7 @@ def solve_side(
     hot id never gathers its ratings in one place), and the partials are shuffled by id,
     added up and solved.
     """
-    f = _maybe_broadcast(fixed.select(F.col("id").alias(other), F.col("factors").alias("_u")), rank)
+    f = fixed.select(F.col("id").alias(other), F.col("factors").alias("_u"))
     j = ratings.select(target, other, rating).join(f, other)
     id_type = ratings.schema[target].dataType.simpleString()
     if rank > BUILTIN_RANK_LIMIT:
@@ -199,8 +193,8 @@ def predict(
     """Adds ``prediction``, the dot product of the pair's item and user factors."""
     if rank is None:
         rank = len(items.select("factors").first()[0])
-    it = _maybe_broadcast(items.select(F.col("id").alias(item), F.col("factors").alias("_m")), rank)
-    us = _maybe_broadcast(users.select(F.col("id").alias(user), F.col("factors").alias("_u")), rank)
+    it = items.select(F.col("id").alias(item), F.col("factors").alias("_m"))
+    us = users.select(F.col("id").alias(user), F.col("factors").alias("_u"))
     j = pairs.join(it, item).join(us, user)
     return j.withColumn("prediction", dot(F.col("_m"), F.col("_u"), rank)).drop("_m", "_u")
 

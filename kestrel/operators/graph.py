@@ -12,7 +12,6 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.keyed import bounded_rows, broadcast_row_limit
 from kestrel.plans.state import RoundState
 from kestrel.session import fresh_dir, remove_own_dir
 
@@ -69,7 +68,8 @@ class SplitEdges:
     links spread over several salts by a hash of the target, so no bucket holds a hot
     source whole. Joining a per-node table against the links (:meth:`join`) sends each row of
     a heavy node to every one of its salts; the links themselves are never shuffled again,
-    because the bucketed scan is already partitioned like the join.
+    because the bucketed scan is already partitioned like the join. Where the stored links are
+    small, Spark broadcasts them instead.
     """
 
     def __init__(
@@ -78,7 +78,6 @@ class SplitEdges:
         root: str,
         split_degree: int = 100_000,
         max_heavy: int = 4096,
-        broadcast: bool | None = None,
     ):
         spark = links.sparkSession
         self.spark = spark
@@ -87,16 +86,6 @@ class SplitEdges:
         self.path = f"{root}/links-{uuid.uuid4().hex}"
         d = distinct_links(links).persist()
         out = d.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-        small = broadcast if broadcast is not None else bounded_rows(d, broadcast_row_limit(d))
-        if small:
-            # Links that fit the broadcast budget are joined by broadcast: the other side is
-            # never shuffled, so no key is gathered in one task and no split is needed.
-            self.heavy = spark.createDataFrame([], "src " + d.schema["src"].dataType.simpleString() + ", parts INT")
-            self.heavy = self.heavy.persist()
-            self.out = out.select("src", "deg", F.lit(1).alias("parts"))
-            self._links = d
-            self.edges = F.broadcast(d.select("src", F.lit(0).alias("salt"), "dst"))
-            return
         try:
             self.total = int(out.agg(F.sum("deg")).first()[0] or 0)
             self.heavy = split_heavy_sources(out, self.total, max_heavy, split_degree).persist()
@@ -115,7 +104,6 @@ class SplitEdges:
             self.out = out.join(hv, "src", "left").select("src", "deg", parts.alias("parts"))
         finally:
             d.unpersist()
-        self._links = None
         self.edges = spark.table(self.table)
 
     def fan_out(self, df: DataFrame, key: str) -> DataFrame:
@@ -134,8 +122,6 @@ class SplitEdges:
         if self.table is not None:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
             remove_own_dir(self.spark, self.path)
-        if self._links is not None:
-            self._links.unpersist()
         self.heavy.unpersist()
 
 
@@ -145,7 +131,6 @@ def pagerank(
     damping: float = 0.85,
     state_dir: str | None = None,
     split_degree: int = 100_000,
-    broadcast_links: bool | None = None,
 ) -> DataFrame:
     """Unnormalized PageRank after ``iterations`` rounds, as ``(node, rank)``.
 
@@ -163,7 +148,7 @@ def pagerank(
     start = state.last_finished()
     if start is not None and start > iterations:
         raise ValueError(f"state in {state.root} already holds {start} rounds, more than {iterations}")
-    edges = SplitEdges(links, state.root, split_degree=split_degree, broadcast=broadcast_links)
+    edges = SplitEdges(links, state.root, split_degree=split_degree)
     nodes = edges.out.select(F.col("src").alias("node"), (F.lit(1.0) / F.col("deg")).alias("inv")).persist()
     try:
         if start is None:
@@ -220,7 +205,6 @@ def transitive_closure(
     dst: str = "dst",
     state_dir: str | None = None,
     max_rounds: int | None = None,
-    broadcast_edges: bool | None = None,
     split_degree: int = 100_000,
     bucket_known_after: int = 5_000_000,
 ) -> DataFrame:
@@ -232,28 +216,19 @@ def transitive_closure(
     of all rounds. The loop ends when a round finds nothing; reaching ``max_rounds`` first
     raises rather than returning a partial closure.
 
-    An edge table that fits the broadcast budget is broadcast into every round's join
-    (``broadcast_edges`` forces the choice); a larger one is stored as :class:`SplitEdges`,
-    so only the new pairs shuffle and a node with very many out-edges is split over tasks.
+    The edges are stored once as :class:`SplitEdges`, so only the new pairs shuffle and a node
+    with very many out-edges is split over tasks.
     Once more than ``bucket_known_after`` pairs are known, they are kept in
     :class:`KnownPairs`, so the anti-join stops reshuffling every known pair each round.
     """
     spark = edges.sparkSession
     state = RoundState(spark, "closure", state_dir)
     e = distinct_links(edges, src, dst).persist()
-    split = None
-    if broadcast_edges if broadcast_edges is not None else bounded_rows(e, broadcast_row_limit(e)):
-        small = F.broadcast(e.withColumnRenamed("src", "_via").withColumnRenamed("dst", "_to"))
+    split = SplitEdges(e, state.root, split_degree=split_degree)
 
-        def extend(delta: DataFrame) -> DataFrame:
-            return delta.join(small, F.col("dst") == F.col("_via")).select("src", F.col("_to").alias("dst"))
-
-    else:
-        split = SplitEdges(e, state.root, split_degree=split_degree, broadcast=False)
-
-        def extend(delta: DataFrame) -> DataFrame:
-            hop = delta.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
-            return split.join(hop, "node").select(F.col("_from").alias("src"), "dst")
+    def extend(delta: DataFrame) -> DataFrame:
+        hop = delta.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
+        return split.join(hop, "node").select(F.col("_from").alias("src"), "dst")
 
     known = KnownPairs(spark, state.root)
     try:
@@ -284,8 +259,7 @@ def transitive_closure(
     finally:
         e.unpersist()
         known.close()
-        if split is not None:
-            split.close()
+        split.close()
     return result.select(F.col("src").alias(src), F.col("dst").alias(dst))
 
 
@@ -306,7 +280,7 @@ def reachable_counts(closure: DataFrame, src: str = "src") -> DataFrame:
 
 
 def two_hop_paths(
-    edges: DataFrame, src: str = "src", dst: str = "dst", split_degree: int = 100_000, broadcast_links: bool | None = None
+    edges: DataFrame, src: str = "src", dst: str = "dst", split_degree: int = 100_000
 ) -> DataFrame:
     """Pairs joined by a path of exactly two distinct edges, with the number of middle nodes.
 
@@ -314,7 +288,7 @@ def two_hop_paths(
     out-edges is split over tasks instead of pairing all its edges in one.
     """
     e = distinct_links(edges, src, dst).persist()
-    split = SplitEdges(e, fresh_dir(e.sparkSession, "two_hop"), split_degree=split_degree, broadcast=broadcast_links)
+    split = SplitEdges(e, fresh_dir(e.sparkSession, "two_hop"), split_degree=split_degree)
     try:
         first = e.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
         paths = split.join(first, "node").select(F.col("_from").alias("src"), "dst")

@@ -12,10 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side table, in rows, that a lookup will broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def group_values(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Every value of each key in one ascending list (binary values sort unsigned, byte-wise)."""
     return df.groupBy(key).agg(
@@ -54,36 +50,14 @@ def hit_rate(df: DataFrame, predicate: Column, scale: float = 1.0) -> DataFrame:
     )
 
 
-# Largest estimated size, in bytes, of a side table that is broadcast.
+# Largest measured size, in bytes, of a lookup table that is sent to every task.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def estimated_row_bytes(df: DataFrame, array_len: int = 16, string_len: int = 32) -> int:
-    """A rough upper estimate of one row's size, from the schema alone."""
-    from pyspark.sql import types as T
-
-    def size(t) -> int:
-        if isinstance(t, T.StringType) or isinstance(t, T.BinaryType):
-            return string_len
-        if isinstance(t, T.ArrayType):
-            return 16 + array_len * size(t.elementType)
-        if isinstance(t, T.StructType):
-            return sum(size(f.dataType) for f in t.fields)
-        if isinstance(t, T.MapType):
-            return 16 + array_len * (size(t.keyType) + size(t.valueType))
-        return 8
-
-    return 16 + sum(size(f.dataType) for f in df.schema.fields)
-
-
-def broadcast_row_limit(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, array_len: int = 16) -> int:
-    """How many rows of ``df`` fit the broadcast budget, by the schema estimate."""
-    return max(1, min(BROADCAST_MAX_ROWS, max_bytes // estimated_row_bytes(df, array_len)))
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def measured_bytes(df: DataFrame) -> int:
+    """Size of all rows, added up where they lie: each task sends one number."""
+    row = F.octet_length(F.to_json(F.struct("*"))) + F.lit(16)
+    return int(df.agg(F.sum(row)).first()[0] or 0)
 
 
 def broadcast_lookup(
@@ -91,21 +65,18 @@ def broadcast_lookup(
     side: DataFrame | Sequence[tuple[DataFrame, str | Sequence[str] | Column]],
     on: str | Sequence[str] | Column | None = None,
     how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join small side tables onto every row of ``df`` without shuffling ``df``.
 
     ``side`` is one table joined ``on`` its key, or a list of ``(table, on)`` pairs joined in
-    order, so a later table may key on a column an earlier one added. Each side is broadcast
-    only after its row count is checked against ``max_rows`` and the broadcast byte budget;
-    a larger side is joined normally and Spark's adaptive execution picks the strategy.
+    order, so a later table may key on a column an earlier one added. A side is broadcast
+    when its measured size is at most ``BROADCAST_MAX_BYTES``; a larger one is joined normally.
     """
     sides = [(side, on)] if on is not None else list(side)
     out = df
     for table, key in sides:
-        limit = min(max_rows, broadcast_row_limit(table))
-        small = F.broadcast(table) if bounded_rows(table, limit) else table
-        out = out.join(small, key, how)
+        small = measured_bytes(table) <= BROADCAST_MAX_BYTES
+        out = out.join(F.broadcast(table) if small else table, key, how)
     return out
 
 

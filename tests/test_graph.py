@@ -83,7 +83,7 @@ def test_split_heavy_sources_give_the_same_ranks(spark):
     star = [("h", f"t{i}") for i in range(40)] + [(f"t{i}", "h") for i in range(0, 40, 3)] + EDGES
     e = spark.createDataFrame(star, "src STRING, dst STRING")
     plain = {r["node"]: r["rank"] for r in graph.pagerank(e, 3).collect()}
-    split = {r["node"]: r["rank"] for r in graph.pagerank(e, 3, split_degree=2, broadcast_links=False).collect()}
+    split = {r["node"]: r["rank"] for r in graph.pagerank(e, 3, split_degree=2).collect()}
     assert split == pytest.approx(plain)
 
 
@@ -91,7 +91,7 @@ def test_closure_without_broadcast_and_with_split_sources(spark):
     star = [("h", f"t{i}") for i in range(30)] + [("t1", "h"), ("x", "h")] + EDGES
     e = spark.createDataFrame(star, "src STRING, dst STRING")
     want = {tuple(r) for r in graph.transitive_closure(e).collect()}
-    got = {tuple(r) for r in graph.transitive_closure(e, broadcast_edges=False, split_degree=3).collect()}
+    got = {tuple(r) for r in graph.transitive_closure(e, split_degree=3).collect()}
     assert got == want and ("x", "t7") in got and ("h", "h") in got
     bucketed = {tuple(r) for r in graph.transitive_closure(e, bucket_known_after=10).collect()}
     assert bucketed == want
@@ -101,5 +101,5 @@ def test_two_hop_paths_same_with_split_links(spark):
     star = [("h", f"t{i}") for i in range(20)] + [(f"s{i}", "h") for i in range(5)] + EDGES
     e = spark.createDataFrame(star, "src STRING, dst STRING")
     a = sorted(map(tuple, graph.two_hop_paths(e).collect()))
-    b = sorted(map(tuple, graph.two_hop_paths(e, split_degree=3, broadcast_links=False).collect()))
+    b = sorted(map(tuple, graph.two_hop_paths(e, split_degree=3).collect()))
     assert a == b and ("s1", "t3", 1) in a
