@@ -9,11 +9,12 @@ distributed; Spark broadcasts one into a join when its stored size is below the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.random import uniform
@@ -231,12 +232,13 @@ def als(
     user: str = "user_id",
     rating: str = "rating",
     state_dir: str | None = None,
+    track_error: bool = True,
 ) -> AlsResult:
     """``iterations`` ALS rounds: items against the users, then users against the new items.
 
     Starting user factors default to :func:`formula_factors`. Every round's factors and the
     error so far are written under the state folder; passing the ``state_dir`` of a stopped
-    run resumes from its last finished round.
+    run resumes from its last finished round. Without ``track_error`` no error is computed.
     """
     spark = ratings.sparkSession
     state = RoundState(spark, "als", state_dir)
@@ -254,7 +256,8 @@ def als(
             users = state.read(k - 1, "users")
             items = state.write_table(k, "items", solve_side(r, users, item, user, rank, reg, rating))
             users = state.write_table(k, "users", solve_side(r, items, user, item, rank, reg, rating))
-            history.append((k, rmse(r, items, users, item, user, rating, rank)))
+            if track_error:
+                history.append((k, rmse(r, items, users, item, user, rating, rank)))
             state.write_table(k, "rmse", spark.createDataFrame(history, "round INT, rmse DOUBLE"))
             state.mark_done(k)
         final = iterations
@@ -312,3 +315,91 @@ def library_als_rmse(
     finally:
         data.unpersist()
     return ratings.sparkSession.createDataFrame([(int(row["n"]), float(row["rmse"]))], "n BIGINT, rmse DOUBLE")
+
+
+def choose_penalty(
+    ratings: DataFrame, held_out: Column, penalties: Sequence[float], rank: int = 10, iterations: int = 5
+) -> DataFrame:
+    """Error on the ``held_out`` ratings after fitting to the others, for each ridge penalty.
+
+    Pairs whose item or user has no other rating cannot be scored. ``best`` marks the least
+    error, a tie going to the smaller penalty.
+    """
+    spark = ratings.sparkSession
+    train, test = ratings.filter(~held_out), ratings.filter(held_out)
+    n_test = test.count()
+    tried = []
+    for penalty in sorted(penalties):
+        fit = als(train, rank, iterations, penalty, track_error=False)
+        error = F.col("rating") - F.col("prediction")
+        scored = predict(test, fit.items, fit.users, rank=rank)
+        n, rmse_ = scored.agg(F.count(F.lit(1)), F.sqrt(F.avg(error * error))).first()
+        tried.append((penalty, n_test, n, rmse_))
+    best = min((t for t in tried if t[3] is not None), key=lambda t: t[3], default=None)
+    schema = "lambda DOUBLE, n_test BIGINT, n_scored BIGINT, rmse DOUBLE, best BOOLEAN"
+    return spark.createDataFrame([(*t, t is best) for t in tried], schema)
+
+
+# Users or items in one block of the search for recommendations.
+BLOCK_SIZE = 2048
+
+
+def recommend(ratings: DataFrame, items: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` items with the highest prediction that each user has not rated.
+
+    Users and items are dealt into blocks of about ``BLOCK_SIZE``. Each task multiplies one block
+    of users by one of items, leaves out the rated pairs among them and keeps the best ``n`` per
+    user; the results of all item blocks are then ranked together.
+    """
+    user_blocks = users.count() // BLOCK_SIZE + 1
+    item_blocks = items.count() // BLOCK_SIZE + 1
+
+    def block(name: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
+
+    # Rows of three kinds meet in a cell; an id that a kind lacks is 0, as nulls would make it a float.
+    zero, no_factors = F.lit(0).cast("bigint"), F.lit(None).cast("array<double>")
+    of_users = users.select(
+        block("id", user_blocks).alias("ub"), every(item_blocks).alias("ib"),
+        F.lit("user").alias("kind"), F.col("id").alias("user_id"), zero.alias("item_id"), "factors",
+    )
+    of_items = items.select(
+        every(user_blocks).alias("ub"), block("id", item_blocks).alias("ib"),
+        F.lit("item").alias("kind"), zero.alias("user_id"), F.col("id").alias("item_id"), "factors",
+    )
+    of_ratings = ratings.select(
+        block("user_id", user_blocks).alias("ub"), block("item_id", item_blocks).alias("ib"),
+        F.lit("rated").alias("kind"), "user_id", "item_id", no_factors.alias("factors"),
+    )
+    cells = of_users.unionByName(of_items).unionByName(of_ratings)
+
+    def best_of_cell(cell: pd.DataFrame) -> pd.DataFrame:
+        user, item, rated = (cell[cell["kind"] == kind] for kind in ("user", "item", "rated"))
+        if user.empty or item.empty:
+            return pd.DataFrame({"user_id": [], "item_id": [], "prediction": []})
+        user_ids, item_ids = user["user_id"].to_numpy(), item["item_id"].to_numpy()
+        scores = np.stack(user["factors"]) @ np.stack(item["factors"]).T
+        rows = pd.Index(user_ids).get_indexer(rated["user_id"])
+        columns = pd.Index(item_ids).get_indexer(rated["item_id"])
+        known = (rows >= 0) & (columns >= 0)
+        scores[rows[known], columns[known]] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        found = pd.DataFrame({
+            "user_id": np.repeat(user_ids, best.shape[1]),
+            "item_id": item_ids[best].ravel(),
+            "prediction": np.take_along_axis(scores, best, axis=1).ravel(),
+        })
+        return found[found["prediction"] > -np.inf]
+
+    found = cells.groupBy("ub", "ib").applyInPandas(
+        best_of_cell, "user_id BIGINT, item_id BIGINT, prediction DOUBLE"
+    )
+    order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), "item_id")
+    return (
+        found.withColumn("position", F.row_number().over(order))
+        .filter(F.col("position") <= n)
+        .select("user_id", "position", "item_id", "prediction")
+    )

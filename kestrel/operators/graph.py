@@ -125,6 +125,15 @@ class SplitEdges:
         self.heavy.unpersist()
 
 
+def _next_ranks(edges: SplitEdges, nodes: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+    """One PageRank round: every ranked node shares its rank among its targets."""
+    share = ranks.join(nodes, "node").select("node", (F.col("rank") * F.col("inv")).alias("share"))
+    received = edges.join(share, "node").groupBy("dst").agg(F.sum("share").alias("s"))
+    return received.select(
+        F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("s")).alias("rank")
+    )
+
+
 def pagerank(
     links: DataFrame,
     iterations: int = 10,
@@ -155,13 +164,7 @@ def pagerank(
             state.write(0, {"ranks": nodes.select("node", F.lit(1.0).alias("rank"))})
             start = 0
         for k in range(start + 1, iterations + 1):
-            ranks = state.read(k - 1, "ranks")
-            share = ranks.join(nodes, "node").select("node", (F.col("rank") * F.col("inv")).alias("share"))
-            contrib = edges.join(share, "node").select("dst", "share")
-            new = contrib.groupBy("dst").agg(F.sum("share").alias("s")).select(
-                F.col("dst").alias("node"), (F.lit(1.0 - damping) + F.lit(damping) * F.col("s")).alias("rank")
-            )
-            state.write(k, {"ranks": new})
+            state.write(k, {"ranks": _next_ranks(edges, nodes, state.read(k - 1, "ranks"), damping)})
             state.release_before(k)
     finally:
         nodes.unpersist()
@@ -169,6 +172,34 @@ def pagerank(
     return state.read(iterations, "ranks")
 
 
+def pagerank_convergence(links: DataFrame, limit: float = 0.001, damping: float = 0.85) -> DataFrame:
+    """``(round, change, total_rank, n_ranked)`` of each PageRank round until the ranks settle.
+
+    ``change`` adds up how far every node's rank moved, a missing rank counting as 0. The last
+    round is the first whose change is at most ``limit`` times the total rank.
+    """
+    spark = links.sparkSession
+    state = RoundState(spark, "pagerank_convergence")
+    edges = SplitEdges(links, state.root)
+    nodes = edges.out.select(F.col("src").alias("node"), (F.lit(1.0) / F.col("deg")).alias("inv")).persist()
+    before, after = F.coalesce("before", F.lit(0.0)), F.coalesce("rank", F.lit(0.0))
+    rounds = []
+    try:
+        state.write(0, {"ranks": nodes.select("node", F.lit(1.0).alias("rank"))})
+        while not rounds or rounds[-1][1] > limit * rounds[-1][2]:
+            k = len(rounds) + 1
+            old = state.read(k - 1, "ranks")
+            state.write(k, {"ranks": _next_ranks(edges, nodes, old, damping)})
+            both = state.read(k, "ranks").join(old.withColumnRenamed("rank", "before"), "node", "full")
+            moved = both.agg(F.sum(F.abs(after - before)), F.sum(after), F.count("rank")).first()
+            rounds.append((k, moved[0] or 0.0, moved[1] or 0.0, moved[2]))
+            state.release_before(k)
+    finally:
+        nodes.unpersist()
+        edges.close()
+    return spark.createDataFrame(rounds, "round INT, change DOUBLE, total_rank DOUBLE, n_ranked BIGINT")
+
+
 class KnownPairs:
     """The pairs found so far, appended round by round to one table bucketed by (src, dst).
 

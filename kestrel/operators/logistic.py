@@ -74,3 +74,35 @@ def logistic_regression(
 
 def weights_frame(spark, w: Sequence[float]) -> DataFrame:
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "dim INT, weight DOUBLE")
+
+
+def evaluation(train: DataFrame, test: DataFrame, dim: int, iterations: int = 5) -> DataFrame:
+    """Fits weights to ``train`` and judges them on ``test``: one row of counts and shares.
+
+    A score above 0 predicts the positive label. ``auc`` is exact: every distinct score is a
+    threshold. A share of nothing is null.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    w = logistic_regression(train, iterations, [0.0] * dim)
+    # Adding 0.0 turns a negative zero into a plain one, so that both count as equal scores.
+    score = dot(F.col("features"), w, dim) + F.lit(0.0)
+    scored = test.select(score.alias("score"), (F.col("label") > 0).cast("double").alias("label")).persist()
+    try:
+        says, is_positive = F.col("score") > 0, F.col("label") > 0
+        row = scored.agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.count_if(is_positive).alias("positives"),
+            F.avg((says == is_positive).cast("double")).alias("accuracy"),
+            F.avg(F.when(says, F.col("label"))).alias("precision"),
+            F.avg(F.when(is_positive, says.cast("double"))).alias("recall"),
+        ).first()
+        auc = None
+        if 0 < row["positives"] < row["n_test"]:
+            judge = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+            auc = judge.evaluate(scored)
+    finally:
+        scored.unpersist()
+    result = (train.count(), row["n_test"], row["accuracy"], row["precision"], row["recall"], auc)
+    schema = "n_train BIGINT, n_test BIGINT, accuracy DOUBLE, precision DOUBLE, recall DOUBLE, auc DOUBLE"
+    return train.sparkSession.createDataFrame([result], schema)

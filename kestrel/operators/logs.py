@@ -8,7 +8,7 @@ costs one partial row per task. Lookups aggregate to one row per client before j
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.logtime import log_time_to_utc
@@ -154,3 +154,47 @@ def hourly_traffic(requests: DataFrame, late_after_hours: int = 3) -> DataFrame:
         .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(_bytes0()).cast("bigint").alias("bytes"))
     )
+
+
+def sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client: requests that follow each other within ``gap_minutes``.
+
+    ``gap_minutes`` divides 60. Requests within one clock slot of that length always belong
+    together, so they are first summed per client and slot, with map-side partial results. Only
+    the slots are then put in order: a busy client has no more of them than the log has hours.
+    """
+    t = F.col("request_time")
+    first = F.struct("request_time", "line_id", "request")
+    slots = (
+        with_request_time(matched_lines(parsed))
+        .filter(t.isNotNull())
+        .groupBy("ip", F.to_date(t).alias("day"), F.floor((F.hour(t) * 60 + F.minute(t)) / gap_minutes).alias("slot"))
+        .agg(
+            F.min(first).alias("first"),
+            F.max(t).alias("last"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum(_bytes0()).alias("bytes"),
+        )
+    )
+    in_order = Window.partitionBy("ip").orderBy("first.request_time")
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    starts = F.col("first.request_time") > F.lag("last").over(in_order) + gap
+    return (
+        slots.withColumn("starts", F.coalesce(starts, F.lit(True)).cast("int"))
+        .withColumn("session", F.sum("starts").over(in_order))
+        .groupBy("ip", "session")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("session_end"),
+            F.sum("n").cast("bigint").alias("n"),
+            F.sum("bytes").cast("bigint").alias("bytes"),
+        )
+        .select(
+            "ip",
+            F.col("first.request_time").alias("session_start"),
+            "session_end",
+            "n",
+            "bytes",
+            F.col("first.request").alias("entry_request"),
+        )
+    )

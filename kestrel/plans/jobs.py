@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
 from kestrel.operators import graph, keyed, logistic, logs, text
+from kestrel.operators.build_order import build_order
 from kestrel.operators.ratings import rating_order, ratings_latest
+from kestrel.operators.vectors import principal_components
 from kestrel.plans import ingest, runs
 from kestrel.plans.tables import BatchTable
 from kestrel.session import fresh_dir
@@ -71,6 +73,10 @@ def line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.line_lengths(_read(spark, data_dir, "text_lines"))
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.file_keywords(_read(spark, data_dir, "text_lines"), 10)
+
+
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.distinct_words_approx(_read(spark, data_dir, "text_lines"))
 
@@ -117,6 +123,10 @@ def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.top_clients(_weblog(spark, data_dir, ["ip", "bytes"]).valid, 10)
 
 
+def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.sessions(_weblog(spark, data_dir, ["ip", "time", "request", "bytes"]).valid)
+
+
 def log_rollup_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.rollup_by_owner(_weblog(spark, data_dir, ["ip", "bytes"]).valid, _read(spark, data_dir, "networks"))
 
@@ -204,7 +214,15 @@ def pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFr
 
 def pagerank_top(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = pagerank(spark, data_dir, 10)
-    return text.top_n(ranks, 20, [F.col("rank").desc(), F.col("node").asc()]).select("position", "node", "rank")
+    return text.top_n(ranks, 20, [text.without_rounding(F.col("rank")).desc(), F.col("node").asc()]).select("position", "node", "rank")
+
+
+def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.pagerank_convergence(_links(spark, data_dir), 0.001)
+
+
+def module_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_order(_read(spark, data_dir, "module_deps"))
 
 
 def _module_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,6 +416,17 @@ def logistic_regression(spark: SparkSession, data_dir: str, iterations: int = 5)
     return runs.run_logistic_regression(spark, table_path(data_dir, "labeled_lines"), iterations, q)
 
 
+def logistic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fifth line is a test point; the others train."""
+    points = _labeled(spark, data_dir)
+    is_test = F.coalesce(F.pmod("line_id", F.lit(5)) == 0, F.lit(False))
+    return logistic.evaluation(points.filter(~is_test), points.filter(is_test), 10)
+
+
+def feature_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return principal_components(_labeled(spark, data_dir), "features", 10)
+
+
 def labeled_points_table(spark: SparkSession, data_dir: str, dim: int = 10, shift: float = 0.7, seed: int = SEED) -> DataFrame:
     return gen.labeled_points_table(_read(spark, data_dir, "labeled_lines"), "line_id", dim, shift, seed)
 
@@ -471,6 +500,17 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def als_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "als_model_selection") + "/factors"
+    return runs.run_choose_penalty(spark, table_path(data_dir, "ratings"), [0.01, 0.1, 1.0], out)
+
+
+def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, table = fresh_dir(spark, "als_recommend"), table_path(data_dir, "ratings")
+    runs.run_als(spark, table, 10, 5, 0.01, out + "/state", out + "/factors")
+    return runs.run_recommend(spark, table, out + "/factors", 10)
+
+
 def als_library(spark: SparkSession, data_dir: str) -> DataFrame:
     return als_ops.library_als_rmse(_current_ratings(spark, data_dir), rank=10, iterations=5, reg=0.01, seed=SEED)
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
-from kestrel.operators import graph, logistic, logs
+from kestrel.operators import graph, logistic, logs, text
 from kestrel.operators.ratings import ratings_latest
 from kestrel.plans.ingest import write_quarantine
+from kestrel.session import stored
 from kestrel.sources.parsers import Parsed, parse_access_log, parse_edges, parse_labeled_points, parse_vectors
 from kestrel.sources.tables import SCHEMAS, spread_partitions
+from kestrel.sources.text import read_lines
 
 
 def read_declared(spark: SparkSession, path: str, table: str, spread: bool = True) -> DataFrame:
@@ -114,3 +116,50 @@ def run_als(
             spark.read.parquet(f"{output_dir}/items"), spark.read.parquet(f"{output_dir}/users"), res.rmse
         )
     return res
+
+
+def run_choose_penalty(
+    spark: SparkSession, table: str, penalties: list[float], output_dir: str, rank: int = 10, iterations: int = 5
+) -> DataFrame:
+    """Tries each ridge penalty on a fifth of the current ratings, held out of the fit.
+
+    Then refits to all ratings with the best one and saves the factor tables ``items`` and
+    ``users`` in ``output_dir``. Returns one row per penalty.
+    """
+    ratings = stored(ratings_latest(read_declared(spark, table, "ratings", spread=False)), "choose_penalty")
+    held_out = F.pmod("item_id", F.lit(5)) == F.pmod("user_id", F.lit(5))
+    tried = als_ops.choose_penalty(ratings, held_out, penalties, rank, iterations)
+    best = tried.filter("best").first()
+    if best is not None:
+        fit = als_ops.als(ratings, rank, iterations, best["lambda"], track_error=False)
+        fit.items.write.mode("errorifexists").parquet(f"{output_dir}/items")
+        fit.users.write.mode("errorifexists").parquet(f"{output_dir}/users")
+    return tried
+
+
+def run_recommend(spark: SparkSession, table: str, factors_dir: str, n: int = 10) -> DataFrame:
+    """The best ``n`` unrated items of every user, from saved ``items`` and ``users`` factors."""
+    ratings = ratings_latest(read_declared(spark, table, "ratings", spread=False))
+    items, users = spark.read.parquet(f"{factors_dir}/items"), spark.read.parquet(f"{factors_dir}/users")
+    return als_ops.recommend(ratings, items, users, n)
+
+
+def word_count_of_text(spark: SparkSession, path: str) -> DataFrame:
+    """Token counts of a plain text file or folder."""
+    return text.word_count(read_lines(spark, path))
+
+
+def keywords_of_text(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` most distinctive words of every plain text file in ``folder``."""
+    return text.file_keywords(read_lines(spark, folder), n)
+
+
+def sessions_of_text(spark: SparkSession, path: str) -> DataFrame:
+    """Client sessions of plain access-log files, each line one request."""
+    parsed = parse_access_log(read_lines(spark, path), fields=["ip", "time", "request", "bytes"])
+    return logs.sessions(parsed.valid)
+
+
+def pagerank_convergence_of_text(spark: SparkSession, path: str, limit: float = 0.001) -> DataFrame:
+    """Rank change per PageRank round over plain text files of ``source target`` lines."""
+    return graph.pagerank_convergence(parse_edges(read_lines(spark, path)).valid, limit)

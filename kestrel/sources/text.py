@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from kestrel.session import path_exists
 
 
-def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """One ``value`` row per line of a text file or folder, blank lines included."""
-    df = spark.read.text(path)
-    if min_partitions is not None and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, line_id, value)`` of every line of a text file or folder, blank lines included.
+
+    ``file_id`` is the file's path; ``line_id`` rises through each file. Lines end at a newline
+    only, so a carriage return stays in its line.
+    """
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_id"), F.monotonically_increasing_id().alias("line_id"), "value"
+    )
 
 
 def write_text_lines(df: DataFrame, path: str, column: str = "value", partitions: int | None = None) -> None:
