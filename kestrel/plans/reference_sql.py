@@ -350,3 +350,35 @@ SELECT item_id, user_id, rating, rated_at FROM (
   FROM ratings)
 WHERE rn = 1 AND rating IS NOT NULL
 """
+
+LOG_SESSIONS_SQL = f"""
+WITH {PARSED_LOG_CTE}, {REQUESTS_CTE},
+marked AS (
+  SELECT *, coalesce(request_time > lag(request_time) OVER w + INTERVAL 30 MINUTE, true)::INT AS starts
+  FROM requests WHERE request_time IS NOT NULL
+  WINDOW w AS (PARTITION BY ip ORDER BY request_time, line_id)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY request_time, line_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked
+)
+SELECT ip, min(request_time) AS session_start, max(request_time) AS session_end, count(*) AS n,
+  CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes, arg_min(request, (request_time, line_id)) AS entry_request
+FROM numbered GROUP BY ip, session
+"""
+
+FILE_KEYWORDS_SQL = """
+WITH words AS (
+  SELECT file_id, word FROM (SELECT file_id, unnest(string_split_regex(value, '[ \\n]')) AS word FROM text_lines)
+  WHERE word <> ''
+),
+tf AS (SELECT file_id, word, count(*) AS tf FROM words GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+scored AS (
+  SELECT *, tf * ln(((SELECT count(DISTINCT file_id) FROM words) + 1) / (df + 1)) AS score FROM tf JOIN df USING (word)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY round(score, 9) DESC, word) AS position FROM scored
+)
+SELECT file_id, CAST(position AS INTEGER) AS position, word, tf, df, score FROM ranked WHERE position <= 10
+"""

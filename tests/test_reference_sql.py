@@ -52,6 +52,8 @@ CASES = [
     (jobs.word_count_streaming, R.WORD_COUNT_SQL),
     (jobs.ingest_validation_summary, R.INGEST_VALIDATION_SUMMARY_SQL),
     (jobs.late_log_lines, R.LATE_LINES_SQL),
+    (jobs.log_sessions, R.LOG_SESSIONS_SQL),
+    (jobs.file_keywords, R.FILE_KEYWORDS_SQL),
 ]
 
 
