@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.random import uniform
 from kestrel.functions.vectors import dot
+from kestrel.operators.split_rows import SplitRows
 from kestrel.plans.state import RoundState
 
 
@@ -41,25 +42,33 @@ def random_factors(ids: DataFrame, id_col: str, rank: int, seed: int = 42, strea
     )
 
 
-def _solver(rank: int, reg: float, id_name: str):
+def _solve(sums: np.ndarray, n: np.ndarray, rhs: np.ndarray, squares: np.ndarray, reg: float):
+    """Factors that solve each id's normal equations, and the squared error that they leave.
+
+    ``sums`` holds upper triangles of Σ u·uᵀ, ``rhs`` Σ r·u and ``squares`` Σ r². The error follows
+    from these sums alone: Σ (r - x·u)² = Σ r² - 2 x·Σ r·u + xᵀ(Σ u·uᵀ)x.
+    """
+    rank = rhs.shape[1]
     iu, ju = np.triu_indices(rank)
-    a_cols = [f"a{k}" for k in range(len(iu))]
+    gram = np.zeros((len(n), rank, rank))
+    gram[:, iu, ju] = sums
+    gram[:, ju, iu] = sums
+    x = np.linalg.solve(gram + reg * n[:, None, None] * np.eye(rank), rhs[..., None])[..., 0]
+    error = squares - 2 * (x * rhs).sum(axis=1) + np.einsum("ki,kij,kj->k", x, gram, x)
+    return x, np.maximum(error, 0.0)
+
+
+def _solver(rank: int, reg: float, id_name: str):
+    a_cols = [f"a{k}" for k in range(rank * (rank + 1) // 2)]
     b_cols = [f"b{i}" for i in range(rank)]
-    diag = np.arange(rank)
 
     def solve(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            m = len(pdf)
-            up = pdf[a_cols].to_numpy(dtype=np.float64)
-            a = np.zeros((m, rank, rank))
-            a[:, iu, ju] = up
-            a[:, ju, iu] = up
-            a[:, diag, diag] += reg * pdf["n"].to_numpy(dtype=np.float64)[:, None]
-            b = pdf[b_cols].to_numpy(dtype=np.float64)
-            x = np.linalg.solve(a, b[..., None])[..., 0]
-            yield pd.DataFrame({id_name: pdf[id_name].to_numpy(), "factors": list(x)})
+            sums, rhs = pdf[a_cols].to_numpy(dtype=np.float64), pdf[b_cols].to_numpy(dtype=np.float64)
+            x, error = _solve(sums, pdf["n"].to_numpy(), rhs, pdf["squares"].to_numpy(dtype=np.float64), reg)
+            yield pd.DataFrame({id_name: pdf[id_name], "factors": list(x), "n": pdf["n"], "error": error})
 
     return solve
 
@@ -72,7 +81,7 @@ PARTIAL_FLUSH_IDS = 50_000
 
 
 def _partial_sums(rank: int, target: str, rating: str, flush: int = PARTIAL_FLUSH_IDS):
-    """Per task: partial (n, Σ u·uᵀ upper triangle, Σ r·u) for each id it sees, bounded in size."""
+    """Per task: partial (n, Σ u·uᵀ upper triangle, Σ r·u and Σ r²) for each id it sees, bounded in size."""
     iu, ju = np.triu_indices(rank)
 
     def run(batches):
@@ -95,11 +104,12 @@ def _partial_sums(rank: int, target: str, rating: str, flush: int = PARTIAL_FLUS
             r = pdf[rating].to_numpy(dtype=np.float64)
             g = len(uniq)
             gram = np.zeros((g, len(iu)))
-            rhs = np.zeros((g, rank))
+            rhs = np.zeros((g, rank + 1))
+            ur = np.column_stack([u, r])
             for s0 in range(0, len(codes), 1024):
                 uu = u[s0 : s0 + 1024]
                 np.add.at(gram, codes[s0 : s0 + 1024], uu[:, iu] * uu[:, ju])
-                np.add.at(rhs, codes[s0 : s0 + 1024], uu * r[s0 : s0 + 1024, None])
+                np.add.at(rhs, codes[s0 : s0 + 1024], ur[s0 : s0 + 1024] * r[s0 : s0 + 1024, None])
             counts = np.bincount(codes, minlength=g)
             for k, key in enumerate(uniq):
                 pos = acc_ids.get(key)
@@ -122,8 +132,6 @@ def _partial_sums(rank: int, target: str, rating: str, flush: int = PARTIAL_FLUS
 
 def _merge_and_solve(rank: int, reg: float, target: str):
     """Per task after the shuffle by id: add up each id's partial sums, then solve."""
-    iu, ju = np.triu_indices(rank)
-    diag = np.arange(rank)
 
     def run(batches):
         acc: dict = {}
@@ -142,45 +150,48 @@ def _merge_and_solve(rank: int, reg: float, target: str):
         ns = np.array([acc[k][0] for k in keys], dtype=np.float64)
         up = np.stack([acc[k][1] for k in keys])
         rhs = np.stack([acc[k][2] for k in keys])
-        m = np.zeros((len(keys), rank, rank))
-        m[:, iu, ju] = up
-        m[:, ju, iu] = up
-        m[:, diag, diag] += reg * ns[:, None]
-        x = np.linalg.solve(m, rhs[..., None])[..., 0]
-        yield pd.DataFrame({target: keys, "factors": list(x)})
+        x, error = _solve(up, ns, rhs[:, :rank], rhs[:, rank], reg)
+        yield pd.DataFrame({target: keys, "factors": list(x), "n": ns.astype(np.int64), "error": error})
 
     return run
 
 
-def solve_side(
-    ratings: DataFrame, fixed: DataFrame, target: str, other: str, rank: int, reg: float, rating: str = "rating"
-) -> DataFrame:
-    """New factors ``(id, factors)`` of every ``target`` id against the ``fixed`` other side.
+def solve_joined(joined: DataFrame, target: str, rank: int, reg: float, rating: str = "rating") -> DataFrame:
+    """New factors of every ``target`` id: ``(id, factors, n, error)``.
+
+    ``joined`` holds each rating with the factors of its other side in ``_u``. ``n`` counts an id's
+    ratings and ``error`` sums their squared errors under the new factors.
 
     Up to ``BUILTIN_RANK_LIMIT`` the normal equations are built-in sums; above it each task
     accumulates partial sums per id in NumPy (at most one partial row per id per task, so a
     hot id never gathers its ratings in one place), and the partials are shuffled by id,
     added up and solved.
     """
-    f = fixed.select(F.col("id").alias(other), F.col("factors").alias("_u"))
-    j = ratings.select(target, other, rating).join(f, other)
-    id_type = ratings.schema[target].dataType.simpleString()
+    id_type = joined.schema[target].dataType.simpleString()
+    solved_schema = f"{target} {id_type}, factors ARRAY<DOUBLE>, n BIGINT, error DOUBLE"
     if rank > BUILTIN_RANK_LIMIT:
         partial_schema = f"{target} {id_type}, n BIGINT, a ARRAY<DOUBLE>, b ARRAY<DOUBLE>"
         partial = _partial_sums(rank, target, rating, PARTIAL_FLUSH_IDS)
-        parts = j.select(target, rating, "_u").mapInPandas(partial, partial_schema)
-        solved = parts.repartition(target).mapInPandas(
-            _merge_and_solve(rank, reg, target), f"{target} {id_type}, factors array<double>"
-        )
-        return solved.select(F.col(target).alias("id"), "factors")
-    u = [F.col("_u").getItem(i) for i in range(rank)]
-    iu, ju = np.triu_indices(rank)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(u[i] * u[j]).alias(f"a{k}") for k, (i, j) in enumerate(zip(iu, ju))]
-    aggs += [F.sum(F.col(rating) * u[i]).alias(f"b{i}") for i in range(rank)]
-    sums = j.groupBy(target).agg(*aggs)
-    solved = sums.mapInPandas(_solver(rank, reg, target), f"{target} {id_type}, factors array<double>")
-    return solved.select(F.col(target).alias("id"), "factors")
+        parts = joined.select(target, rating, "_u").mapInPandas(partial, partial_schema)
+        solved = parts.repartition(target).mapInPandas(_merge_and_solve(rank, reg, target), solved_schema)
+    else:
+        u = [F.col("_u").getItem(i) for i in range(rank)]
+        r = F.col(rating)
+        iu, ju = np.triu_indices(rank)
+        aggs = [F.count(F.lit(1)).alias("n"), F.sum(r * r).cast("double").alias("squares")]
+        aggs += [F.sum(u[i] * u[j]).alias(f"a{k}") for k, (i, j) in enumerate(zip(iu, ju))]
+        aggs += [F.sum(r * u[i]).alias(f"b{i}") for i in range(rank)]
+        solved = joined.groupBy(target).agg(*aggs).mapInPandas(_solver(rank, reg, target), solved_schema)
+    return solved.withColumnRenamed(target, "id")
+
+
+def solve_side(
+    ratings: DataFrame, fixed: DataFrame, target: str, other: str, rank: int, reg: float, rating: str = "rating"
+) -> DataFrame:
+    """New factors ``(id, factors)`` of every ``target`` id against the ``fixed`` other side."""
+    f = fixed.select(F.col("id").alias(other), F.col("factors").alias("_u"))
+    joined = ratings.select(target, other, rating).join(f, other)
+    return solve_joined(joined, target, rank, reg, rating).select("id", "factors")
 
 
 def predict(
@@ -232,40 +243,52 @@ def als(
     user: str = "user_id",
     rating: str = "rating",
     state_dir: str | None = None,
-    track_error: bool = True,
+    split_degree: int = 100_000,
 ) -> AlsResult:
     """``iterations`` ALS rounds: items against the users, then users against the new items.
 
     Starting user factors default to :func:`formula_factors`. Every round's factors and the
     error so far are written under the state folder; passing the ``state_dir`` of a stopped
-    run resumes from its last finished round. Without ``track_error`` no error is computed.
+    run resumes from its last finished round.
+
+    The ratings are stored once by user and once by item, as :class:`SplitRows`. A half round
+    joins the factors of one side to the copy stored by it, so only factors and partial sums are
+    shuffled. The error of a round comes out of its second half and needs no pass of its own.
     """
     spark = ratings.sparkSession
     state = RoundState(spark, "als", state_dir)
+    last = state.last_finished()
+    if last is not None and last > iterations:
+        raise ValueError(f"state in {state.root} already holds {last} rounds, more than {iterations}")
     r = ratings.select(item, user, rating).filter(F.col(rating).isNotNull()).persist()
+    stored_rows = []
     try:
-        last = state.last_finished()
-        if last is not None and last > iterations:
-            raise ValueError(f"state in {state.root} already holds {last} rounds, more than {iterations}")
         if last is None:
             start = init_users if init_users is not None else formula_factors(r, user, rank)
             state.write(0, {"users": start})
             last = 0
+        if last < iterations:
+            for key, other in ((user, item), (item, user)):
+                stored_rows.append(SplitRows(r, key, other, state.root, split_degree))
         history = [] if last == 0 else [(int(x["round"]), float(x["rmse"])) for x in state.read(last, "rmse").collect()]
+
+        def solve(by: SplitRows, fixed: DataFrame, target: str) -> DataFrame:
+            joined = by.join(fixed.select("id", F.col("factors").alias("_u")), "id")
+            return solve_joined(joined, target, rank, reg, rating)
+
         for k in range(last + 1, iterations + 1):
-            users = state.read(k - 1, "users")
-            items = state.write_table(k, "items", solve_side(r, users, item, user, rank, reg, rating))
-            users = state.write_table(k, "users", solve_side(r, items, user, item, rank, reg, rating))
-            if track_error:
-                history.append((k, rmse(r, items, users, item, user, rating, rank)))
+            by_user, by_item = stored_rows
+            items = state.write_table(k, "items", solve(by_user, state.read(k - 1, "users"), item))
+            users = state.write_table(k, "users", solve(by_item, items, user))
+            history.append((k, users.agg(F.sqrt(F.sum("error") / F.sum("n"))).first()[0]))
             state.write_table(k, "rmse", spark.createDataFrame(history, "round INT, rmse DOUBLE"))
             state.mark_done(k)
-        final = iterations
-        items = state.read(final, "items") if final > 0 else None
-        users = state.read(final, "users")
     finally:
+        for rows in stored_rows:
+            rows.close()
         r.unpersist()
-    return AlsResult(items=items, users=users, rmse=sorted(history))
+    items = state.read(iterations, "items").select("id", "factors") if iterations > 0 else None
+    return AlsResult(items, state.read(iterations, "users").select("id", "factors"), sorted(history))
 
 
 def factors_table(result: AlsResult) -> DataFrame:
@@ -330,7 +353,7 @@ def choose_penalty(
     n_test = test.count()
     tried = []
     for penalty in sorted(penalties):
-        fit = als(train, rank, iterations, penalty, track_error=False)
+        fit = als(train, rank, iterations, penalty)
         error = F.col("rating") - F.col("prediction")
         scored = predict(test, fit.items, fit.users, rank=rank)
         n, rmse_ = scored.agg(F.count(F.lit(1)), F.sqrt(F.avg(error * error))).first()

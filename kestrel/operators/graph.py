@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.split_rows import SplitRows
 from kestrel.plans.state import RoundState
 from kestrel.session import fresh_dir, remove_own_dir
 
@@ -51,78 +52,11 @@ def vertex_degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def split_heavy_sources(out: DataFrame, total: int, max_heavy: int = 4096, split_degree: int = 100_000) -> DataFrame:
-    """``(src, parts)`` for sources whose out-degree exceeds a limit, with how many parts to
-    split each into. The limit is at least ``total / max_heavy`` links, so the table has at
-    most ``max_heavy`` rows and is safe to broadcast."""
-    limit = max(int(split_degree), -(-int(total) // int(max_heavy)))
-    return out.filter(F.col("deg") > limit).select(
-        "src", F.ceil(F.col("deg") / F.lit(limit)).cast("int").alias("parts")
-    )
-
-
-class SplitEdges:
-    """Distinct links stored once as a table bucketed by ``(src, salt)``.
-
-    A source with more than ``split_degree`` links (or a large share of all links) has its
-    links spread over several salts by a hash of the target, so no bucket holds a hot
-    source whole. Joining a per-node table against the links (:meth:`join`) sends each row of
-    a heavy node to every one of its salts; the links themselves are never shuffled again,
-    because the bucketed scan is already partitioned like the join. Where the stored links are
-    small, Spark broadcasts them instead.
-    """
-
-    def __init__(
-        self,
-        links: DataFrame,
-        root: str,
-        split_degree: int = 100_000,
-        max_heavy: int = 4096,
-    ):
-        spark = links.sparkSession
-        self.spark = spark
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.table = None
-        self.path = f"{root}/links-{uuid.uuid4().hex}"
-        d = distinct_links(links).persist()
-        out = d.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-        try:
-            self.total = int(out.agg(F.sum("deg")).first()[0] or 0)
-            self.heavy = split_heavy_sources(out, self.total, max_heavy, split_degree).persist()
-            hv = F.broadcast(self.heavy)
-            parts = F.coalesce(F.col("parts"), F.lit(1))
-            salted = d.join(hv, "src", "left").select(
-                "src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("salt"), "dst"
-            )
-            self.table = f"kestrel_links_{uuid.uuid4().hex}"
-            (
-                salted.repartition(self.buckets, "src", "salt")
-                .write.bucketBy(self.buckets, "src", "salt")
-                .option("path", self.path)
-                .saveAsTable(self.table)
-            )
-            self.out = out.join(hv, "src", "left").select("src", "deg", parts.alias("parts"))
-        finally:
-            d.unpersist()
-        self.edges = spark.table(self.table)
-
-    def fan_out(self, df: DataFrame, key: str) -> DataFrame:
-        """Rows of ``df`` with a ``salt`` column: one row per salt of the node in ``key``."""
-        hv = F.broadcast(self.heavy.withColumnRenamed("src", "_hk"))
-        j = df.join(hv, F.col(key) == F.col("_hk"), "left")
-        n = F.coalesce(F.col("parts"), F.lit(1))
-        return j.select(*df.columns, F.explode(F.sequence(F.lit(0), n - 1)).alias("salt"))
-
-    def join(self, df: DataFrame, key: str) -> DataFrame:
-        """Join ``df`` to the links whose source equals ``df[key]``; adds ``dst``."""
-        fanned = self.fan_out(df, key).withColumnRenamed(key, "src")
-        return self.edges.join(fanned, ["src", "salt"]).drop("salt").withColumnRenamed("src", key)
+class SplitEdges(SplitRows):
+    """Distinct links stored by source, a source with very many links in several parts."""
 
-    def close(self) -> None:
-        if self.table is not None:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
-            remove_own_dir(self.spark, self.path)
-        self.heavy.unpersist()
+    def __init__(self, links: DataFrame, root: str, split_degree: int = 100_000, max_heavy: int = 4096):
+        super().__init__(distinct_links(links), "src", "dst", root, split_degree, max_heavy)
 
 
 def _next_ranks(edges: SplitEdges, nodes: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:

@@ -131,7 +131,7 @@ def run_choose_penalty(
     tried = als_ops.choose_penalty(ratings, held_out, penalties, rank, iterations)
     best = tried.filter("best").first()
     if best is not None:
-        fit = als_ops.als(ratings, rank, iterations, best["lambda"], track_error=False)
+        fit = als_ops.als(ratings, rank, iterations, best["lambda"])
         fit.items.write.mode("errorifexists").parquet(f"{output_dir}/items")
         fit.users.write.mode("errorifexists").parquet(f"{output_dir}/users")
     return tried

@@ -191,3 +191,19 @@ def test_als_regularized_loss_never_rises(spark, tmp_dir):
         pen = 0.01 * (sum(n_i[i] * items[i] @ items[i] for i in items) + sum(n_u[u] * users[u] @ users[u] for u in users))
         losses.append(err + pen)
     assert all(b <= a * (1 + 1e-9) for a, b in zip(losses, losses[1:]))
+
+
+@pytest.mark.parametrize("rank", [2, 13])
+def test_als_error_of_each_round_is_that_of_its_factors(spark, rank):
+    ratings = spark.range(400).select(
+        (F.col("id") % 3 * F.col("id") % 20).alias("item_id"),
+        (F.col("id") % 37).alias("user_id"),
+        (F.col("id") % 10 / 2).alias("rating"),
+    ).dropDuplicates(["item_id", "user_id"])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fit = als.als(ratings, rank=rank, iterations=2, reg=0.1, split_degree=5)
+        assert fit.rmse[-1][1] == pytest.approx(als.rmse(ratings, fit.items, fit.users, rank=rank), rel=1e-9)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
