@@ -1,4 +1,4 @@
-"""Build order of modules: groups that depend on each other, and stages of those groups.
+"""Groups of nodes on common cycles: build order of modules, and the number of reachable pairs.
 
 Every step keeps one row per node or edge and writes it once, so nothing grows faster than the
 edge table. Steps repeat as often as the longest path they follow is long.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.graph import distinct_links
+from kestrel.operators.graph import distinct_links, transitive_closure
 from kestrel.session import stored
 
 
@@ -80,14 +80,9 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     return stored(groups.join(ids, "root").select("node", "group_id"), "build_order")
 
 
-def build_order(modules: DataFrame, src: str = "module_id", dst: str = "depends_on") -> DataFrame:
-    """``(module_id, group_id, group_size, stage)`` of every module named in either column.
-
-    A group has stage 0 when it depends on no other, else one more than the highest stage among
-    those it depends on.
-    """
-    edges = stored(distinct_links(modules, src, dst), "build_order")
-    nodes = modules.select(F.explode(F.array(src, dst)).alias("node")).filter("node IS NOT NULL").distinct()
+def _collapse(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(node, group_id)`` of all ``nodes``, one off every cycle being its own group, and the
+    distinct edges ``(a, b)`` between groups."""
     grouped = nodes.join(cycle_groups(edges), "node", "left").select(
         "node", F.coalesce("group_id", "node").alias("group_id")
     )
@@ -99,7 +94,42 @@ def build_order(modules: DataFrame, src: str = "module_id", dst: str = "depends_
         .select("a", "b")
         .distinct()
     )
-    between = stored(between, "build_order")
+    return grouped, stored(between, "build_order")
+
+
+def count_reachable_pairs(links: DataFrame) -> DataFrame:
+    """``n_pairs``: how many pairs (src, dst) a path of one or more ``links`` joins.
+
+    Nodes on common cycles reach the same nodes, so paths are followed between groups of them only,
+    and each pair of groups counts for all pairs of their nodes.
+    """
+    edges = stored(distinct_links(links), "reachable_pairs")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    grouped, between = _collapse(edges, nodes)
+    looped = edges.filter("src = dst").select(F.col("src").alias("node"), F.lit(True).alias("looped"))
+    sizes = grouped.join(looped, "node", "left").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("size"), F.count("looped").alias("n_looped")
+    )
+    sizes = stored(sizes, "reachable_pairs")
+    inside = sizes.filter("size > 1 OR n_looped > 0").select((F.col("size") * F.col("size")).alias("n"))
+    across = (
+        transitive_closure(between, "a", "b")
+        .join(sizes.select(F.col("group_id").alias("a"), F.col("size").alias("n_from")), "a")
+        .join(sizes.select(F.col("group_id").alias("b"), F.col("size").alias("n_to")), "b")
+        .select((F.col("n_from") * F.col("n_to")).alias("n"))
+    )
+    return inside.union(across).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_pairs"))
+
+
+def build_order(modules: DataFrame, src: str = "module_id", dst: str = "depends_on") -> DataFrame:
+    """``(module_id, group_id, group_size, stage)`` of every module named in either column.
+
+    A group has stage 0 when it depends on no other, else one more than the highest stage among
+    those it depends on.
+    """
+    edges = stored(distinct_links(modules, src, dst), "build_order")
+    nodes = modules.select(F.explode(F.array(src, dst)).alias("node")).filter("node IS NOT NULL").distinct()
+    grouped, between = _collapse(edges, nodes)
     # A group's stage is the number of rounds in which it still waits for another.
     waits = grouped.select("group_id").limit(0)
     while not between.isEmpty():

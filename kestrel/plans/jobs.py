@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
 from kestrel.operators import graph, keyed, logistic, logs, text
-from kestrel.operators.build_order import build_order
+from kestrel.operators.build_order import build_order, count_reachable_pairs
 from kestrel.operators.ratings import rating_order, ratings_latest
 from kestrel.operators.vectors import principal_components
 from kestrel.plans import ingest, runs
@@ -534,4 +534,4 @@ def random_edges_table(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 
 
 def generated_closure(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    return graph.closure_size(graph.transitive_closure(random_edges_table(spark, data_dir, seed)))
+    return count_reachable_pairs(random_edges_table(spark, data_dir, seed))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import als, graph, logistic
-from kestrel.operators.build_order import build_order
+from kestrel.operators.build_order import build_order, count_reachable_pairs
 from kestrel.operators.vectors import principal_components
 from kestrel.plans import runs
 
@@ -39,6 +39,14 @@ def test_build_order_matches_a_plain_version(spark, seed):
     assert got.count() == len(plain_build_order(edges))
 
 
+@pytest.mark.parametrize("n_edges", [0, 12, 25, 60])
+def test_reachable_pairs_count_as_the_closure_does(spark, n_edges):
+    rng = random.Random(n_edges)
+    edges = [(rng.randrange(20), rng.randrange(20)) for _ in range(n_edges)] + [(100, 100), (None, 3), (100, 101)]
+    links = spark.createDataFrame(edges, "src BIGINT, dst BIGINT")
+    assert count_reachable_pairs(links).first()["n_pairs"] == graph.transitive_closure(links).count()
+
+
 def test_build_order_of_no_modules_is_empty(spark):
     assert build_order(spark.createDataFrame([], "module_id BIGINT, depends_on BIGINT")).count() == 0
 
