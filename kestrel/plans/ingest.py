@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.logs import daily_client_traffic, requests_table
-from kestrel.session import list_dirs, path_exists
+from kestrel.session import list_dirs, path_exists, stored
 from kestrel.sources.tables import SCHEMAS
-from kestrel.sources.parsers import Parsed, parse_access_log, parse_edges, parse_labeled_points, parse_vectors
+from kestrel.sources.parsers import Parsed, access_log_columns, parse_edges, parse_labeled_points, parse_vectors
 
 REQUEST_COLUMNS = ["line_id", "request_time", "ip", "user", "request", "status", "bytes", "log_file", "file_hour"]
 
@@ -55,22 +55,34 @@ def ingest_edges(spark: SparkSession, lines: DataFrame, table_path: str, quarant
     return ingest_lines(parse_edges(lines), table_path, quarantine_path)
 
 
-def _requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Request rows with their UTC day, and the rejected lines."""
-    parsed = parse_access_log(
-        lines, keep=["log_file", "file_hour"], fields=["ip", "user", "time", "request", "status", "bytes"]
-    )
-    return requests_table(parsed.valid).withColumn("day", F.to_date("request_time")), parsed.rejected
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Every distinct line once: its request fields, or its text if it does not match."""
+    fields = ["ip", "user", "time", "request", "status", "bytes"]
+    unmatched = F.when(~F.col("matched"), F.col("value")).alias("value")
+    columns = access_log_columns(lines, fields=fields)
+    return columns.select("line_id", "log_file", "file_hour", "matched", *fields, unmatched).distinct()
+
+
+def _requests(parsed: DataFrame) -> DataFrame:
+    """Request rows with their UTC day."""
+    return requests_table(parsed).withColumn("day", F.to_date("request_time"))
 
 
 def read_requests(spark: SparkSession, table_path: str) -> DataFrame:
     """The request table. Its schema is declared, so a table without any file yet is empty."""
-    rows, _ = _requests(spark.createDataFrame([], SCHEMAS["weblog_lines"]))
+    rows = _requests(_parsed(spark.createDataFrame([], SCHEMAS["weblog_lines"])))
     return spark.read.schema(rows.withColumn("run", F.lit("")).schema).parquet(table_path)
 
 
+def _runs(spark: SparkSession, path: str) -> list[str]:
+    """The ingest runs that have a folder in a table."""
+    return [name.split("=", 1)[1] for name in list_dirs(spark, path) if name.startswith("run=")]
+
+
 def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Merge raw access-log lines into a request table partitioned by UTC ``day``.
+    """Merge raw access-log lines into a request table partitioned by ``run`` and UTC ``day``.
+
+    The lines are parsed once; the parse is stored and feeds both the table and quarantine.
 
     The write is rebalanced by day: rows of one day go to few tasks, and adaptive execution
     splits a large day over several, so a run writes few files per day.
@@ -78,7 +90,9 @@ def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quaran
     Each distinct matched line becomes one request row with a ``run`` id; unmatched and null
     lines go to quarantine with ``line_id``, ``log_file`` and ``value``.
     """
-    req, rejected = _requests(lines)
+    parsed = stored(_parsed(lines), "ingest_weblog")
+    req = _requests(parsed)
+    rejected = parsed.filter(~F.col("matched")).select("line_id", "log_file", "value").distinct()
     run = uuid.uuid4().hex
     if path_exists(spark, table_path):
         days = [r["day"] for r in req.select("day").distinct().collect()]
@@ -86,7 +100,7 @@ def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quaran
         known_days = existing.filter(F.col("day").isin(days) | (F.col("day").isNull() if None in days else F.lit(False)))
         req = req.join(known_days.select("line_id"), "line_id", "left_anti")
     out = req.withColumn("run", F.lit(run)).hint("rebalance", "day")
-    out.write.mode("append").partitionBy("day").parquet(table_path)
+    out.write.mode("append").partitionBy("run", "day").parquet(table_path)
     write_quarantine(rejected, quarantine_path)
     return read_requests(spark, table_path)
 
@@ -94,14 +108,12 @@ def ingest_weblog(spark: SparkSession, lines: DataFrame, table_path: str, quaran
 def update_daily_client_traffic(spark: SparkSession, requests_path: str, traffic_path: str) -> DataFrame:
     """Add each not yet counted ingest run's (day, ip) totals to the traffic table.
 
-    The traffic table holds one folder per ingest run, so a rerun finds every run counted
-    and adds nothing; reading sums the runs per (day, ip).
+    Both tables hold one folder per ingest run, so only new runs are read, a rerun finds every run
+    counted and adds nothing, and reading sums the runs per (day, ip).
     """
     requests = read_requests(spark, requests_path)
-    done = {n.split("=", 1)[1] for n in list_dirs(spark, traffic_path) if n.startswith("run=")}
-    done = {r for r in done if path_exists(spark, f"{traffic_path}/run={r}/_SUCCESS")}
-    runs = [r["run"] for r in requests.select("run").distinct().collect()]
-    for run in runs:
+    done = {r for r in _runs(spark, traffic_path) if path_exists(spark, f"{traffic_path}/run={r}/_SUCCESS")}
+    for run in _runs(spark, requests_path):
         if run in done:
             continue
         part = daily_client_traffic(requests.filter(F.col("run") == run)).hint("rebalance", "day")

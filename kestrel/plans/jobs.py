@@ -18,7 +18,7 @@ from kestrel.operators.build_order import build_order, count_reachable_pairs
 from kestrel.operators.ratings import rating_order, ratings_latest
 from kestrel.operators.vectors import principal_components
 from kestrel.plans import ingest, runs
-from kestrel.plans.tables import BatchTable
+from kestrel.plans.tables import BatchTable, largest
 from kestrel.session import fresh_dir
 from kestrel.sources import generated as gen
 from kestrel.sources.parsers import parse_access_log, parse_edges, parse_labeled_points, parse_vectors
@@ -450,12 +450,12 @@ def upsert_ratings(spark: SparkSession, events: DataFrame, table_dir: str) -> Da
     Each call appends the batch's winning event per pair; the table resolves every pair to
     its overall winner, so applying the same events again changes nothing.
     """
-    t = BatchTable(spark, table_dir, "item_id BIGINT, user_id BIGINT, rating DOUBLE, rated_at TIMESTAMP_NTZ")
+    schema = "item_id BIGINT, user_id BIGINT, rating DOUBLE, rated_at TIMESTAMP_NTZ"
+    t = BatchTable(spark, table_dir, schema, largest(["item_id", "user_id"], rating_order()))
     from kestrel.operators.ratings import latest_events
 
     t.write(latest_events(events), t.next_batch_id())
-    resolved = t.largest(["item_id", "user_id"], rating_order())
-    return resolved.filter(F.col("rating").isNotNull())
+    return t.read().filter(F.col("rating").isNotNull())
 
 
 def ratings_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:

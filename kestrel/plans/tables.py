@@ -3,13 +3,15 @@
 Without a transactional table format, an upsert is written as a new batch folder
 ``batch=<id>`` and never rewrites earlier files. A batch whose folder is already committed
 is skipped, so replaying a batch (a restarted stream, a rerun job) writes nothing twice.
-Readers resolve each key over all batches with one aggregate: the newest batch's row, the
-row that is largest under an order, or the sum of per-batch deltas.
+A table combines the rows of each key with one aggregate: the newest batch's row, the row that
+is largest under an order, or the sum of per-batch deltas. Every so many batches the combined
+rows are written to a folder of their own, and readers go on from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,52 @@ from kestrel.session import list_dirs, path_exists
 DELETED = "_deleted"
 
 
+def largest(keys: Sequence[str], order: Column) -> Callable[[DataFrame], DataFrame]:
+    """Keeps each key's row that is largest under ``order``."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys]
+        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_v"))
+        return best.select(*keys, "_v.*")
+
+    return combine
+
+
+def newest(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Keeps each key's row from its newest batch."""
+    return largest(keys, F.col("batch"))
+
+
+def summed(keys: Sequence[str], measures: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Adds up each measure of a key."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(m).cast("bigint").alias(m) for m in measures]
+        return rows.groupBy(*keys).agg(*sums, F.max("batch").alias("batch"))
+
+    return combine
+
+
 class BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    """A table in ``path``; without ``combine`` its rows are read as they were written.
+
+    After every ``merge_every`` batches the combined rows are stored, so a reader opens one merged
+    folder and fewer than ``merge_every`` later batches, however many there were.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        merge_every: int = 32,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.combine = combine
+        self.merge_every = merge_every
 
     def batch_dir(self, batch_id: int) -> str:
         return f"{self.path}/batch={int(batch_id):012d}"
@@ -52,33 +95,33 @@ class BatchTable:
             df.write.format("noop").mode("overwrite").save()
             return False
         df.write.mode("overwrite").parquet(self.batch_dir(batch_id))
+        if self.combine and (batch_id + 1) % self.merge_every == 0:
+            folder = f"{self.path}/_merged/{int(batch_id):012d}-{uuid.uuid4().hex}"
+            self.combine(self.rows()).write.parquet(folder)
         return True
 
+    def merged(self) -> tuple[int, str | None]:
+        """The last batch in the newest merged folder, and that folder."""
+        for name in reversed(list_dirs(self.spark, f"{self.path}/_merged")):
+            if path_exists(self.spark, f"{self.path}/_merged/{name}/_SUCCESS"):
+                return int(name.split("-")[0]), f"{self.path}/_merged/{name}"
+        return -1, None
+
     def rows(self) -> DataFrame:
-        """Every committed row with its ``batch`` number."""
-        b = self.batches()
-        if not b:
-            return self.spark.createDataFrame([], self.schema + ", batch BIGINT")
-        paths = [self.batch_dir(i) for i in b]
-        return self.spark.read.option("basePath", self.path).schema(self.schema + ", batch BIGINT").parquet(*paths)
-
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from its newest batch; rows marked deleted remove the key."""
-        r = self.rows()
-        vals = [c for c in r.columns if c not in (*keys, "batch")]
-        best = r.groupBy(*keys).agg(F.max_by(F.struct(*vals), F.col("batch")).alias("_v"))
-        out = best.select(*keys, "_v.*")
-        if DELETED in vals:
+        """The merged rows and those of all later batches, with their ``batch`` number."""
+        upto, folder = self.merged()
+        schema = self.schema + ", batch BIGINT"
+        later = [self.batch_dir(b) for b in self.batches() if b > upto]
+        parts = [self.spark.read.schema(schema).parquet(folder)] if folder else []
+        if later:
+            parts.append(self.spark.read.option("basePath", self.path).schema(schema).parquet(*later))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def read(self) -> DataFrame:
+        """The table's current rows; a row marked deleted removes its key."""
+        out = self.combine(self.rows()) if self.combine else self.rows()
+        if DELETED in out.columns:
             out = out.filter(~F.col(DELETED)).drop(DELETED)
-        return out
-
-    def largest(self, keys: Sequence[str], order: Column) -> DataFrame:
-        """Each key's row that is largest under ``order`` over all batches."""
-        r = self.rows()
-        vals = [c for c in r.columns if c not in (*keys, "batch")]
-        best = r.groupBy(*keys).agg(F.max_by(F.struct(*vals), order).alias("_v"))
-        return best.select(*keys, "_v.*")
-
-    def summed(self, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """Per key, the sum of each measure over all batches."""
-        return self.rows().groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+        return out.drop("batch")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.logs import hourly_windows, log_rollup, requests_table
 from kestrel.operators.ratings import rating_order
 from kestrel.operators.text import tokens
-from kestrel.plans.tables import DELETED, BatchTable
+from kestrel.plans.tables import DELETED, BatchTable, newest, summed
 from kestrel.session import is_file
 from kestrel.sources.parsers import access_log_columns
 from kestrel.sources.tables import SCHEMAS
@@ -58,9 +58,9 @@ def word_count_stream(
     """Running token counts of streamed text lines, upserted into a table keyed by word."""
     lines = read_stream(spark, source, "text_lines", max_files_per_trigger)
     counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    table = BatchTable(spark, table_path, "word STRING, count BIGINT")
+    table = BatchTable(spark, table_path, "word STRING, count BIGINT", newest(["word"]))
     _run(counts, checkpoint, lambda df, bid: table.write(df, bid), "update", available_now)
-    return table.latest(["word"])
+    return table.read()
 
 
 def _parsed_log_stream(
@@ -105,9 +105,10 @@ def log_rollup_stream(
         spark, source, max_files_per_trigger, ["matched", "ip", "user", "request", "bytes"], dedupe_within_hours
     )
     groups = log_rollup(parsed)
-    table = BatchTable(spark, table_path, "ip STRING, user STRING, request STRING, n BIGINT, bytes BIGINT")
+    schema = "ip STRING, user STRING, request STRING, n BIGINT, bytes BIGINT"
+    table = BatchTable(spark, table_path, schema, newest(["ip", "user", "request"]))
     _run(groups, checkpoint, lambda df, bid: table.write(df, bid), "update", available_now)
-    return table.latest(["ip", "user", "request"])
+    return table.read()
 
 
 def hourly_traffic_stream(
@@ -132,7 +133,8 @@ def hourly_traffic_stream(
         ["log_file", "file_hour", "matched", "ip", "user", "time", "request", "status", "bytes"],
         dedupe_within_hours,
     )
-    totals = BatchTable(spark, table_path, "window_start TIMESTAMP_NTZ, n BIGINT, bytes BIGINT")
+    schema = "window_start TIMESTAMP_NTZ, n BIGINT, bytes BIGINT"
+    totals = BatchTable(spark, table_path, schema, summed(["window_start"], ["n", "bytes"]))
     late = BatchTable(spark, late_path, "line_id BIGINT, window_start TIMESTAMP_NTZ")
 
     def sink(df: DataFrame, bid: int) -> None:
@@ -147,11 +149,11 @@ def hourly_traffic_stream(
             w.unpersist()
 
     _run(parsed, checkpoint, sink, "append", available_now)
-    return totals.summed(["window_start"], ["n", "bytes"])
+    return totals.read()
 
 
 def late_lines(spark: SparkSession, late_path: str) -> DataFrame:
-    return BatchTable(spark, late_path, "line_id BIGINT, window_start TIMESTAMP_NTZ").rows().drop("batch")
+    return BatchTable(spark, late_path, "line_id BIGINT, window_start TIMESTAMP_NTZ").read()
 
 
 def ratings_latest_stream(
@@ -167,8 +169,7 @@ def ratings_latest_stream(
         F.col("_w.rated_at").alias("rated_at"),
         F.col("_w.rating").isNull().alias(DELETED),
     )
-    table = BatchTable(
-        spark, table_path, f"item_id BIGINT, user_id BIGINT, rating DOUBLE, rated_at TIMESTAMP_NTZ, {DELETED} BOOLEAN"
-    )
+    schema = f"item_id BIGINT, user_id BIGINT, rating DOUBLE, rated_at TIMESTAMP_NTZ, {DELETED} BOOLEAN"
+    table = BatchTable(spark, table_path, schema, newest(["item_id", "user_id"]))
     _run(winners, checkpoint, lambda df, bid: table.write(df, bid), "update", available_now)
-    return table.latest(["item_id", "user_id"])
+    return table.read()

@@ -6,6 +6,8 @@ from kestrel import streaming
 from kestrel.operators import logs, text
 from kestrel.operators.ratings import ratings_latest
 from kestrel.plans import ingest
+from kestrel.plans.tables import DELETED, BatchTable, newest, summed
+from kestrel.session import list_dirs
 from kestrel.sources.parsers import parse_access_log
 from kestrel.sources.tables import SCHEMAS, read_table
 
@@ -113,3 +115,26 @@ def test_log_rollup_stream_with_bounded_dedupe_state(spark, tmp_dir):
     df.coalesce(1).write.mode("append").parquet(src)
     got = streaming.log_rollup_stream(spark, src, tmp_dir + "/t", tmp_dir + "/cp", max_files_per_trigger=1, dedupe_within_hours=6)
     assert [tuple(r)[3:] for r in got.collect()] == [(2, 12)]
+
+
+def test_traffic_has_one_folder_for_each_run_that_added_requests(spark, data_root, tmp_dir):
+    lines = read_table(spark, data_root + "/sf0.001", "weblog_lines")
+    t, q, tr = tmp_dir + "/t", tmp_dir + "/q", tmp_dir + "/tr"
+    for part in (lines.filter("line_id % 2 = 0"), lines, lines):
+        ingest.ingest_weblog(spark, part, t, q)
+        ingest.update_daily_client_traffic(spark, t, tr)
+    runs = [name for name in list_dirs(spark, t) if name.startswith("run=")]
+    assert len(runs) == 2 and runs == [name for name in list_dirs(spark, tr) if name.startswith("run=")]
+
+
+def test_merged_batches_read_like_single_ones(spark, tmp_dir):
+    schema = f"k BIGINT, n BIGINT, {DELETED} BOOLEAN"
+    keyed = BatchTable(spark, tmp_dir + "/keyed", schema, newest(["k"]), merge_every=3)
+    totals = BatchTable(spark, tmp_dir + "/totals", "k BIGINT, n BIGINT", summed(["k"], ["n"]), merge_every=3)
+    for i in range(8):
+        keyed.write(spark.createDataFrame([(i % 4, i, i == 5), (9, i, False)], schema), i)
+        totals.write(spark.createDataFrame([(i % 2, i)], "k BIGINT, n BIGINT"), i)
+    assert not keyed.write(spark.createDataFrame([(0, 99, False)], schema), 2)
+    assert sorted(map(tuple, keyed.read().collect())) == [(0, 4), (2, 6), (3, 7), (9, 7)]
+    assert sorted(map(tuple, totals.read().collect())) == [(0, 12), (1, 16)]
+    assert keyed.merged()[0] == 5 and len({f.rsplit("/", 2)[1] for f in keyed.rows().inputFiles()}) == 3
