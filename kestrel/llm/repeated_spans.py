@@ -1,7 +1,7 @@
 """Removes passages that other documents hold already.
 
-From every sentence on, the shortest run of consecutive sentences with enough words is hashed.
-A run that stands in several documents stays where it stands first, in the smallest doc_id, and
+The shortest run of consecutive sentences with enough words is hashed from every sentence on, and
+also back from every sentence, so that the runs within a copied passage cover it to its end. A run that stands in several documents stays where it stands first, in the smallest doc_id, and
 all sentences that it covers elsewhere go. Repetition within one document alone is left as it
 is.
 """
@@ -23,8 +23,8 @@ from kestrel.session import stored
 #: The white space behind a sentence: behind its closing mark, or a line feed.
 SENTENCE_GAP = re.compile(r"(?<=[.!?])\s+|\n\s*")
 
-#: Sentences, and words, that a run has at least.
-LEAST_SENTENCES, LEAST_WORDS = 2, 25
+#: Words that a run has at least, be it of one sentence or several.
+LEAST_WORDS = 25
 
 
 def sentence_starts(text: str) -> list[int]:
@@ -34,16 +34,18 @@ def sentence_starts(text: str) -> list[int]:
 
 
 def runs(text: str) -> Iterator[tuple[bytes, int, int]]:
-    """(hash, start, end) of the shortest run from every sentence on; words alone count."""
+    """(hash, start, end) of the shortest runs that start or end at each sentence; words alone count."""
     starts = sentence_starts(text)
     lowered = [WORD.findall(text[a:b].lower()) for a, b in zip(starts, starts[1:])]
     sentences = [(a, b, w) for a, b, w in zip(starts, starts[1:], lowered) if w]
     hashes = b"".join(xxhash.xxh3_64_digest(" ".join(w).encode("utf-8")) for _, _, w in sentences)
     upto = np.cumsum([0, *(len(w) for _, _, w in sentences)])
+    n = len(sentences)
     ends = np.searchsorted(upto, upto[:-1] + LEAST_WORDS)
-    for k, end in enumerate(np.maximum(ends, np.arange(len(sentences)) + LEAST_SENTENCES).tolist()):
-        if end > len(sentences):
-            break
+    firsts = np.searchsorted(upto, upto[1:] - LEAST_WORDS, side="right") - 1
+    found = {(k, end) for k, end in enumerate(ends.tolist()) if end <= n}
+    found |= {(k, end) for end, k in enumerate(firsts.tolist(), 1) if k >= 0}
+    for k, end in sorted(found):
         yield xxhash.xxh3_128_digest(hashes[8 * k : 8 * end]), sentences[k][0], sentences[end - 1][1]
 
 

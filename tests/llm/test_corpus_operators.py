@@ -155,6 +155,15 @@ def test_repeated_passages_stay_where_they_stand_first(spark):
     assert kept[3] == texts[3].replace(passage + " ", "") and kept[2] == texts[2] and kept[4] == texts[4]
 
 
+def test_copied_passages_go_to_their_last_sentence(spark):
+    long, short = f"{words(20, 60).capitalize()}.", f"{words(21, 4).capitalize()}."
+    passage = " ".join([*(f"{words(k, 14).capitalize()}." for k in range(22, 25)), short])
+    texts = [f"{long} Then {words(30, 5)}. {passage}", f"One {words(31, 6)}. {long} Two {words(32, 6)}.",
+             f"Three {words(33, 6)}. {passage} Four {words(34, 6)}."]
+    kept = {r.doc_id: r.text for r in repeated_spans.drop_repeated_spans(frame(spark, texts)).collect()}
+    assert kept == {0: texts[0], 1: texts[1].replace(long + " ", ""), 2: texts[2].replace(passage + " ", "")}
+
+
 def test_top_k_equals_sorting_all_products(spark):
     pick = np.random.default_rng(5)
     vectors = pick.integers(-20, 20, (300, 16))
