@@ -123,7 +123,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages that each document repeats from others, and where they stay."""
+    """The passages that each document repeats, from others or itself, and where they stay."""
     return repeated_spans.repeated_spans(_documents(spark, data_dir))
 
 

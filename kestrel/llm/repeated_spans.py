@@ -1,9 +1,10 @@
-"""Removes passages that other documents hold already.
+"""Removes passages that stand earlier already, in another document or in the same one.
 
 The shortest run of consecutive sentences with enough words is hashed from every sentence on, and
-also back from every sentence, so that the runs within a copied passage cover it to its end. A run that stands in several documents stays where it stands first, in the smallest doc_id, and
-all sentences that it covers elsewhere go. Repetition within one document alone is left as it
-is.
+also back from every sentence, so that the runs within a copied passage cover it to its end. A run
+that stands in several places stays in the first, that of the smallest doc_id and start, and all
+sentences that it covers elsewhere go. Where a later place overlaps the first one, the sentences
+of the first place stay.
 """
 
 from __future__ import annotations
@@ -75,8 +76,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """What goes from each document: doc_id, spans (start, end) and first_ids.
 
     Spans count code points, are sorted and don't overlap. ``first_ids`` lists the documents in
-    which the passages stay. Documents that lose nothing have no row. Null and empty texts have
-    no runs; rows without a doc_id take no part, and rows that repeat one count as copies.
+    which the passages stay, maybe the document itself. Documents that lose nothing have no row.
+    Null and empty texts have no runs; rows without a doc_id take no part, and rows that repeat
+    one count as copies.
     """
     found = stored(
         docs.select("doc_id", "text")
@@ -84,11 +86,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .mapInArrow(_run_rows, "hi long, lo long, doc_id long, start int, end int"),
         "repeated_spans",
     )
+    place = F.struct("doc_id", "start", "end")
     repeated = stored(
         found.groupBy("hi", "lo")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .filter("first_id < last_id")
-        .drop("last_id"),
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .filter("first < last")
+        .select("hi", "lo", "first"),
         "repeated_spans",
     )
 
@@ -100,10 +103,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(joined)),
         ).otherwise(F.concat(merged, F.array(span)))
 
+    # Copies of a run have equally many sentences, so a later place ends behind the first one.
+    start = F.when(
+        F.col("doc_id") == F.col("first.doc_id"), F.greatest("start", "first.end")
+    ).otherwise(F.col("start"))
     nothing = F.array().cast("array<struct<start:int,end:int>>")
     return (
         found.join(repeated, ["hi", "lo"])
-        .filter("doc_id > first_id")
+        .filter(place > F.col("first"))
+        .select("doc_id", start.alias("start"), "end", F.col("first.doc_id").alias("first_id"))
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),

@@ -149,10 +149,11 @@ def test_repeated_passages_stay_where_they_stand_first(spark):
     texts = [None, "", f"Start here. {passage} End {words(7, 9)}.", f"Another start {words(8, 9)}. {passage} Another end.",
              " ".join([f"{words(9, 30)}."] * 4)]
     docs = frame(spark, texts)
-    (row,) = repeated_spans.repeated_spans(docs).collect()
-    assert (row.doc_id, row.first_ids) == (3, [2])
+    rows = repeated_spans.repeated_spans(docs).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.first_ids) for r in rows] == [(3, [2]), (4, [4])]
     kept = {r.doc_id: r.text for r in repeated_spans.drop_repeated_spans(docs).collect()}
-    assert kept[3] == texts[3].replace(passage + " ", "") and kept[2] == texts[2] and kept[4] == texts[4]
+    assert kept[3] == texts[3].replace(passage + " ", "") and kept[2] == texts[2]
+    assert kept[4] == f"{words(9, 30)}. "
 
 
 def test_copied_passages_go_to_their_last_sentence(spark):
@@ -164,6 +165,14 @@ def test_copied_passages_go_to_their_last_sentence(spark):
     assert kept == {0: texts[0], 1: texts[1].replace(long + " ", ""), 2: texts[2].replace(passage + " ", "")}
 
 
+def test_passages_repeated_within_a_document_stay_once(spark):
+    passage = " ".join(f"{words(k, 12).capitalize()}." for k in range(40, 45)) + " "
+    short = f"{words(46, 10).capitalize()}. "
+    texts = [f"{passage}One {words(47, 9)}. {passage}{passage}Two {words(48, 9)}.", short * 9]
+    kept = {r.doc_id: r.text for r in repeated_spans.drop_repeated_spans(frame(spark, texts)).collect()}
+    assert kept == {0: f"{passage}One {words(47, 9)}. Two {words(48, 9)}.", 1: short * 3}
+
+
 def test_top_k_equals_sorting_all_products(spark):
     pick = np.random.default_rng(5)
     vectors = pick.integers(-20, 20, (300, 16))
