@@ -1,7 +1,7 @@
 """Finds credentials in texts, also beneath layers of encoding.
 
 Each text is scanned as it stands. Then a worklist unwraps what looks encoded: percent escapes,
-Unicode escapes and base64, whose bytes may be compressed. Every unwrapped layer is the text
+Unicode escapes and base64, on one line or wrapped, whose bytes may be compressed. Every unwrapped layer is the text
 with the decoded parts in place, is scanned again and may itself be unwrapped, until nothing
 new appears. A layer that was seen before is not taken up again, so encodings that lead back
 to themselves end. Finds are reported by their position in the original text.
@@ -10,10 +10,10 @@ to themselves end. Finds are reported by their position in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import html
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
@@ -36,6 +36,13 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 that goes on over the next lines, which may be indented.
+WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}"
+)
+#: Where base64 may start or end within a match: at line breaks, and at marks that also part URLs.
+BREAK = re.compile(r"[/_-]|\s+")
+LEAST_DIGITS = 16
 
 #: A compressed part that unpacks to more bytes than this is left packed.
 MAX_UNPACKED_BYTES = 64 * 1024 * 1024
@@ -78,40 +85,106 @@ def _from_unicode(part: str) -> Decoded | None:
     return char, np.array([0]), np.array([len(part)])
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """What gzip or zlib data holds; None for other data, or data that unpacks to too much."""
-    if data[:2] != b"\x1f\x8b" and (data[0] != 0x78 or int.from_bytes(data[:2], "big") % 31):
-        return None
+def _unpacked(data: bytes) -> tuple[bytes, int] | None:
+    """What gzip or zlib data holds, and its packed size; None for data that unpacks to too much."""
     try:
         stream = zlib.decompressobj(wbits=47)
         out = stream.decompress(data, MAX_UNPACKED_BYTES)
-        return out if stream.eof else None
+        return (out, len(data) - len(stream.unused_data)) if stream.eof else None
     except zlib.error:
         return None
 
 
-def _from_base64(part: str) -> Decoded | None:
-    digits = part.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    try:
-        data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-    except binascii.Error:
-        return None
-    packed = _unpacked(data)
+def _is_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[0] == 0x78 and not int.from_bytes(data[:2], "big") % 31
+
+
+def _bytes(digits: str) -> bytes:
+    """The whole bytes that base64 digits give, without a last digit that gives none."""
+    digits = digits[:-1] if len(digits) % 4 == 1 else digits
+    return base64.b64decode(digits + "=" * (-len(digits) % 4))
+
+
+def _readable(data: bytes) -> str:
+    """The text that ``data`` starts with, up to the first byte or character that is none."""
     try:
-        text = (data if packed is None else packed).decode("utf-8")
-    except UnicodeDecodeError:
+        text = data.decode("utf-8")
+    except UnicodeDecodeError as error:
+        text = data[: error.start].decode("utf-8")
+    if text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
+        return text
+    return text[: next(k for k, c in enumerate(text) if not c.isprintable() and c not in "\n\r\t")]
+
+
+def _read_base64(digits: str, start: int, ends: list[int]) -> tuple[str, int, bool] | None:
+    """Text of the base64 from ``start`` on, the digit where it ends, and whether it was packed."""
+    head = _bytes(digits[start : start + LEAST_DIGITS])
+    if _is_packed(head):
+        unpacked = _unpacked(_bytes(digits[start:]))
+        if unpacked is not None:
+            text = _readable(unpacked[0])
+            if text and len(text.encode("utf-8")) == len(unpacked[0]):
+                return text, start - (-4 * unpacked[1] // 3), True
+    # A character may go on behind the head.
+    if len(_readable(head).encode("utf-8")) < len(head) - 3:
         return None
-    if not text or not text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
+    data = _bytes(digits[start:])
+    size = len(_readable(data).encode("utf-8"))
+    for end in reversed(ends[bisect_left(ends, start + LEAST_DIGITS) : bisect_right(ends, start + size * 4 // 3 + 2)]):
+        n_bytes = (end - start) * 3 // 4
+        if n_bytes <= size and (end - start) % 4 != 1:
+            text = _readable(data[:n_bytes])
+            if len(text.encode("utf-8")) == n_bytes:
+                return text, end, False
+    return None
+
+
+def _from_base64(part: str) -> Decoded | None:
+    """``part`` with all that is base64 in it decoded, and the rest as it stands."""
+    whole = part.rstrip("=")
+    breaks = [m.span() for m in BREAK.finditer(whole)]
+    places = None
+    digits = whole.translate({ord("-"): "+", ord("_"): "/"})
+    if "\n" in whole:
+        places = np.array([k for k, c in enumerate(whole) if not c.isspace()])
+        digits = "".join(digits.split())
+        cuts = np.searchsorted(places, np.array(breaks)).tolist()
+    else:
+        cuts = breaks
+    ends = sorted({*(a for a, _ in cuts), len(digits)})
+    texts, froms, tos, done, kept = [], [], [], 0, 0
+    for start in (0, *(b for _, b in cuts)):
+        if start < done or start + LEAST_DIGITS > len(digits):
+            continue
+        found = _read_base64(digits, start, ends)
+        if found is None:
+            continue
+        text, done, packed = found
+        first = start if places is None else int(places[start])
+        last = len(part) if done >= len(digits) else done if places is None else int(places[done - 1]) + 1
+        if packed:
+            begin, end = np.full(len(text), first), np.full(len(text), last)
+        else:
+            _, begin, end = _placed(text, 4 / 3, done - start)
+            begin, end = begin + start, end + start
+            if places is not None:
+                begin, end = places[begin], places[end - 1] + 1
+        same = np.arange(kept, first)
+        texts += [part[kept:first], text]
+        froms += [same, begin]
+        tos += [same + 1, end]
+        kept = last
+    if not texts:
         return None
-    if packed is None:
-        return _placed(text, 4 / 3, len(part))
-    return text, np.zeros(len(text), np.int64), np.full(len(text), len(part))
+    same = np.arange(kept, len(part))
+    return "".join([*texts, part[kept:]]), np.concatenate([*froms, same]), np.concatenate([*tos, same + 1])
 
 
 DECODERS: tuple[tuple[re.Pattern, Callable[[str], Decoded | None]], ...] = (
     (PERCENT, _from_percent),
     (UNICODE, _from_unicode),
     (BASE64, _from_base64),
+    (WRAPPED, _from_base64),
 )
 
 

@@ -77,6 +77,21 @@ def test_secrets_are_found_beneath_encodings(spark):
         assert 0 <= 2 + len(encoded) - span.end <= 4
 
 
+def test_secrets_are_found_in_wrapped_base64_and_urls(spark):
+    plain = 'token = "abcdefghijklmnop"'  # made up for the test
+    packed = base64.b64encode(gzip.compress(f"{words(50, 60)} {plain}".encode(), mtime=0)).decode()
+    lines = [packed[k : k + 76] for k in range(0, len(packed), 76)]
+    long = base64.b64encode(f"{words(51, 9)[:48]:48} {plain} end".encode()).decode()
+    url = base64.urlsafe_b64encode(plain.encode()).decode().rstrip("=")
+    texts = ["é\n" + "\n".join(lines) + "\nx y", "key: |\n  " + "\r\n  ".join(lines), f"é {long[:76]}\n{long[76:]} x",
+             f"http://a.com/v1/run/{url}", f"http://a.com/v1/run/{url}/status_of-it", f"http://a.com/v1/run/{packed}"]
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(frame(spark, texts)).collect()}
+    starts = [2, 9, 2 + 49 * 4 // 3, 20, 20, 20]
+    ends = [len(texts[0]) - 4, len(texts[1]), texts[2].index(" x") - 6, len(texts[3]), len(texts[3]), len(texts[5])]
+    for k, (start, end) in enumerate(zip(starts, ends)):
+        assert any(s.kind == "assign" and s.start == start and abs(s.end - end) <= 4 for s in found[k]), (k, found[k])
+
+
 def test_shared_lines_stay_in_the_largest_document_only(spark):
     line, rare = "This line is shared by many.", "Only two documents have this line."
     texts = [None, "", line, f"  {line.upper()}\nown", f"{line}\n{rare}\n{line}", rare, "short\nshort"]
