@@ -6,6 +6,10 @@ with those of the items. Where a document repeats a stretch of an item, each val
 must stand for one value of the document and the other way round; stretches that fail this only
 look alike and don't count. A document is contaminated by an item if the stretches that remain
 cover enough of it.
+
+Items of few tokens give shorter runs, which documents then give as well. A run of few words says
+too little about a text once its names and numbers are replaced, so items that have no better runs
+are found by their own names and numbers.
 """
 
 from __future__ import annotations
@@ -40,6 +44,8 @@ FILTER_SIZE = 1 << 22
 
 _WORD, _CAPITAL, _NUMBER, _UNIT, _STOP = range(5)
 _PLACEHOLDERS = np.array([0, 11, 22, 33, 0], np.uint64)
+#: Parts the hashes of tokens as they stand from those of templates.
+_AS_IT_STANDS = np.uint64(0x5851F42D4C957F2D)
 
 
 class _Codes(dict):
@@ -64,14 +70,19 @@ class _Codes(dict):
 _codes = _Codes()
 
 
-def runs(text: str, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of ``RUN`` template tokens of a text: hashes, positions and slot values.
+def runs(
+    text: str, wanted: np.ndarray | None = None, forms: list[int] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of template tokens of a text: hashes, positions, slot values and forms.
+
+    A form is the number of tokens in a run, negative if they are hashed as they stand, without
+    placeholders. Without ``forms``, runs have ``RUN`` tokens, or all tokens of a shorter text. Those
+    with fewer than ``LEAST_WORDS`` words are left out, unless the text is a single run. A text that
+    is a single run, or has no run of enough words, also gives all its runs as they stand.
 
     With ``wanted``, only runs whose place in that table is set. A slot value is the hash of what
-    stood at a placeholder, and 0 at a word. A capitalised word is a name unless a sentence
-    starts with it or all its letters are capitals; of neighbouring names the last
-    one counts. A text of fewer tokens is one run. Runs with fewer than ``LEAST_WORDS`` words say too little and are left
-    out, unless the text has no other.
+    stood at a placeholder, and 0 elsewhere. A capitalised word is a name unless a sentence
+    starts with it or all its letters are capitals; of neighbouring names the last one counts.
     """
     tokens = TOKEN.findall(text)
     codes = np.fromiter(map(_codes.__getitem__, tokens), np.uint64, len(tokens))
@@ -83,46 +94,54 @@ def runs(text: str, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.nd
     kept = kinds != _STOP
     kept[:-1] &= ~(is_name[1:] & is_name[:-1])
     kinds, is_word, values = kinds[kept], is_word[kept], codes[kept] & ~np.uint64(7)
+    template = np.where(is_word, values, _PLACEHOLDERS[kinds])
+    slot_values = np.where(is_word, 0, values.view(np.int64))
+    words_before = np.concatenate(([0], np.cumsum(is_word)))
     size = min(RUN, len(kinds))
-    if not size:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, RUN), np.int64)
-    hashes = window_hashes(np.where(is_word, values, _PLACEHOLDERS[kinds]), size).view(np.int64)
-    if len(hashes) > 1:
-        words_before = np.concatenate(([0], np.cumsum(is_word)))
-        chosen = words_before[size:] - words_before[:-size] >= LEAST_WORDS
-    else:
-        chosen = np.ones(1, bool)
-    if wanted is not None:
-        chosen &= wanted[hashes & (FILTER_SIZE - 1)]
-    at = np.flatnonzero(chosen)
-    slots = np.zeros((len(at), RUN), np.int64)
-    places = at[:, None] + np.arange(size)
-    slots[:, :size] = np.where(is_word[places], 0, values[places].view(np.int64))
-    return hashes[at], at, slots
-
-
-def _runs(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """One row for each run, or each run whose place in the table ``wanted`` is set."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, RUN), np.int64), np.empty(0, np.int32))]
+    for form in ((size, -size) if size else ()) if forms is None else forms:
+        size = abs(form)
+        if size > len(kinds):
+            continue
+        hashes = window_hashes(template if form > 0 else values ^ _AS_IT_STANDS, size).view(np.int64)
+        enough = words_before[size:] - words_before[:-size] >= LEAST_WORDS
+        if form > 0:
+            chosen = enough | (len(hashes) == 1)
+        else:
+            chosen = np.full(len(hashes), forms is not None or len(hashes) == 1 or not enough.any())
+        if wanted is not None:
+            chosen &= wanted[hashes & (FILTER_SIZE - 1)]
+        at = np.flatnonzero(chosen)
+        slots = np.zeros((len(at), RUN), np.int64)
+        if form > 0:
+            slots[:, :size] = slot_values[at[:, None] + np.arange(size)]
+        found.append((hashes[at], at, slots, np.full(len(at), form, np.int32)))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _runs(
+    texts: DataFrame, key: str, wanted: np.ndarray | None = None, forms: list[int] | None = None
+) -> DataFrame:
+    """One row for each run, or each run of ``forms`` whose place in the table ``wanted`` is set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, found = [], []
             for i, text in zip(batch[key].to_pylist(), batch["text"]):
-                hashes, at, slots = runs(text.as_py() or "", wanted)
-                keys.append(np.full(len(hashes), i))
-                found.append((hashes, at, slots))
+                found.append(runs(text.as_py() or "", wanted, forms))
+                keys.append(np.full(len(found[-1][0]), i))
             if sum(map(len, keys)):
-                hashes, at, slots = (np.concatenate(c) for c in zip(*found))
+                hashes, at, slots, form = (np.concatenate(c) for c in zip(*found))
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(at) + 1) * RUN, pa.int32()), pa.array(slots.ravel())
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys), pa.int64()), pa.array(hashes), pa.array(at), lists],
-                    [key, "run", "at", "slots"],
+                    [pa.array(np.concatenate(keys), pa.int64()), *map(pa.array, (hashes, at)), lists, pa.array(form)],
+                    [key, "run", "at", "slots", "form"],
                 )
 
     return texts.select(key, "text").filter(F.col(key).isNotNull()).mapInArrow(
-        run, f"{key} long, run long, at long, slots array<long>"
+        run, f"{key} long, run long, at long, slots array<long>, form int"
     )
 
 
@@ -135,17 +154,19 @@ def contaminated(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> Da
     parts of one text.
     """
     of_items = _runs(items, "item_id").select(
-        "item_id", "run", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")
+        "item_id", "run", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), "form"
     )
-    # The places of all runs in the table: FILTER_SIZE at most, however many items there are.
-    places = of_items.select(F.expr(f"int(run & {FILTER_SIZE - 1})").alias("place")).distinct()
+    # The places of all runs in the table: FILTER_SIZE for each form at most, however many items.
+    places = of_items.select(F.expr(f"int(run & {FILTER_SIZE - 1})").alias("place"), "form").distinct().toArrow()
     wanted = np.zeros(FILTER_SIZE, bool)
-    wanted[places.toArrow()["place"].to_numpy()] = True
+    wanted[places["place"].to_numpy()] = True
+    forms = places["form"].unique().to_pylist()
     sizes = of_items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_runs"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     stretches = (
-        _runs(docs, "doc_id", wanted)
-        .join(of_items, "run")
+        _runs(docs, "doc_id", wanted, forms)
+        .drop("form")
+        .join(of_items.drop("form"), "run")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
         .agg(
             F.collect_set("item_at").alias("covered"),

@@ -159,6 +159,16 @@ def test_decontamination_catches_other_names_and_numbers(spark):
     assert sorted((r.doc_id, r.item_id, r.is_verbatim) for r in rows) == [(0, 1, True), (1, 1, False)]
 
 
+def test_short_and_number_heavy_items_are_found(spark):
+    # Made-up benchmark items.
+    texts = ["Who wrote Hamlet?", "Evaluate 3 + 4 * 12 - 7 / 2 + 9.", "Define photosynthesis very briefly."]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [f"{words(k, 40)}. Question: {t} {words(k + 9, 40)}" for k, t in enumerate(texts)]
+    docs += [f"{words(60, 9)} 1 2 3 4 5 6 7 8 9 10 11 {words(61, 9)}", f"{words(62, 9)} who wrote Dracula."]
+    rows = decontamination.contaminated(frame(spark, docs), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.is_verbatim) for r in rows) == [(k, k, 1, True) for k in range(3)]
+
+
 def test_repeated_passages_stay_where_they_stand_first(spark):
     passage = " ".join(f"{words(k, 12).capitalize()}." for k in range(6))
     texts = [None, "", f"Start here. {passage} End {words(7, 9)}.", f"Another start {words(8, 9)}. {passage} Another end.",
