@@ -1,8 +1,8 @@
 """Finds the licence of each file: from its own notices, or from the directory it lies in.
 
-Every line of a file is compared with short notices of common licences by the cosine of their
-TF-IDF vectors. Only lines with a word that some notice could not do without are looked at,
-which leaves out no match. A file without a notice of its own takes the licence of the nearest
+Every span of a few lines that speaks of a licence or a permission is compared with the usual
+notices, file headers and titles of common licences, by the cosine of their TF-IDF vectors. So a
+notice is found however its lines are wrapped, and the nearest text tells the version. A file without a notice of its own takes the licence of the nearest
 directory above it that has a licence file.
 """
 
@@ -16,7 +16,24 @@ from pyspark.sql import functions as F
 
 from kestrel.session import stored
 
-#: Usual notices by SPDX licence name.
+#: GNU licences: SPDX name, name, version and date.
+_GNU = (
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+)
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
+#: Usual notices, headers and titles by SPDX licence name.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license"),
@@ -28,52 +45,98 @@ NOTICES = (
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
      "modification, are permitted provided that the following conditions are met"),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons "
-     "Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this "
+     "file except in compliance with the License."),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("ISC", "ISC License"),
+    ("ISC", "SPDX-License-Identifier: ISC"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted, provided that the above copyright notice and this permission "
+     "notice appear in all copies."),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "SPDX-License-Identifier: EPL-2.0"),
+    *(
+        (name, text)
+        for name, kind, version, date in _GNU
+        for text in (
+            f"GNU {kind} Public License Version {version}, {date}",
+            f"This work is licensed under the GNU {kind} Public License, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of "
+            f"the GNU {kind} Public License as published by the Free Software Foundation, either version "
+            f"{version} of the License, or (at your option) any later version.",
+            f"SPDX-License-Identifier: {name}",
+        )
+    ),
+    *(
+        (f"CC-{short}-{version}", text)
+        for short, long in _CREATIVE_COMMONS
+        for version, where in (("4.0", "International"), ("3.0", "Unported"))
+        for text in (
+            f"Licensed under CC {short} {version}.",
+            f"This work is licensed under a Creative Commons {long} {version} {where} License.",
+        )
+    ),
 )
 
+#: What a span says that is a notice, in small letters.
+SPEAKS_OF_LICENCE = r"licen[cs]e|permission|redistribution"
+#: Lines that a notice is spread over, at most.
+MOST_LINES = 8
+
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.(txt|md))?$"
 
 #: Words and version numbers.
 TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)*"
+#: The end of a version number that is often left out.
+POINT_ZERO = r"(?<=[0-9])\.0(?!\.?[0-9])"
 
 
 def _rarity(notices: tuple[tuple[str, str], ...]) -> tuple[list[tuple[str, set[str]]], dict[str, float]]:
     """The terms of each notice, and how rare each term is among all notices."""
-    terms = [(name, set(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower()))) for name, text in notices]
+    terms = [(name, set(re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", re.sub(POINT_ZERO, "", text.lower())))) for name, text in notices]
     known = set().union(*(t for _, t in terms))
     return terms, {
         t: math.log((1 + len(terms)) / (1 + sum(t in other for _, other in terms))) + 1 for t in sorted(known)
     }
 
 
-def _needed(terms: set[str], rarity: dict[str, float], threshold: float) -> set[str]:
-    """Terms of a notice of which a line must hold one to reach the threshold."""
-    total, missing, needed = sum(rarity[t] ** 2 for t in terms), 0.0, set()
-    for t in sorted(terms, key=lambda t: (-rarity[t], t)):
-        # What is left could give this cosine at most.
-        if math.sqrt((total - missing) / total) < threshold:
-            break
-        needed.add(t)
-        missing += rarity[t] ** 2
-    return needed
+def _spans(lines: Column) -> Column:
+    """Number and text of all spans of up to ``MOST_LINES`` lines around those that speak of a licence."""
+    last = F.size(lines) - 1
+    speaking = F.filter(F.sequence(F.lit(0), last), lambda k: F.get(lines, k).rlike(SPEAKS_OF_LICENCE))
+
+    def around(k: Column) -> Column:
+        starts = F.sequence(F.greatest(F.lit(0), k - (MOST_LINES - 1)), k)
+        return F.flatten(F.transform(starts, lambda start: F.transform(
+            F.sequence(k, F.least(start + (MOST_LINES - 1), last)),
+            lambda end: start.cast("long") * MOST_LINES + end - start,
+        )))
+
+    return F.transform(
+        F.array_distinct(F.flatten(F.transform(speaking, around))),
+        lambda n: F.struct(
+            n.alias("span"),
+            F.array_join(
+                F.slice(lines, F.floor(n / MOST_LINES).cast("int") + 1, (n % MOST_LINES).cast("int") + 1), " "
+            ).alias("words"),
+        ),
+    )
 
 
 def own_licences(
     texts: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, threshold: float = 0.7
 ) -> DataFrame:
-    """For each ``row`` whose ``text`` has a line like a notice, the licence most like it."""
+    """For each ``row`` whose ``text`` has lines like a notice, the licence most like it."""
     terms, rarity = _rarity(notices)
     unknown = (math.log(1 + len(terms)) + 1) ** 2
-    needed = sorted(set().union(*(_needed(t, rarity, threshold) for _, t in terms)))
-    pattern = r"(?<![\p{L}0-9])(?:" + "|".join(map(re.escape, needed)) + r")(?![\p{L}0-9])"
     columns = [f"in_{k}" for k in range(len(terms))]
     # As many rows as the notices have different terms.
     weights = texts.sparkSession.createDataFrame(
@@ -91,15 +154,17 @@ def own_licences(
         for c, (name, own) in zip(columns, terms)
     ]
     return (
-        texts.select("row", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "words"))
-        .filter(F.col("words").rlike(pattern))
+        texts.select("row", F.lower("text").alias("text"))
+        .filter(F.col("text").rlike(SPEAKS_OF_LICENCE))
+        .select("row", F.inline(_spans(F.split("text", r"\r?\n"))))
+        .withColumn("words", F.regexp_replace("words", POINT_ZERO, ""))
         .select(
             "row",
-            "line",
+            "span",
             F.explode(F.array_distinct(F.regexp_extract_all("words", F.lit(TERM), F.lit(0)))).alias("term"),
         )
         .join(F.broadcast(weights), "term", "left")
-        .groupBy("row", "line")
+        .groupBy("row", "span")
         .agg(F.greatest(*cosines).alias("best"))
         .filter(F.col("best.similarity") >= threshold)
         .groupBy("row")

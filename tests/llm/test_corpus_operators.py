@@ -264,6 +264,30 @@ def test_licences_are_read_or_inherited(spark):
     }
 
 
+def test_licences_are_told_apart_over_wrapped_lines(spark):
+    header = """# Copyright (C) 2020 Somebody
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {} Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+code()"""
+    wanted = [
+        ("GPL-3.0", header.format("General", "3")), ("GPL-2.0", header.format("General", "2")),
+        ("LGPL-3.0", header.format("Lesser General", "3")), ("AGPL-3.0", header.format("Affero General", "3")),
+        ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright"),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+        ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is "
+         "hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        (None, "You need a licence to drive.\nAsk for permission first."), (None, "mit\n"),
+    ]
+    files = spark.createDataFrame([(f"{k}/x", text) for k, (_, text) in enumerate(wanted)], "path string, text string")
+    found = {int(r.path[:-2]): r.licence for r in licences.scan(files).collect()}
+    assert [found[k] for k in range(len(wanted))] == [name for name, _ in wanted]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(0, "x")]).filter("doc_id > 0")
     assert secrets.find_secrets(docs).isEmpty() and line_dedup.drop_repeated_lines(docs).isEmpty()
