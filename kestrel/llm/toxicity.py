@@ -1,7 +1,8 @@
 """Scores texts for toxicity by their nearest labelled examples.
 
-The examples are a sample of labelled documents. Of their words, those found mostly in toxic
-ones span the space in which texts are compared, by the cosine of TF-IDF vectors. An inverted
+The examples are a sample of labelled documents. Of the words of all labelled documents, those
+found mostly in toxic ones span the space in which texts are compared, by the cosine of TF-IDF
+vectors; how rare a word is comes from all documents. An inverted
 index keeps, for each word and block of examples, the largest weight; blocks are read in the
 order of the score they could reach at most, until no other block can hold a nearer example, so
 the neighbours are exact. Nearer neighbours have more say in the vote. Votes on the examples
@@ -26,7 +27,7 @@ from kestrel.session import stored
 MAX_EXAMPLES = 8192
 #: Words that examples are compared by, at most; the most telling ones stay.
 MAX_WORDS = 4096
-#: A word is telling if it is in three toxic examples or more, if at least half of the examples
+#: A word is telling if it is in three toxic texts or more, if at least half of the labelled texts
 #: with it are toxic, and if its chi-squared statistic is at least this.
 MIN_CHI_SQUARED = 25.0
 NEIGHBOURS = 15
@@ -129,13 +130,13 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling_words(examples: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The words to compare by, and the rarity of each among the examples."""
-    total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+def _telling_words(docs: DataFrame, labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The words to compare by, from all labelled texts, and the rarity of each among ``docs``."""
+    total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n, a = F.col("n"), F.col("n_toxic")
     expected = n * (total - n) * F.lit(float(toxic)) * (total - toxic)
     rows = (
-        examples.mapInArrow(_word_counts, "word string, n long, n_toxic long")
+        labelled.mapInArrow(_word_counts, "word string, n long, n_toxic long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
         .filter((a >= 3) & (2 * a >= n))
@@ -145,24 +146,39 @@ def _telling_words(examples: DataFrame) -> tuple[list[str], np.ndarray]:
         .limit(MAX_WORDS)
         .collect()
     )
-    return [r["word"] for r in rows], np.log(1 + total / np.array([r["n"] for r in rows], float))
+    words = [r["word"] for r in rows]
+    places = {w: k for k, w in enumerate(words)}
+
+    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_texts, n = 0, np.zeros(len(words), np.int64)
+        for batch in batches:
+            n_texts += len(batch)
+            for text in batch["text"]:
+                n[[places[w] for w in places.keys() & set(WORD.findall((text.as_py() or "").lower()))]] += 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(-1, len(words))), pa.array(np.concatenate(([n_texts], n)))], ["place", "n"]
+        )
+
+    counted = docs.select("text").mapInArrow(holding, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    n_docs = {r["place"]: r["n"] for r in counted.collect()} if words else {}
+    return words, np.log(1 + n_docs.get(-1, 0) / np.array([n_docs[k] for k in range(len(words))], float))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents (doc_id, text) and labels (doc_id, toxic: 0 or 1).
 
-    Takes a random sample of MAX_EXAMPLES labels, the same for the same doc_ids. Rows without an
+    Words are counted over all labelled documents. The examples are a random sample of MAX_EXAMPLES
+    labels, the same for the same doc_ids. Rows without an
     id or a label are left out. Without any toxic example every score is 0 or close to it.
     """
-    chosen = (
-        labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-        .filter("doc_id is not null and toxic is not null")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_EXAMPLES)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(
+        "doc_id is not null and toxic is not null"
     )
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
     # No more than MAX_EXAMPLES ids, so the texts need no shuffle.
     examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity")
-    words, rarity = _telling_words(examples)
+    labelled = stored(docs.select("doc_id", "text").join(known, "doc_id"), "toxicity")
+    words, rarity = _telling_words(docs, labelled)
     places = {w: k for k, w in enumerate(words)}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -233,6 +233,14 @@ def test_toxicity_is_learned_from_other_documents(spark):
     assert scores[2] > 0.5 and max(scores[0], scores[1], scores[3]) < 0.1
 
 
+def test_toxic_words_are_counted_beyond_the_examples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_EXAMPLES", 8)
+    # Made-up labels: texts with the invented word "zzgrok" are toxic.
+    rows = [(k, f"{words(k, 30)} zzgrok" if k % 4 == 0 else words(k, 30), int(k % 4 == 0)) for k in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert "zzgrok" in toxicity.train(table.drop("toxic"), table.drop("text")).words
+
+
 def test_url_rules_and_model(spark):
     urls = [None, "", "no scheme", "http://WWW.Example.com/en/1?q#t", "https://a.example.com/en/", "x://net/es/", "http://com",
             "http://a.b.com?x/y", "ftp://evilnet/es/", "http://u@h:8/p\nq#f"]
