@@ -14,12 +14,14 @@ from kestrel.llm import (
     byte_bpe,
     decontamination,
     jaccard_join,
+    learned_partitions,
     line_dedup,
     repeated_spans,
     secrets,
     top_k,
     toxicity,
     url_filter,
+    whitening,
 )
 from kestrel.sources.tables import read_table
 
@@ -79,19 +81,57 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_documents(_documents(spark, data_dir), words=5, threshold=0.8)
 
 
+def _finite_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding whose components are all finite numbers, as doubles in ``vector``."""
+    x = F.col("embedding")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    embeddings = read_table(spark, data_dir, "embeddings").filter(x.isNotNull() & finite)
+    return embeddings.select("vec_id", F.transform(x, lambda v: v.cast("double")).alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors with the largest inner product for every twentieth embedding."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    x = F.col("embedding")
-    usable = x.isNotNull() & F.forall(
-        x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
-    )
-    vectors = embeddings.filter(usable).select(
-        "vec_id", F.transform(x, lambda v: F.floor(64 * v.cast("double"))).alias("vector")
+    vectors = _finite_embeddings(spark, data_dir).withColumn(
+        "vector", F.transform("vector", lambda v: F.floor(64 * v))
     )
     return top_k.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 nearest vectors for every twentieth embedding, from the likeliest partitions."""
+    vectors = _finite_embeddings(spark, data_dir).filter(F.exists("vector", lambda v: v != 0))
+    model = learned_partitions.fit(vectors, k=20)
+    return learned_partitions.search(vectors, F.col("vec_id") % 20 == 0, model, k=20)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 directions of largest variance, each scaled to variance 1.
+
+    Components are first turned into whole numbers, so that sums are exact. ``deviation`` is the
+    squared distance from the mean, times n squared; ``explained`` a direction's share of all variance.
+    """
+    vectors = _finite_embeddings(spark, data_dir).withColumn(
+        "vector", F.transform("vector", lambda v: F.floor(64 * v) + 1_000_000)
+    )
+    model = whitening.fit(vectors, components=32)
+    explained = (model.variances / (model.total_variance or 1.0)).tolist()
+    off = F.zip_with("vector", F.lit(model.sums.tolist()), lambda x, total: model.n * x - total)
+    return (
+        whitening.whiten(vectors, model)
+        .withColumn("deviation", F.aggregate(off, F.lit(0).cast("long"), lambda total, x: total + x * x))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.element_at(F.lit(explained), F.col("place") + 1).alias("explained"),
+            F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+        )
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model from the labelled documents outside the held-out fifth."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
