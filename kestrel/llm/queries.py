@@ -15,6 +15,7 @@ from kestrel.llm import (
     decontamination,
     jaccard_join,
     learned_partitions,
+    lexical_search,
     line_dedup,
     repeated_spans,
     secrets,
@@ -162,6 +163,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contaminated(_documents(spark, data_dir), items)
 
 
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit the words of each benchmark item best."""
+    items = read_table(spark, data_dir, "benchmark").select("item_id", "text")
+    return lexical_search.search(_documents(spark, data_dir), items, k=50)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages that each document repeats, from others or itself, and where they stay."""
     return repeated_spans.repeated_spans(_documents(spark, data_dir))
