@@ -1,12 +1,12 @@
 """Scores texts for toxicity by their nearest labelled examples.
 
-The examples are a sample of labelled documents. Of the words of all labelled documents, those
-found mostly in toxic ones span the space in which texts are compared, by the cosine of TF-IDF
-vectors; how rare a word is comes from all documents. An inverted
-index keeps, for each word and block of examples, the largest weight; blocks are read in the
-order of the score they could reach at most, until no other block can hold a nearer example, so
-the neighbours are exact. Nearer neighbours have more say in the vote. Votes on the examples
-themselves, each without its own label, turn a vote into the share of toxic texts behind it.
+Texts are compared by the cosine of their TF-IDF vectors over all words that an example has. How
+rare a word is comes from all documents. Words that toxic texts have more often than others weigh
+more, by how far their number is from chance among labelled texts. An inverted index keeps, for each
+word and block of examples, the largest weight. Blocks that may hold the nearest examples are scored
+first, then all others that could still hold a nearer one, so the neighbours are exact. Nearer
+neighbours have more say in the vote. Votes on the examples themselves, each without its own label,
+turn a vote into the share of toxic texts behind it.
 """
 
 from __future__ import annotations
@@ -17,28 +17,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.words import WORD
-from kestrel.session import stored
-
-#: Labelled documents that serve as examples, at most.
-MAX_EXAMPLES = 8192
-#: Words that examples are compared by, at most; the most telling ones stay.
-MAX_WORDS = 4096
-#: A word is telling if it is in three toxic texts or more, if at least half of the labelled texts
-#: with it are toxic, and if its chi-squared statistic is at least this.
-MIN_CHI_SQUARED = 25.0
+
+#: Labelled documents that serve as examples, and those whose labels weigh the words, about at most.
+MAX_EXAMPLES, MAX_LABELS = 4096, 65_536
 NEIGHBOURS = 15
 _BLOCK = 128
+_FIRST_BLOCKS = 2
 _STEPS = 10
 
 Vector = tuple[np.ndarray, np.ndarray]
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class BlockMaxIndex:
-    """Unit vectors over few terms, searched for the largest cosine."""
+    """Unit vectors over few terms each, searched for the largest cosine."""
 
     def __init__(self, vectors: list[Vector]):
         self.size = len(vectors)
@@ -47,33 +48,46 @@ class BlockMaxIndex:
         terms = np.concatenate([np.empty(0, np.int64), *(t for t, _ in vectors)])
         weights = np.concatenate([np.empty(0), *(w for _, w in vectors)])
         order = np.lexsort((owner, terms))
-        self.postings = {}
-        for part in np.split(order, np.flatnonzero(np.diff(terms[order])) + 1):
-            if len(part):
-                at = owner[part]
-                most = np.zeros(self.n_blocks)
-                np.maximum.at(most, at // _BLOCK, weights[part])
-                cuts = np.searchsorted(at, np.arange(self.n_blocks + 1) * _BLOCK)
-                self.postings[int(terms[part[0]])] = at % _BLOCK, weights[part], cuts, most
+        terms, self.owner, self.weights = terms[order], owner[order], weights[order]
+        # An entry is a term within a block: its postings lie together.
+        new = (np.diff(terms, prepend=-1) != 0) | (np.diff(self.owner // _BLOCK, prepend=-1) != 0)
+        starts = np.flatnonzero(new)
+        self.postings = np.append(starts, len(terms))
+        self.block = self.owner[starts] // _BLOCK
+        self.most = np.maximum.reduceat(self.weights, starts) if len(starts) else np.empty(0)
+        self.entries = np.searchsorted(terms[starts], np.arange(terms.max(initial=-1) + 2))
 
     def nearest(self, vector: Vector, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The k vectors of largest cosine above 0, by falling cosine, then position."""
-        lists = [(self.postings[t], w) for t, w in zip(*vector) if t in self.postings]
+        known = vector[0] < len(self.entries) - 1
+        terms, weights = vector[0][known], vector[1][known]
+        first, last = self.entries[terms], self.entries[terms + 1]
+        entry, weight = _ranges(first, last), np.repeat(weights, last - first)
+        block = self.block[entry]
+        bounds = np.bincount(block, self.most[entry] * weight, self.n_blocks)
+        order = np.argsort(-bounds, kind="stable")
+        left = np.ones(self.n_blocks, bool)
         places, cosines = np.empty(0, np.int64), np.empty(0)
-        if not lists:
-            return places, cosines
-        bounds = sum(most * w for (_, _, _, most), w in lists)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(places) == k and bounds[block] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(_BLOCK)
-            for (at, weights, cuts, _), w in lists:
-                part = slice(cuts[block], cuts[block + 1])
-                scores[at[part]] += weights[part] * w
-            hits = np.flatnonzero(scores)
-            hits = hits[hits + block * _BLOCK != without]
-            places = np.append(places, hits + block * _BLOCK)
-            cosines = np.append(cosines, scores[hits])
+        for blocks in (order[:_FIRST_BLOCKS], order[_FIRST_BLOCKS:]):
+            if len(places) == k:
+                blocks = blocks[bounds[blocks] >= cosines[-1] - 1e-12]
+            left[:] = False
+            left[blocks] = True
+            use = np.flatnonzero(left[block])
+            if not len(use):
+                continue
+            start, end = self.postings[entry[use]], self.postings[entry[use] + 1]
+            posting = _ranges(start, end)
+            scores = np.bincount(
+                self.owner[posting], self.weights[posting] * np.repeat(weight[use], end - start), self.size
+            )
+            if without >= 0:
+                scores[without] = 0
+            hits = np.flatnonzero(scores > 0)
+            if len(hits) > k:
+                least = np.partition(scores[hits], -k)[-k]
+                hits = hits[scores[hits] >= least - 1e-11]
+            places, cosines = np.append(places, hits), np.append(cosines, scores[hits])
             best = np.lexsort((places, -cosines.round(12)))[:k]
             places, cosines = places[best], cosines[best]
         return places, cosines
@@ -81,10 +95,10 @@ class BlockMaxIndex:
 
 @dataclass
 class ToxicityModel:
-    """What scoring needs; its size is bounded by MAX_EXAMPLES and MAX_WORDS."""
+    """What scoring needs; its size is bounded by the words of about MAX_EXAMPLES texts."""
 
     words: dict[str, int]
-    rarity: np.ndarray
+    weights: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     index: BlockMaxIndex
@@ -92,10 +106,13 @@ class ToxicityModel:
     steps: np.ndarray
 
     def vector(self, text: str) -> Vector:
-        return _vector(text, self.words, self.rarity)
+        found = Counter(WORD.findall(text.lower()))
+        terms = np.array([self.words[w] for w in found if w in self.words], np.int64)
+        times = np.array([n for w, n in found.items() if w in self.words], float)
+        return _unit(terms, times, self.weights)
 
     def vote(self, vector: Vector, without: int = -1) -> tuple[float | None, np.ndarray]:
-        """The neighbours' share of toxic votes, and the neighbours; none without telling words."""
+        """The neighbours' share of toxic votes, and the neighbours; none without a known word."""
         places, cosines = self.index.nearest(vector, NEIGHBOURS, without)
         if not len(places):
             return None, places
@@ -109,105 +126,102 @@ class ToxicityModel:
         return float(self.steps[min(int(vote * _STEPS), _STEPS - 1)]), self.ids[places]
 
 
-def _vector(text: str, words: dict[str, int], rarity: np.ndarray) -> Vector:
-    counts = Counter(words[w] for w in WORD.findall(text.lower()) if w in words)
-    terms = np.array(sorted(counts), np.int64)
-    weights = np.array([1 + np.log(counts[t]) for t in terms]) * rarity[terms]
-    return terms, weights / np.sqrt((weights**2).sum()) if len(terms) else weights
+def _unit(terms: np.ndarray, times: np.ndarray, weights: np.ndarray) -> Vector:
+    """The TF-IDF vector of a text, of length 1."""
+    order = np.argsort(terms)
+    terms = terms[order]
+    values = (1 + np.log(times[order])) * weights[terms]
+    return terms, values / np.sqrt((values**2).sum()) if len(terms) else values
+
 
+def _chosen(n_labels: int, at_most: int) -> Column:
+    """About ``at_most`` of the labels, the same for the same doc_ids, without sorting them."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(max(n_labels, 1))) < at_most
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n, n_toxic = Counter(), Counter()
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            found = set(WORD.findall((text.as_py() or "").lower()))
-            n.update(found)
-            if toxic.as_py():
-                n_toxic.update(found)
+        found = [Counter(WORD.findall((t.as_py() or "").lower())) for t in batch["text"]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(n, pa.string()), pa.array(n.values(), pa.int64()), pa.array([n_toxic[w] for w in n], pa.int64())],
-            ["word", "n", "n_toxic"],
+            [
+                batch["doc_id"],
+                batch["toxic"],
+                pa.array([list(f) for f in found], pa.list_(pa.string())),
+                pa.array([list(f.values()) for f in found], pa.list_(pa.int64())),
+            ],
+            ["doc_id", "toxic", "words", "times"],
         )
 
 
-def _telling_words(docs: DataFrame, labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The words to compare by, from all labelled texts, and the rarity of each among ``docs``."""
-    total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    n, a = F.col("n"), F.col("n_toxic")
-    expected = n * (total - n) * F.lit(float(toxic)) * (total - toxic)
-    rows = (
-        labelled.mapInArrow(_word_counts, "word string, n long, n_toxic long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .filter((a >= 3) & (2 * a >= n))
-        .withColumn("chi", F.try_divide(total * F.pow(a * total - n * toxic, F.lit(2)), expected))
-        .filter(F.col("chi") >= MIN_CHI_SQUARED)
-        .orderBy(F.desc("chi"), "word")
-        .limit(MAX_WORDS)
-        .collect()
-    )
-    words = [r["word"] for r in rows]
-    places = {w: k for k, w in enumerate(words)}
+def _word_weights(docs: DataFrame, words: dict[str, int]) -> np.ndarray:
+    """IDF over all ``docs``, times how much more often than by chance toxic texts have a word."""
 
-    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_texts, n = 0, np.zeros(len(words), np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Texts, labelled ones and toxic ones; the last column is for all texts.
+        n = np.zeros((3, len(words) + 1), np.int64)
         for batch in batches:
-            n_texts += len(batch)
-            for text in batch["text"]:
-                n[[places[w] for w in places.keys() & set(WORD.findall((text.as_py() or "").lower()))]] += 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(-1, len(words))), pa.array(np.concatenate(([n_texts], n)))], ["place", "n"]
-        )
-
-    counted = docs.select("text").mapInArrow(holding, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    n_docs = {r["place"]: r["n"] for r in counted.collect()} if words else {}
-    return words, np.log(1 + n_docs.get(-1, 0) / np.array([n_docs[k] for k in range(len(words))], float))
+            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+                at = [words[w] for w in words.keys() & set(WORD.findall((text.as_py() or "").lower()))]
+                at.append(len(words))
+                n[0, at] += 1
+                if toxic is not None:
+                    n[1, at] += 1
+                    n[2, at] += toxic
+        at = np.flatnonzero(n[0])
+        yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, n[:, at])], ["place", "n", "known", "toxic"])
+
+    counted = (
+        docs.select("text", "toxic")
+        .mapInArrow(count, "place long, n long, known long, toxic long")
+        .groupBy("place")
+        .agg(*(F.sum(c).alias(c) for c in ("n", "known", "toxic")))
+        .toArrow()
+    )
+    n, known, toxic = np.zeros((3, len(words) + 1))
+    for column, name in ((n, "n"), (known, "known"), (toxic, "toxic")):
+        column[counted["place"].to_numpy()] = counted[name].to_numpy()
+    share, all_known = toxic[-1] / max(known[-1], 1), max(known[-1], 1)
+    spread = np.sqrt(known * share * (1 - share) * (1 - known / all_known))
+    beyond = np.divide(toxic - known * share, spread, out=np.zeros_like(spread), where=spread > 0)
+    return (np.log(1 + n[-1] / np.maximum(n, 1)) * (1 + np.maximum(beyond, 0)))[:-1]
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents (doc_id, text) and labels (doc_id, toxic: 0 or 1).
 
-    Words are counted over all labelled documents. The examples are a random sample of MAX_EXAMPLES
-    labels, the same for the same doc_ids. Rows without an
-    id or a label are left out. Without any toxic example every score is 0 or close to it.
+    About MAX_LABELS of the labels weigh the words, and MAX_EXAMPLES of these are the examples,
+    chosen by a hash of their doc_ids; only the chosen ids are sent to the documents, and no text
+    is shuffled. Rows without an id or a label are left out. Without any toxic example every score
+    is 0 or close to it.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(
         "doc_id is not null and toxic is not null"
     )
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
-    # No more than MAX_EXAMPLES ids, so the texts need no shuffle.
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity")
-    labelled = stored(docs.select("doc_id", "text").join(known, "doc_id"), "toxicity")
-    words, rarity = _telling_words(docs, labelled)
-    places = {w: k for k, w in enumerate(words)}
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [_vector(t.as_py() or "", places, rarity) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    batch["toxic"],
-                    pa.array([t for t, _ in made], pa.list_(pa.int64())),
-                    pa.array([w for _, w in made], pa.list_(pa.float64())),
-                ],
-                ["doc_id", "toxic", "terms", "weights"],
-            )
-
-    schema = "doc_id long, toxic int, terms array<long>, weights array<double>"
-    rows = sorted(examples.mapInArrow(vectors, schema).collect(), key=lambda r: (r["terms"], r["doc_id"]))
-    plain = [r["toxic"] for r in rows if not r["terms"]]
-    rows = [r for r in rows if r["terms"]]
-    kept = [(np.array(r["terms"], np.int64), np.array(r["weights"])) for r in rows]
+    n_labels = known.count()
+    marked = docs.select("doc_id", "text").join(
+        F.broadcast(known.filter(_chosen(n_labels, MAX_LABELS))), "doc_id", "left"
+    )
+    schema = "doc_id long, toxic int, words array<string>, times array<long>"
+    examples = (
+        marked.filter(F.col("toxic").isNotNull() & _chosen(n_labels, MAX_EXAMPLES))
+        .mapInArrow(_word_lists, schema).toArrow().combine_chunks().sort_by("doc_id")
+    )
+    ids, toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy().astype(float)
+    sizes = pa.compute.list_value_length(examples["words"]).to_numpy()
+    coded = pa.compute.list_flatten(examples["words"]).combine_chunks().dictionary_encode()
+    words = {w: k for k, w in enumerate(coded.dictionary.to_pylist())}
+    weights = _word_weights(marked, words)
+    cuts = np.cumsum(sizes)[:-1]
+    terms = np.split(coded.indices.to_numpy().astype(np.int64), cuts)
+    times = np.split(pa.compute.list_flatten(examples["times"]).to_numpy().astype(float), cuts)
+    vectors = [_unit(t, n, weights) for t, n, size in zip(terms, times, sizes) if size]
+    worded = sizes > 0
     model = ToxicityModel(
-        places, rarity,
-        np.array([r["doc_id"] for r in rows], np.int64),
-        np.array([r["toxic"] for r in rows], float),
-        BlockMaxIndex(kept),
-        sum(plain) / (len(plain) + 2),
+        words, weights, ids[worded], toxic[worded], BlockMaxIndex(vectors),
+        float((toxic[~worded].sum() + toxic.sum() / max(len(toxic), 1)) / ((~worded).sum() + 1)),
         np.zeros(_STEPS),
     )
-    votes = [(model.vote(v, without=k)[0], r["toxic"]) for k, (v, r) in enumerate(zip(kept, rows))]
+    votes = [(model.vote(v, without=k)[0], t) for k, (v, t) in enumerate(zip(vectors, model.toxic))]
     model.steps = _calibrated([(v, t) for v, t in votes if v is not None])
     return model
 
@@ -232,8 +246,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` and ``neighbours``.
 
     ``score`` is the probability from 0 to 1 that the text is toxic, ``neighbours`` the doc_ids
-    of the examples behind it, the nearest first. Texts without telling words, also empty and
-    null ones, get the share of toxic examples without such words. Existing columns with these
+    of the examples behind it, the nearest first. Texts without a word of any example, also empty
+    and null ones, get the share of toxic examples without words. Existing columns with these
     names are replaced.
     """
     columns = [c for c in docs.columns if c not in ("score", "neighbours")]
