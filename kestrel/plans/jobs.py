@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
-from kestrel.operators import graph, keyed, logistic, logs, text
+from kestrel.operators import graph, keyed, log_reports, logistic, logs, text
 from kestrel.operators.build_order import build_order, count_reachable_pairs
 from kestrel.operators.ratings import rating_order, ratings_latest
 from kestrel.operators.vectors import principal_components
@@ -131,6 +131,19 @@ def log_rollup_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.rollup_by_owner(_weblog(spark, data_dir, ["ip", "bytes"]).valid, _read(spark, data_dir, "networks"))
 
 
+def log_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = _weblog(spark, data_dir, ["ip", "time", "status", "bytes"]).valid
+    return log_reports.log_cube(parsed, _read(spark, data_dir, "networks"))
+
+
+def open_sessions_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.open_sessions(_weblog(spark, data_dir, ["ip", "time", "request", "bytes"]).valid)
+
+
+def failure_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_reports.last_success_before_failure(_weblog(spark, data_dir, ["ip", "time", "request", "status"]).valid)
+
+
 def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.distinct_clients_approx(_weblog(spark, data_dir, ["ip"]).valid)
 
@@ -423,6 +436,11 @@ def logistic_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.evaluation(points.filter(~is_test), points.filter(is_test), 10)
 
 
+def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    q = fresh_dir(spark, "elastic_net_path") + "/quarantine"
+    return runs.run_elastic_net_path(spark, table_path(data_dir, "labeled_lines"), q)
+
+
 def feature_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return principal_components(_labeled(spark, data_dir), "features", 10)
 

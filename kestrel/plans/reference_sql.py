@@ -351,8 +351,7 @@ SELECT item_id, user_id, rating, rated_at FROM (
 WHERE rn = 1 AND rating IS NOT NULL
 """
 
-LOG_SESSIONS_SQL = f"""
-WITH {PARSED_LOG_CTE}, {REQUESTS_CTE},
+SESSIONS_CTE = """
 marked AS (
   SELECT *, coalesce(request_time > lag(request_time) OVER w + INTERVAL 30 MINUTE, true)::INT AS starts
   FROM requests WHERE request_time IS NOT NULL
@@ -361,12 +360,48 @@ marked AS (
 numbered AS (
   SELECT *, sum(starts) OVER (PARTITION BY ip ORDER BY request_time, line_id ROWS UNBOUNDED PRECEDING) AS session
   FROM marked
-)
+)"""
+
+LOG_SESSIONS_SQL = f"""
+WITH {PARSED_LOG_CTE}, {REQUESTS_CTE}, {SESSIONS_CTE}
 SELECT ip, min(request_time) AS session_start, max(request_time) AS session_end, count(*) AS n,
   CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes, arg_min(request, (request_time, line_id)) AS entry_request
 FROM numbered GROUP BY ip, session
 """
 
+OPEN_SESSIONS_SQL = f"""
+WITH {PARSED_LOG_CTE}, {REQUESTS_CTE}, {SESSIONS_CTE},
+visits AS (SELECT min(request_time) AS first, max(request_time) AS last FROM numbered GROUP BY ip, session)
+SELECT minute, count(*)::BIGINT AS open_sessions FROM (
+  SELECT unnest(generate_series(date_trunc('minute', first), date_trunc('minute', last), INTERVAL 1 MINUTE)) AS minute
+  FROM visits)
+GROUP BY minute
+"""
+
+LOG_CUBE_SQL = f"""
+WITH {PARSED_LOG_CTE}, {REQUESTS_CTE},
+traits AS (
+  SELECT CAST(request_time AS DATE) AS day, (status // 100)::INTEGER AS status_class, owner, ip, bytes
+  FROM requests LEFT JOIN networks ON networks.net_prefix = array_to_string(string_split(ip, '.')[1:2], '.')
+  WHERE request_time IS NOT NULL
+)
+SELECT grouping(day) = 0 AS by_day, grouping(status_class) = 0 AS by_status_class, grouping(owner) = 0 AS by_owner,
+  day, status_class, owner, count(*)::BIGINT AS n, sum(coalesce(bytes, 0))::BIGINT AS bytes, count(DISTINCT ip)::BIGINT AS clients
+FROM traits GROUP BY CUBE (day, status_class, owner) HAVING count(*) > 0
+"""
+
+FAILURE_LAST_SUCCESS_SQL = f"""
+WITH {PARSED_LOG_CTE}, {REQUESTS_CTE},
+successes AS (
+  SELECT ip, request_time, max(line_id) AS line_id, arg_max(request, line_id) AS request
+  FROM requests WHERE status BETWEEN 200 AND 399 AND request_time IS NOT NULL GROUP BY ALL
+)
+SELECT f.line_id, f.ip, f.request_time AS failed_at, f.request, s.line_id AS success_line_id,
+  s.request_time AS success_at, s.request AS success_request
+FROM (FROM requests WHERE status BETWEEN 500 AND 599 AND request_time IS NOT NULL) f
+ASOF LEFT JOIN successes s ON f.ip = s.ip AND f.request_time > s.request_time
+"""
+
 FILE_KEYWORDS_SQL = """
 WITH words AS (
   SELECT file_id, word FROM (SELECT file_id, unnest(string_split_regex(value, '[ \\n]')) AS word FROM text_lines)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
 from kestrel.operators import graph, logistic, logs, text
+from kestrel.operators.elastic_net import elastic_net_path
 from kestrel.operators.ratings import ratings_latest
 from kestrel.plans.ingest import write_quarantine
 from kestrel.session import stored
@@ -78,6 +79,14 @@ def run_logistic_regression(
     return logistic.weights_frame(spark, logistic.logistic_regression(pts, iterations, [0.0] * dim))
 
 
+def run_elastic_net_path(
+    spark: SparkSession, table: str, quarantine_path: str | None = None, dim: int = 10, steps: int = 20
+) -> DataFrame:
+    """Elastic-net fits over a labelled-line table; every fifth line judges them."""
+    pts = run_parse_labeled_points(spark, table, quarantine_path, dim)
+    return elastic_net_path(pts, F.pmod("line_id", F.lit(5)) == 0, dim, steps)
+
+
 def run_pagerank(
     spark: SparkSession, table: str, iterations: int = 10, state_dir: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:

@@ -54,6 +54,9 @@ CASES = [
     (jobs.late_log_lines, R.LATE_LINES_SQL),
     (jobs.log_sessions, R.LOG_SESSIONS_SQL),
     (jobs.file_keywords, R.FILE_KEYWORDS_SQL),
+    (jobs.log_cube, R.LOG_CUBE_SQL),
+    (jobs.open_sessions_per_minute, R.OPEN_SESSIONS_SQL),
+    (jobs.failure_last_success, R.FAILURE_LAST_SUCCESS_SQL),
 ]
 
 
