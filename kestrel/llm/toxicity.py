@@ -12,8 +12,9 @@ turn a vote into the share of toxic texts behind it.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from kestrel.llm.words import WORD
 #: Labelled documents that serve as examples, and those whose labels weigh the words, about at most.
 MAX_EXAMPLES, MAX_LABELS = 4096, 65_536
 NEIGHBOURS = 15
-_BLOCK = 128
+_BLOCK = 512
 _FIRST_BLOCKS = 2
+_FULL_ROWS = 512
+_AT_ONCE = 64
 _STEPS = 10
 
 Vector = tuple[np.ndarray, np.ndarray]
@@ -39,7 +42,11 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Unit vectors over few terms each, searched for the largest cosine."""
+    """Unit vectors over few terms each, searched for the largest cosine.
+
+    The most common terms are in almost every block, so blocks cannot be passed over for them. Their
+    postings are kept as full rows, which are added up for many searches at once.
+    """
 
     def __init__(self, vectors: list[Vector]):
         self.size = len(vectors)
@@ -47,7 +54,16 @@ class BlockMaxIndex:
         owner = np.repeat(np.arange(self.size), [len(terms) for terms, _ in vectors])
         terms = np.concatenate([np.empty(0, np.int64), *(t for t, _ in vectors)])
         weights = np.concatenate([np.empty(0), *(w for _, w in vectors)])
-        order = np.lexsort((owner, terms))
+        found = np.bincount(terms)
+        common = np.argsort(-found, kind="stable")[:_FULL_ROWS]
+        self.row = np.full(len(found), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.size))
+        full = self.row[terms] >= 0
+        self.rows[self.row[terms[full]], owner[full]] = weights[full]
+
+        order = np.flatnonzero(~full)
+        order = order[np.lexsort((owner[order], terms[order]))]
         terms, self.owner, self.weights = terms[order], owner[order], weights[order]
         # An entry is a term within a block: its postings lie together.
         new = (np.diff(terms, prepend=-1) != 0) | (np.diff(self.owner // _BLOCK, prepend=-1) != 0)
@@ -55,39 +71,46 @@ class BlockMaxIndex:
         self.postings = np.append(starts, len(terms))
         self.block = self.owner[starts] // _BLOCK
         self.most = np.maximum.reduceat(self.weights, starts) if len(starts) else np.empty(0)
-        self.entries = np.searchsorted(terms[starts], np.arange(terms.max(initial=-1) + 2))
-
-    def nearest(self, vector: Vector, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        self.entries = np.searchsorted(terms[starts], np.arange(len(found) + 1))
+
+    def common_scores(self, vectors: list[Vector]) -> np.ndarray:
+        """What the common terms add to the cosine of each vector with each one in the index."""
+        wanted = np.zeros((len(vectors), len(self.rows)))
+        for row, (terms, weights) in zip(wanted, vectors):
+            at = self.row[terms]
+            row[at[at >= 0]] = weights[at >= 0]
+        return wanted @ self.rows
+
+    def nearest(
+        self, vector: Vector, k: int, without: int = -1, common: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The k vectors of largest cosine above 0, by falling cosine, then position."""
-        known = vector[0] < len(self.entries) - 1
-        terms, weights = vector[0][known], vector[1][known]
-        first, last = self.entries[terms], self.entries[terms + 1]
-        entry, weight = _ranges(first, last), np.repeat(weights, last - first)
+        scores = self.common_scores([vector])[0] if common is None else common
+        first, last = self.entries[vector[0]], self.entries[vector[0] + 1]
+        entry, weight = _ranges(first, last), np.repeat(vector[1], last - first)
         block = self.block[entry]
-        bounds = np.bincount(block, self.most[entry] * weight, self.n_blocks)
+        bounds = np.maximum.reduceat(scores, np.arange(self.n_blocks) * _BLOCK) if self.size else scores
+        bounds = bounds + np.bincount(block, self.most[entry] * weight, self.n_blocks)
         order = np.argsort(-bounds, kind="stable")
-        left = np.ones(self.n_blocks, bool)
         places, cosines = np.empty(0, np.int64), np.empty(0)
         for blocks in (order[:_FIRST_BLOCKS], order[_FIRST_BLOCKS:]):
             if len(places) == k:
                 blocks = blocks[bounds[blocks] >= cosines[-1] - 1e-12]
-            left[:] = False
-            left[blocks] = True
-            use = np.flatnonzero(left[block])
-            if not len(use):
-                continue
+            chosen = np.zeros(self.n_blocks, bool)
+            chosen[blocks] = True
+            use = np.flatnonzero(chosen[block])
             start, end = self.postings[entry[use]], self.postings[entry[use] + 1]
             posting = _ranges(start, end)
-            scores = np.bincount(
+            added = np.bincount(
                 self.owner[posting], self.weights[posting] * np.repeat(weight[use], end - start), self.size
             )
+            here = np.where(np.repeat(chosen, _BLOCK)[: self.size], scores + added, 0)
             if without >= 0:
-                scores[without] = 0
-            hits = np.flatnonzero(scores > 0)
+                here[without] = 0
+            hits = np.flatnonzero(here > 0)
             if len(hits) > k:
-                least = np.partition(scores[hits], -k)[-k]
-                hits = hits[scores[hits] >= least - 1e-11]
-            places, cosines = np.append(places, hits), np.append(cosines, scores[hits])
+                hits = hits[here[hits] >= np.partition(here[hits], -k)[-k] - 1e-11]
+            places, cosines = np.append(places, hits), np.append(cosines, here[hits])
             best = np.lexsort((places, -cosines.round(12)))[:k]
             places, cosines = places[best], cosines[best]
         return places, cosines
@@ -107,23 +130,34 @@ class ToxicityModel:
 
     def vector(self, text: str) -> Vector:
         found = Counter(WORD.findall(text.lower()))
-        terms = np.array([self.words[w] for w in found if w in self.words], np.int64)
-        times = np.array([n for w, n in found.items() if w in self.words], float)
-        return _unit(terms, times, self.weights)
+        terms = _places(self.words, found)
+        times = np.fromiter(found.values(), float, len(found))
+        return _unit(terms[terms >= 0], times[terms >= 0], self.weights)
+
+    def votes(self, vectors: list[Vector], without: int = -1) -> Iterator[tuple[float | None, np.ndarray]]:
+        """For each vector, its neighbours' share of toxic votes, and the neighbours.
+
+        There are none without a known word. ``without`` is the place of the first vector in the
+        index, if they are taken from it; none is then its own neighbour.
+        """
+        for start in range(0, len(vectors), _AT_ONCE):
+            some = vectors[start : start + _AT_ONCE]
+            for k, (vector, common) in enumerate(zip(some, self.index.common_scores(some)), start):
+                own = without + k if without >= 0 else -1
+                places, cosines = self.index.nearest(vector, NEIGHBOURS, own, common)
+                say = 1 / (1.05 - np.minimum(cosines, 1))
+                yield (float((say * self.toxic[places]).sum() / say.sum()) if len(places) else None), places
+
+    def scores(self, texts: list[str]) -> Iterator[tuple[float, np.ndarray]]:
+        """The score of each text, and the doc_ids of the examples behind it."""
+        for vote, places in self.votes([self.vector(text) for text in texts]):
+            step = self.plain_score if vote is None else self.steps[min(int(vote * _STEPS), _STEPS - 1)]
+            yield float(step), self.ids[places]
 
-    def vote(self, vector: Vector, without: int = -1) -> tuple[float | None, np.ndarray]:
-        """The neighbours' share of toxic votes, and the neighbours; none without a known word."""
-        places, cosines = self.index.nearest(vector, NEIGHBOURS, without)
-        if not len(places):
-            return None, places
-        say = 1 / (1.05 - np.minimum(cosines, 1))
-        return float((say * self.toxic[places]).sum() / say.sum()), places
 
-    def score(self, text: str) -> tuple[float, np.ndarray]:
-        vote, places = self.vote(self.vector(text))
-        if vote is None:
-            return self.plain_score, self.ids[places]
-        return float(self.steps[min(int(vote * _STEPS), _STEPS - 1)]), self.ids[places]
+def _places(words: dict[str, int], found: Collection[str]) -> np.ndarray:
+    """The place of each word, -1 for an unknown one."""
+    return np.fromiter(map(words.get, found, repeat(-1)), np.int64, len(found))
 
 
 def _unit(terms: np.ndarray, times: np.ndarray, weights: np.ndarray) -> Vector:
@@ -161,8 +195,8 @@ def _word_weights(docs: DataFrame, words: dict[str, int]) -> np.ndarray:
         n = np.zeros((3, len(words) + 1), np.int64)
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                at = [words[w] for w in words.keys() & set(WORD.findall((text.as_py() or "").lower()))]
-                at.append(len(words))
+                at = _places(words, set(WORD.findall((text.as_py() or "").lower())))
+                at = np.append(at[at >= 0], len(words))
                 n[0, at] += 1
                 if toxic is not None:
                     n[1, at] += 1
@@ -218,11 +252,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     worded = sizes > 0
     model = ToxicityModel(
         words, weights, ids[worded], toxic[worded], BlockMaxIndex(vectors),
-        float((toxic[~worded].sum() + toxic.sum() / max(len(toxic), 1)) / ((~worded).sum() + 1)),
+        float(toxic[~worded].sum() / ((~worded).sum() + 2)),
         np.zeros(_STEPS),
     )
-    votes = [(model.vote(v, without=k)[0], t) for k, (v, t) in enumerate(zip(vectors, model.toxic))]
-    model.steps = _calibrated([(v, t) for v, t in votes if v is not None])
+    votes = zip(model.votes(vectors, without=0), model.toxic)
+    model.steps = _calibrated([(vote, label) for (vote, _), label in votes if vote is not None])
     return model
 
 
@@ -254,7 +288,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [model.score(text.as_py() or "") for text in batch["text"]]
+            made = list(model.scores([text.as_py() or "" for text in batch["text"]]))
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch[c] for c in columns),
