@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
-from kestrel.operators import graph, keyed, log_reports, logistic, logs, text
+from kestrel.operators import graph, keyed, log_reports, logistic, logs, neighbourhoods, text
 from kestrel.operators.build_order import build_order, count_reachable_pairs
 from kestrel.operators.ratings import rating_order, ratings_latest
 from kestrel.operators.vectors import principal_components
@@ -234,6 +234,18 @@ def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank_convergence(_links(spark, data_dir), 0.001)
 
 
+def page_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbourhoods.page_clustering(_links(spark, data_dir))
+
+
+def page_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbourhoods.page_cores(_links(spark, data_dir))
+
+
+def page_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbourhoods.page_distances(_links(spark, data_dir))
+
+
 def module_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_order(_read(spark, data_dir, "module_deps"))
 
