@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.split_rows import SplitRows
+from kestrel.operators.split_rows import SplitRows, split_join
 from kestrel.plans.state import RoundState
-from kestrel.session import fresh_dir, remove_own_dir
+from kestrel.session import remove_own_dir, stored
 
 
 def distinct_links(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -181,26 +181,21 @@ def transitive_closure(
     of all rounds. The loop ends when a round finds nothing; reaching ``max_rounds`` first
     raises rather than returning a partial closure.
 
-    The edges are stored once as :class:`SplitEdges`, so only the new pairs shuffle and a node
-    with very many out-edges is split over tasks.
+    A node with more than ``split_degree`` pairs ending in it, or edges leaving it, is split over
+    several tasks (see :func:`~kestrel.operators.split_rows.split_join`).
     Once more than ``bucket_known_after`` pairs are known, they are kept in
     :class:`KnownPairs`, so the anti-join stops reshuffling every known pair each round.
     """
     spark = edges.sparkSession
     state = RoundState(spark, "closure", state_dir)
-    e = distinct_links(edges, src, dst).persist()
-    split = SplitEdges(e, state.root, split_degree=split_degree)
-
-    def extend(delta: DataFrame) -> DataFrame:
-        hop = delta.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
-        return split.join(hop, "node").select(F.col("_from").alias("src"), "dst")
-
     known = KnownPairs(spark, state.root)
     try:
         last = state.last_finished()
         if last is None:
-            state.write(0, {"delta": e})
+            state.write(0, {"delta": distinct_links(edges, src, dst)})
             last = 0
+        links = state.read(0, "delta")
+        n_links = links.count()
         k = last
         rounds = list(range(0, k + 1))
         n_known = state.read_many(rounds, "delta").count()
@@ -211,7 +206,8 @@ def transitive_closure(
             if max_rounds is not None and k >= max_rounds:
                 raise RuntimeError(f"closure not complete after {max_rounds} rounds")
             seen = known.table() if known.created else state.read_many(list(range(0, k + 1)), "delta")
-            fresh = extend(state.read(k, "delta")).distinct().join(seen, ["src", "dst"], "left_anti")
+            longer = _one_hop_more(state.read(k, "delta"), links, (n_last, n_links), split_degree)
+            fresh = longer.distinct().join(seen, ["src", "dst"], "left_anti")
             k += 1
             state.write(k, {"delta": fresh})
             n_last = state.read(k, "delta").count()
@@ -222,12 +218,16 @@ def transitive_closure(
                 known.add(state.read_many(list(range(0, k + 1)), "delta"))
         result = state.read_many(list(range(0, k + 1)), "delta")
     finally:
-        e.unpersist()
         known.close()
-        split.close()
     return result.select(F.col("src").alias(src), F.col("dst").alias(dst))
 
 
+def _one_hop_more(pairs: DataFrame, links: DataFrame, sizes: tuple[int, int], split_degree: int) -> DataFrame:
+    """``(src, dst)`` for every pair and every link that leaves its end, repeats kept."""
+    reached = pairs.select("src", F.col("dst").alias("_via"))
+    return split_join(reached, links.select(F.col("src").alias("_via"), "dst"), "_via", sizes, split_degree).select("src", "dst")
+
+
 def extend_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Distinct ``(x, z)`` for every path ``(x, y)`` and edge ``(y, z)``: one more hop."""
     e = distinct_links(edges).select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
@@ -249,18 +249,8 @@ def two_hop_paths(
 ) -> DataFrame:
     """Pairs joined by a path of exactly two distinct edges, with the number of middle nodes.
 
-    The second hop runs against :class:`SplitEdges`, so a middle node with very many
-    out-edges is split over tasks instead of pairing all its edges in one.
+    A middle node with very many edges in or out is split over several tasks.
     """
-    e = distinct_links(edges, src, dst).persist()
-    split = SplitEdges(e, fresh_dir(e.sparkSession, "two_hop"), split_degree=split_degree)
-    try:
-        first = e.select(F.col("src").alias("_from"), F.col("dst").alias("node"))
-        paths = split.join(first, "node").select(F.col("_from").alias("src"), "dst")
-        out = paths.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths"))
-        path = split.path + "-paths"
-        out.write.parquet(path)
-    finally:
-        split.close()
-        e.unpersist()
-    return e.sparkSession.read.parquet(path)
+    e = stored(distinct_links(edges, src, dst), "two_hop")
+    n = e.count()
+    return _one_hop_more(e, e, (n, n), split_degree).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_paths"))

@@ -8,12 +8,15 @@ minutes, and only one row per minute and client is looked at as a whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.logtime import log_time_to_utc
 from kestrel.operators.keyed import broadcast_lookup
 from kestrel.operators.logs import matched_lines, sessions
+from kestrel.session import stored
 from kestrel.sources.parsers import computed_once
 
 _MINUTES_A_DAY = 24 * 60
@@ -151,3 +154,123 @@ def last_success_before_failure(parsed: DataFrame) -> DataFrame:
             found["request"].alias("success_request"),
         )
     )
+
+
+#: Minutes within which a client's next success counts as the recovery from a failure.
+RECOVERY_MINUTES = 10
+
+
+def recoveries(events: DataFrame) -> DataFrame:
+    """The first success of the same client within ten minutes after each failure.
+
+    ``events`` are failures and successes: ``line_id``, ``ip``, ``request_time`` and ``ok``. A success
+    at the very time of a failure does not count; among successes of equal time the one of least
+    line_id does. It lies in the failure's own ten minutes of the clock or is the first of the next
+    ten, so a busy client is never put in order as a whole.
+    """
+    slot = F.floor(minute_number("request_time") / RECOVERY_MINUTES)
+    rows = events.select("line_id", "ip", "request_time", "ok", slot.alias("slot"))
+    success = F.when(F.col("ok"), F.struct("request_time", "line_id"))
+    # Backwards in time; at equal times failures come first, so they see only later successes.
+    ahead = Window.partitionBy("ip", "slot").orderBy(F.desc("request_time"), "ok", F.desc("line_id"))
+    here = F.last(success, ignorenulls=True).over(ahead.rowsBetween(Window.unboundedPreceding, 0))
+    following = rows.groupBy("ip", (F.col("slot") - 1).alias("slot")).agg(F.min(success).alias("following"))
+    limit = F.col("request_time") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(RECOVERY_MINUTES))
+    soon = F.when(F.col("following.request_time") <= limit, F.col("following"))
+    found = F.coalesce("here", soon)
+    return (
+        rows.withColumn("here", here)
+        .filter(~F.col("ok"))
+        .join(following, ["ip", "slot"], "left")
+        .select(
+            "line_id",
+            "ip",
+            F.col("request_time").alias("failed_at"),
+            found["line_id"].alias("recovery_line_id"),
+            found["request_time"].alias("recovered_at"),
+        )
+    )
+
+
+def daily_clients(parsed: DataFrame, lg_k: int = 15) -> DataFrame:
+    """``(day, clients)``: a sketch of each day's client addresses, of 2^lg_k hashes at most."""
+    return (
+        timed_requests(parsed)
+        .groupBy(F.to_date("request_time").alias("day"))
+        .agg(F.theta_sketch_agg("ip", lg_k).alias("clients"))
+    )
+
+
+def client_retention(summaries: DataFrame, lg_k: int = 15) -> DataFrame:
+    """``(day, later_day, clients, returned)``: about how many clients of a day come back later.
+
+    ``summaries`` are rows of :func:`daily_clients`; several of one day, from separate runs, count
+    as one. Sketches of any two days are compared as they are, without the requests behind them.
+    The standard error is about 0.6 % of the clients of the two days.
+    """
+    days = summaries.groupBy("day").agg(F.theta_union_agg("clients", lg_k).alias("clients"))
+    later = days.select(F.col("day").alias("later_day"), F.col("clients").alias("later_clients"))
+    both = F.theta_intersection("clients", "later_clients")
+    return days.join(later, F.col("day") < F.col("later_day")).select(
+        "day",
+        "later_day",
+        F.theta_sketch_estimate("clients").alias("clients"),
+        F.theta_sketch_estimate(both).alias("returned"),
+    )
+
+
+def page_of(request: str) -> Column:
+    """The page that a request asks for: its second piece up to the first ``?``, or ''."""
+    return F.coalesce(F.substring_index(F.get(F.split(request, " "), 1), "?", 1), F.lit(""))
+
+
+def visited_pages(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``(ip, visit, pages)``: the pages of each visit of two requests or more, in order.
+
+    Which visit a request belongs to follows from its client and half hour alone, so only these
+    are put in order, as in :func:`~kestrel.operators.logs.sessions`.
+    """
+    requests = timed_requests(parsed).select(
+        "ip", "line_id", "request_time", page_of("request").alias("page"),
+        F.floor(minute_number("request_time") / gap_minutes).alias("slot"),
+    )
+    slots = requests.groupBy("ip", "slot").agg(F.min("request_time").alias("first"), F.max("request_time").alias("last"))
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True)).cast("int")
+    visits = slots.withColumn("starts", starts).select("ip", "slot", F.sum("starts").over(in_order).alias("visit"))
+    ordered = F.sort_array(F.collect_list(F.struct("request_time", "line_id", "page")))
+    return (
+        requests.join(visits, ["ip", "slot"])
+        .groupBy("ip", "visit")
+        .agg(ordered["page"].alias("pages"))
+        .filter(F.size("pages") > 1)
+    )
+
+
+def frequent_paths(visits: DataFrame, least_share: float = 0.02) -> DataFrame:
+    """``(path, visits, share)``: sequences of two pages or more that many visits go through.
+
+    A visit contains a path if its pages come in that order, with any others between. Pages that
+    too few visits hold cannot be on such a path, so they are left out before paths are grown.
+    """
+    from pyspark.ml.fpm import PrefixSpan
+
+    visits = stored(visits.select("pages"), "frequent_paths")
+    n = visits.count()
+    least = math.ceil(round(least_share * n, 6)) or 1
+    common = (
+        visits.select(F.explode(F.array_distinct("pages")).alias("page"))
+        .groupBy("page").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    )
+    # These are few: 1 / least_share for each page that a visit has on average.
+    known = [r["page"] for r in common.collect()]
+    sequences = visits.select(
+        F.transform(F.filter("pages", lambda p: p.isin(known)), lambda p: F.array(p)).alias("sequence")
+    )
+    found = PrefixSpan(minSupport=(least - 0.5) / max(n, 1), maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(sequences)
+    return found.filter(F.size("sequence") > 1).select(
+        F.array_join(F.flatten("sequence"), " ").alias("path"),
+        F.col("freq").alias("visits"),
+        (F.col("freq") / n).alias("share"),
+    )

@@ -20,6 +20,30 @@ def split_heavy_keys(counts: DataFrame, key: str, total: int, max_heavy: int = 4
     )
 
 
+def split_join(left: DataFrame, right: DataFrame, key: str, sizes: tuple[int, int], split_degree: int = 100_000) -> DataFrame:
+    """Inner join on ``key`` that spreads keys with very many rows on either side.
+
+    ``sizes`` are the row counts of both sides. The rows of a heavy key are dealt out by a hash of their
+    other columns, and the rows it meets on the other side go to every part. A side of no more than
+    ``split_degree`` rows has no heavy key, so nothing is counted there.
+    """
+    sides, keys = [left, right], [key]
+    heavy = [
+        split_heavy_keys(side.groupBy(key).agg(F.count(F.lit(1)).alias("deg")), key, size, split_degree=split_degree)
+        if size > split_degree
+        else None
+        for side, size in zip(sides, sizes)
+    ]
+    parts = F.coalesce("parts", F.lit(1))
+    for i in (0, 1):
+        if heavy[i] is not None:
+            dealt = F.pmod(F.xxhash64(*(c for c in sides[i].columns if c not in keys)), parts).cast("int")
+            for side, part in ((i, dealt), (1 - i, F.explode(F.sequence(F.lit(0), parts - 1)))):
+                sides[side] = sides[side].join(F.broadcast(heavy[i]), key, "left").withColumn(f"_part{i}", part).drop("parts")
+            keys.append(f"_part{i}")
+    return sides[0].join(sides[1], keys).drop(*keys[1:])
+
+
 class SplitRows:
     """Rows stored once as a table bucketed by ``(key, salt)``.
 

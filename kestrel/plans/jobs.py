@@ -144,6 +144,15 @@ def failure_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_reports.last_success_before_failure(_weblog(spark, data_dir, ["ip", "time", "request", "status"]).valid)
 
 
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = fresh_dir(spark, "client_retention") + "/days"
+    return runs.run_client_retention(spark, table_path(data_dir, "weblog_lines"), d)
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_frequent_paths(spark, table_path(data_dir, "weblog_lines"), 0.02)
+
+
 def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.distinct_clients_approx(_weblog(spark, data_dir, ["ip"]).valid)
 
@@ -176,6 +185,13 @@ def log_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failure_recovery_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = fresh_dir(spark, "failure_recovery_streaming")
+    return streaming.failure_recovery_stream(
+        spark, table_path(data_dir, "weblog_lines"), d + "/table", d + "/late", d + "/checkpoint"
+    )
+
+
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the hourly traffic stream set aside as late: ``(line_id, window_start)``."""
     d = fresh_dir(spark, "late_log_lines")

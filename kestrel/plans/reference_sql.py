@@ -111,6 +111,19 @@ SELECT window_start, count(*)::BIGINT AS n, sum(coalesce(bytes, 0))::BIGINT AS b
 FROM w WHERE file_hour <= window_start + INTERVAL 3 HOUR GROUP BY window_start
 """
 
+FAILURE_RECOVERY_SQL = f"""
+WITH {PARSED_LOG_CTE}, {REQUESTS_CTE},
+on_time AS (FROM requests WHERE request_time IS NOT NULL AND file_hour <= date_trunc('hour', request_time) + INTERVAL 3 HOUR),
+successes AS (
+  SELECT ip, request_time, min(line_id) AS line_id FROM on_time WHERE status BETWEEN 200 AND 399 GROUP BY ALL
+)
+SELECT f.line_id, f.ip, f.request_time AS failed_at,
+  CASE WHEN s.request_time <= f.request_time + INTERVAL 10 MINUTE THEN s.line_id END AS recovery_line_id,
+  CASE WHEN s.request_time <= f.request_time + INTERVAL 10 MINUTE THEN s.request_time END AS recovered_at
+FROM (FROM on_time WHERE status BETWEEN 500 AND 599) f
+ASOF LEFT JOIN successes s ON f.ip = s.ip AND f.request_time < s.request_time
+"""
+
 LATE_LINES_SQL = f"""
 WITH {PARSED_LOG_CTE}, {REQUESTS_CTE}
 SELECT line_id, date_trunc('hour', request_time) AS window_start FROM requests

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
-from kestrel.operators import graph, logistic, logs, text
+from kestrel.operators import graph, log_reports, logistic, logs, text
 from kestrel.operators.elastic_net import elastic_net_path
 from kestrel.operators.ratings import ratings_latest
 from kestrel.plans.ingest import write_quarantine
@@ -58,6 +58,20 @@ def run_log_rollup(spark: SparkSession, table: str, quarantine_path: str | None
     return logs.log_rollup(parsed)
 
 
+def run_client_retention(spark: SparkSession, table: str, summaries_dir: str) -> DataFrame:
+    """Adds one small summary per day of a raw access-log table to ``summaries_dir``, then compares
+    all days there. Logs of other days may have been added before; their lines are not read again."""
+    parsed = run_parse_access_log(spark, table, fields=["ip", "time"])
+    log_reports.daily_clients(parsed).write.mode("append").parquet(summaries_dir)
+    return log_reports.client_retention(spark.read.schema("day DATE, clients BINARY").parquet(summaries_dir))
+
+
+def run_frequent_paths(spark: SparkSession, table: str, least_share: float = 0.02) -> DataFrame:
+    """Page sequences found in at least ``least_share`` of the visits of a raw access-log table."""
+    parsed = run_parse_access_log(spark, table, fields=["ip", "time", "request"])
+    return log_reports.frequent_paths(log_reports.visited_pages(parsed), least_share)
+
+
 def run_kmeans(
     spark: SparkSession,
     table: str,

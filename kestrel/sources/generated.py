@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.random import normal, random_bytes, uniform, uniform_int
 from kestrel.functions.vectors import dot
-from kestrel.operators.keyed import dense_index
 from kestrel.plans.state import RoundState
+from kestrel.sources.parsers import parse_edges
 
 KEY_SPACE = 2**31 - 1
 
@@ -36,20 +36,13 @@ def uniform_points_table(rows: DataFrame, id_col: str = "line_id", dim: int = 10
 def low_rank_ratings_table(pairs: DataFrame, item: str = "item_id", user: str = "user_id", rank: int = 10, seed: int = 42) -> DataFrame:
     """Ratings that are exactly the dot product of random rank-``rank`` factors in [0, 1).
 
-    One row per distinct (item, user) pair of the input. Items and users are numbered
-    densely from 0 so that they fit 32-bit ids.
+    One row per distinct (item, user) pair of the input, with its ids as they are. A factor is drawn
+    from its own id, so neither side has to be numbered or joined.
     """
-    p = pairs.select(item, user).distinct()
-    items = dense_index(p, item, "item")
-    users = dense_index(p, user, "user")
-    j = p.join(items, item).join(users, user)
-    mf = F.array(*[uniform(seed, f"item/{f}", F.col(item)) for f in range(rank)])
-    uf = F.array(*[uniform(seed, f"user/{f}", F.col(user)) for f in range(rank)])
-    return j.select(
-        F.col("item").cast("int").alias("item"),
-        F.col("user").cast("int").alias("user"),
-        dot(mf, uf, rank).alias("rating"),
-    )
+    mf = F.array(*[uniform(seed, f"item/{f}", F.col("item")) for f in range(rank)])
+    uf = F.array(*[uniform(seed, f"user/{f}", F.col("user")) for f in range(rank)])
+    ids = pairs.select(F.col(item).cast("bigint").alias("item"), F.col(user).cast("bigint").alias("user")).distinct()
+    return ids.select("item", "user", dot(mf, uf, rank).alias("rating"))
 
 
 def keyed_payload_table(rows: DataFrame, ids: list, value_size: int = 1000, seed: int = 42, mapper: str = "mapper") -> DataFrame:
@@ -172,20 +165,9 @@ def random_edges(spark: SparkSession, n_edges: int, n_vertices: int, seed: int =
     return out.select(F.col("src").cast("int").alias("src"), F.col("dst").cast("int").alias("dst"))
 
 
-# ASCII white space, the separators of link lines.
-_WS = "[ \\t\\n\\x0B\\f\\r]"
-
-
-def link_graph_size(links: DataFrame, value_col: str = "value") -> tuple[int, int]:
-    """(V, E): distinct page names and the number of link lines.
-
-    Names are the first two white-space separated tokens of lines that have at least two;
-    leading and trailing white space separates nothing, so no name is empty.
-    """
-    stripped = F.regexp_replace(F.col(value_col), f"^{_WS}+|{_WS}+\\z", "")
-    toks = F.split(stripped, _WS + "+", -1)
-    two = links.select(toks.alias("t"), stripped.alias("s")).filter((F.col("s") != "") & (F.size("t") >= 2))
-    names = two.select(F.explode(F.slice("t", 1, 2)).alias("name")).distinct()
+def link_graph_size(links: DataFrame) -> tuple[int, int]:
+    """(V, E): distinct page names in the parsed links, and the number of link lines."""
+    names = parse_edges(links).valid.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
     return names.count(), links.count()
 
 

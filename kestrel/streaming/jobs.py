@@ -13,9 +13,10 @@ inputs run these jobs with the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.log_reports import minute_number, recoveries
 from kestrel.operators.logs import hourly_windows, log_rollup, requests_table
 from kestrel.operators.ratings import rating_order
 from kestrel.operators.text import tokens
@@ -152,6 +153,58 @@ def hourly_traffic_stream(
     return totals.read()
 
 
+def failure_recovery_stream(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    late_path: str,
+    checkpoint: str,
+    late_after_hours: int = 3,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    dedupe_within_hours: int | None = None,
+) -> DataFrame:
+    """Every request that ended in a server error, and whether its client got through soon after.
+
+    Failures and successes are kept by the six hours they happened in. A batch looks again at the
+    failures of the periods it brings lines for, and of the one before each, because a success may
+    arrive before its failure or long after it. The newest answer for a failure counts, so neither the order
+    of arrival nor the cut into batches matters. Late lines go to a side table, as in
+    :func:`hourly_traffic_stream`.
+    """
+    parsed = _parsed_log_stream(
+        spark, source, max_files_per_trigger,
+        ["log_file", "file_hour", "matched", "ip", "user", "time", "request", "status", "bytes"],
+        dedupe_within_hours,
+    )
+    schema = "line_id BIGINT, ip STRING, failed_at TIMESTAMP_NTZ, recovery_line_id BIGINT, recovered_at TIMESTAMP_NTZ"
+    answers = BatchTable(spark, f"{table_path}/answers", schema, newest(["line_id"]))
+    late = BatchTable(spark, late_path, "line_id BIGINT, window_start TIMESTAMP_NTZ")
+    events = f"{table_path}/events"
+    ok = F.col("status").between(200, 399)
+
+    def period(time: str) -> Column:
+        return F.floor(minute_number(time) / (6 * 60))
+
+    def sink(df: DataFrame, bid: int) -> None:
+        w = hourly_windows(requests_table(df), late_after_hours).persist()
+        try:
+            late.write(w.filter(F.col("late")).select("line_id", "window_start"), bid)
+            new = w.filter(~F.col("late") & (ok | F.col("status").between(500, 599)))
+            new = new.select("line_id", "ip", "request_time", ok.alias("ok"), period("request_time").alias("period"))
+            new.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(f"{events}/batch={bid}")
+            brought = {r["period"] for r in new.select("period").distinct().collect()}
+        finally:
+            w.unpersist()
+        asked = brought | {p - 1 for p in brought}
+        known = spark.read.schema(f"{new.drop('period').schema.toDDL()}, batch BIGINT, period BIGINT").parquet(events)
+        near = known.filter(F.col("period").isin(asked | {p + 1 for p in asked}))
+        answers.write(recoveries(near).filter(period("failed_at").isin(asked)), bid)
+
+    _run(parsed, checkpoint, sink, "append", available_now)
+    return answers.read()
+
+
 def late_lines(spark: SparkSession, late_path: str) -> DataFrame:
     return BatchTable(spark, late_path, "line_id BIGINT, window_start TIMESTAMP_NTZ").read()
 

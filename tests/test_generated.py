@@ -74,16 +74,19 @@ def test_keyed_payloads_distinct_keys(spark):
 
 
 def test_low_rank_ratings_have_rank_at_most_ten(spark):
-    pairs = spark.range(0, 12 * 15).select((F.col("id") % 12 + 1000).alias("item_id"), (F.col("id") / 12).cast("bigint").alias("user_id"))
-    t = gen.low_rank_ratings_table(pairs)
+    far = 2**40  # ids keep their values, also beyond 32 bits
+    pairs = spark.range(0, 12 * 15).select((F.col("id") % 12 + 1000).alias("item_id"), ((F.col("id") / 12).cast("bigint") + far).alias("user_id"))
+    t = gen.low_rank_ratings_table(pairs.unionByName(pairs))
+    assert t.dtypes == [("item", "bigint"), ("user", "bigint"), ("rating", "double")] and t.count() == 12 * 15
     m = np.zeros((12, 15))
     for r in t.collect():
-        m[r["item"], r["user"]] = r["rating"]
+        m[r["item"] - 1000, r["user"] - far] = r["rating"]
     s = np.linalg.svd(m, compute_uv=False)
     assert s[10] / s[0] < 1e-9
     assert abs(m.mean() - 2.5) < 0.7
 
 
-def test_link_graph_size_reads_plain_tokens(spark):
-    lines = spark.createDataFrame([(0, " a b"), (1, "a"), (2, ""), (3, "c\t d x"), (4, "  ")], "line_id BIGINT, value STRING")
-    assert gen.link_graph_size(lines) == (4, 5)
+def test_link_graph_size_counts_the_names_of_parsed_links(spark):
+    # Leading white space makes the first name empty: the names are "", a, b, c and d.
+    lines = spark.createDataFrame([(0, " a b"), (1, "a"), (2, "b a"), (3, "c\t d x"), (4, "  ")], "line_id BIGINT, value STRING")
+    assert gen.link_graph_size(lines) == (5, 5)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph
+from kestrel.operators.split_rows import split_join
 from kestrel.sources.parsers import parse_edges
 
 EDGES = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "a")]
@@ -103,3 +104,24 @@ def test_two_hop_paths_same_with_split_links(spark):
     a = sorted(map(tuple, graph.two_hop_paths(e).collect()))
     b = sorted(map(tuple, graph.two_hop_paths(e, split_degree=3).collect()))
     assert a == b and ("s1", "t3", 1) in a
+
+
+def test_a_node_with_very_many_links_in_is_spread_over_tasks(spark):
+    n = 100_000
+    ends = spark.range(n).select(F.col("id").alias("src"), F.lit(-1).cast("bigint").alias("node"))
+    onward = spark.createDataFrame([(-1, -2), (-1, -3), (5, 6)], "node BIGINT, dst BIGINT")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = split_join(ends, onward, "node", (n, 3), split_degree=5_000).withColumn("task", F.spark_partition_id())
+        found = joined.groupBy("dst").agg(F.count_distinct("src").alias("n"), F.count_distinct("task").alias("tasks")).collect()
+        most = joined.groupBy("task").count().agg(F.max("count")).first()[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["dst"]: r["n"] for r in found} == {-2: n, -3: n}
+    assert min(r["tasks"] for r in found) >= 4 and most < n
+    links = ends.select("src", F.col("node").alias("dst")).unionByName(onward.select(F.col("node").alias("src"), "dst"))
+    assert graph.transitive_closure(links, split_degree=5_000).count() == 3 * n + 3
