@@ -28,7 +28,7 @@ SPLIT_PATTERN = (
 )
 
 #: Entries that each cache of a Python worker holds before it starts anew.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 60_000
 
 
 def read_ranks(path: str) -> bytes:

@@ -32,7 +32,7 @@ STEP = 20
 #: A pair is dropped once the probability that it reaches the threshold is below this.
 TOLERANCE = 1e-4
 #: Texts, and word runs of texts, in a block.
-BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 19
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 1 << 32, BANDS * BAND_VALUES, np.uint32) | np.uint32(1)

@@ -10,7 +10,7 @@ import xxhash
 WORD = re.compile(r"\w+")
 
 #: Words whose hash a Python worker remembers before it starts anew.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 50_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
