@@ -1,9 +1,9 @@
 """Finds the licence of each file: from its own notices, or from the directory it lies in.
 
-Every span of a few lines that speaks of a licence or a permission is compared with the usual
-notices, file headers and titles of common licences, by the cosine of their TF-IDF vectors. So a
-notice is found however its lines are wrapped, and the nearest text tells the version. A file without a notice of its own takes the licence of the nearest
-directory above it that has a licence file.
+Every span of lines that speaks of a licence or a permission is compared with the usual notices,
+file headers and titles of common licences, by the cosine of their TF-IDF vectors. So a notice is
+found however its lines are wrapped, and the nearest text tells the version. A file without a
+notice of its own takes the licence of the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import stored
+from kestrel.sources.parsers import computed_once
 
 #: GNU licences: SPDX name, name, version and date.
 _GNU = (
@@ -87,8 +88,9 @@ NOTICES = (
 
 #: What a span says that is a notice, in small letters.
 SPEAKS_OF_LICENCE = r"licen[cs]e|permission|redistribution"
-#: Lines that a notice is spread over, at most.
-MOST_LINES = 8
+#: Lines that a notice is spread over, and words of several lines that are compared, at most. The
+#: longest notice has fewer words, and is found if its lines hold two or three of them.
+MOST_LINES, MOST_WORDS = 24, 64
 
 #: Names of files that speak for their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.(txt|md))?$"
@@ -108,26 +110,39 @@ def _rarity(notices: tuple[tuple[str, str], ...]) -> tuple[list[tuple[str, set[s
     }
 
 
-def _spans(lines: Column) -> Column:
-    """Number and text of all spans of up to ``MOST_LINES`` lines around those that speak of a licence."""
-    last = F.size(lines) - 1
-    speaking = F.filter(F.sequence(F.lit(0), last), lambda k: F.get(lines, k).rlike(SPEAKS_OF_LICENCE))
+def _spans(texts: DataFrame) -> DataFrame:
+    """``(row, span, terms)`` for the spans of lines that speak of a licence.
 
-    def around(k: Column) -> Column:
-        starts = F.sequence(F.greatest(F.lit(0), k - (MOST_LINES - 1)), k)
-        return F.flatten(F.transform(starts, lambda start: F.transform(
-            F.sequence(k, F.least(start + (MOST_LINES - 1), last)),
-            lambda end: start.cast("long") * MOST_LINES + end - start,
+    Each line is read once. Only those near one that speaks of a licence go on, as rows of their
+    own, so a text of very many lines never stands in one row more than once.
+    """
+    lines, last = F.col("lines"), F.size("lines") - 1
+    speaking = F.filter(F.sequence(F.lit(0), last), lambda k: F.get(lines, k).rlike(SPEAKS_OF_LICENCE))
+    near = F.transform(
+        speaking,
+        lambda k: F.sequence(F.greatest(F.lit(0), k - (MOST_LINES - 1)), F.least(k + (MOST_LINES - 1), last)),
+    )
+    words = F.regexp_extract_all(F.regexp_replace("line", POINT_ZERO, ""), F.lit(TERM), F.lit(0))
+    ahead = Window.partitionBy("row").orderBy("start").rangeBetween(0, MOST_LINES - 1)
+    first = F.slice("ahead", F.lit(1), F.col("n_lines"))
+    return (
+        # Behind a generator the text is split once, and not again for each of its lines.
+        computed_once(texts, ["row"], [F.split(F.lower("text"), r"\r?\n").alias("lines")])
+        .select("row", F.inline(F.transform(
+            F.array_distinct(F.flatten(near)), lambda k: F.struct(k.alias("start"), F.get(lines, k).alias("line"))
         )))
-
-    return F.transform(
-        F.array_distinct(F.flatten(F.transform(speaking, around))),
-        lambda n: F.struct(
-            n.alias("span"),
-            F.array_join(
-                F.slice(lines, F.floor(n / MOST_LINES).cast("int") + 1, (n % MOST_LINES).cast("int") + 1), " "
-            ).alias("words"),
-        ),
+        .select("row", "start", F.struct(words.alias("words"), F.col("line").rlike(SPEAKS_OF_LICENCE).alias("speaks")).alias("line"))
+        .withColumn("ahead", F.collect_list("line").over(ahead))
+        .select("row", "start", "ahead", F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("n_lines"))
+        .filter(F.exists(first, lambda line: line["speaks"]))
+        .select(
+            "row",
+            (F.col("start").cast("long") * MOST_LINES + F.col("n_lines") - 1).alias("span"),
+            F.flatten(first["words"]).alias("terms"),
+            "n_lines",
+        )
+        .filter((F.col("n_lines") == 1) | (F.size("terms") <= MOST_WORDS))
+        .select("row", "span", F.array_distinct("terms").alias("terms"))
     )
 
 
@@ -154,15 +169,8 @@ def own_licences(
         for c, (name, own) in zip(columns, terms)
     ]
     return (
-        texts.select("row", F.lower("text").alias("text"))
-        .filter(F.col("text").rlike(SPEAKS_OF_LICENCE))
-        .select("row", F.inline(_spans(F.split("text", r"\r?\n"))))
-        .withColumn("words", F.regexp_replace("words", POINT_ZERO, ""))
-        .select(
-            "row",
-            "span",
-            F.explode(F.array_distinct(F.regexp_extract_all("words", F.lit(TERM), F.lit(0)))).alias("term"),
-        )
+        _spans(texts.filter(F.lower("text").rlike(SPEAKS_OF_LICENCE)))
+        .select("row", "span", F.explode("terms").alias("term"))
         .join(F.broadcast(weights), "term", "left")
         .groupBy("row", "span")
         .agg(F.greatest(*cosines).alias("best"))

@@ -1,24 +1,26 @@
 """Finds credentials in texts, also beneath layers of encoding.
 
 Each text is scanned as it stands. Then a worklist unwraps what looks encoded: percent escapes,
-Unicode escapes and base64, on one line or wrapped, whose bytes may be compressed. Every unwrapped layer is the text
-with the decoded parts in place, is scanned again and may itself be unwrapped, until nothing
-new appears. A layer that was seen before is not taken up again, so encodings that lead back
+Unicode escapes and base64, on one line or wrapped, whose bytes may be compressed. Every unwrapped
+layer is the text with the decoded parts in place, is scanned again and may itself be unwrapped,
+until nothing new appears. An escape of an escape is unwrapped down to its character at once, so
+deep nests of them take no longer than their length. A layer that was seen before is not taken up again, so encodings that lead back
 to themselves end. Finds are reported by their position in the original text.
 """
 
 from __future__ import annotations
 
 import base64
+import codecs
 import html
 import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
-from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,13 @@ ASSIGN_MIN_VALUE = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
+#: One escape, with any number of escapes of its own first character in it: %2541 is an escaped %41.
+PERCENT_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+UNICODE = re.compile(
+    r"\\(?:u005[cC]|x5[cC])*(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})"
+    r"|&(?:#38;|#x26;)*#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});"
+)
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Base64 that goes on over the next lines, which may be indented.
 WRAPPED = re.compile(
@@ -44,8 +51,9 @@ WRAPPED = re.compile(
 BREAK = re.compile(r"[/_-]|\s+")
 LEAST_DIGITS = 16
 
-#: A compressed part that unpacks to more bytes than this is left packed.
-MAX_UNPACKED_BYTES = 64 * 1024 * 1024
+#: Compressed text is unpacked in pieces of so many bytes. If there are several, each is searched
+#: together with the end of the one before it, and only what it hides is kept.
+PIECE_BYTES, OVERLAP = 16 * 1024 * 1024, 64 * 1024
 
 SPANS = "array<struct<kind:string,start:int,end:int,depth:int>>"
 
@@ -72,27 +80,50 @@ def _placed(text: str, source_chars_per_byte: float, length: int) -> Decoded:
 
 
 def _from_percent(part: str) -> Decoded | None:
+    escapes = [(m[1], m.end()) for m in PERCENT_BYTE.finditer(part)]
     try:
-        return _placed(unquote_to_bytes(part).decode("utf-8"), 3, len(part))
+        text = bytes.fromhex("".join(digits for digits, _ in escapes)).decode("utf-8")
     except UnicodeDecodeError:
         return None
+    ends = np.array([end for _, end in escapes])
+    _, first, last = _placed(text, 1, len(escapes))
+    return text, np.concatenate(([0], ends))[first], ends[last - 1]
 
 
 def _from_unicode(part: str) -> Decoded | None:
-    char = html.unescape(part) if part[0] == "&" else chr(int(part[2:], 16))
+    if part[0] == "&":
+        char = html.unescape("&" + part[part.rindex("#") :])
+    else:
+        char = chr(int(part[max(part.rfind("u"), part.rfind("x")) + 1 :], 16))
     if len(char) != 1 or "\ud800" <= char <= "\udfff":
         return None
     return char, np.array([0]), np.array([len(part)])
 
 
-def _unpacked(data: bytes) -> tuple[bytes, int] | None:
-    """What gzip or zlib data holds, and its packed size; None for data that unpacks to too much."""
+def _unpacked(data: bytes) -> tuple[str, int] | None:
+    """What gzip or zlib data says, and its packed size; None if it is cut off or no text.
+
+    Of text in several pieces only the parts with secrets are given, each in a paragraph.
+    """
+    stream, decoder = zlib.decompressobj(wbits=47), codecs.getincrementaldecoder("utf-8")()
+    held, hidden, left = "", {}, data
     try:
-        stream = zlib.decompressobj(wbits=47)
-        out = stream.decompress(data, MAX_UNPACKED_BYTES)
-        return (out, len(data) - len(stream.unused_data)) if stream.eof else None
-    except zlib.error:
+        while not stream.eof:
+            piece = stream.decompress(left, PIECE_BYTES)
+            left = stream.unconsumed_tail
+            if not piece and not left and not stream.eof:
+                return None
+            text = decoder.decode(piece, stream.eof)
+            if len(_printable(text)) < len(text):
+                return None
+            held += text
+            if hidden or not stream.eof:
+                hidden |= dict.fromkeys(held[start:end] for start, _, end, _ in find(held))
+                hidden[""] = None
+                held = held[-OVERLAP:]
+    except (zlib.error, UnicodeDecodeError):
         return None
+    return "\n\n".join(hidden) if hidden else held, len(data) - len(stream.unused_data)
 
 
 def _is_packed(data: bytes) -> bool:
@@ -111,6 +142,11 @@ def _readable(data: bytes) -> str:
         text = data.decode("utf-8")
     except UnicodeDecodeError as error:
         text = data[: error.start].decode("utf-8")
+    return _printable(text)
+
+
+def _printable(text: str) -> str:
+    """``text`` up to the first character that is neither printed nor white space of a line."""
     if text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
         return text
     return text[: next(k for k, c in enumerate(text) if not c.isprintable() and c not in "\n\r\t")]
@@ -121,10 +157,8 @@ def _read_base64(digits: str, start: int, ends: list[int]) -> tuple[str, int, bo
     head = _bytes(digits[start : start + LEAST_DIGITS])
     if _is_packed(head):
         unpacked = _unpacked(_bytes(digits[start:]))
-        if unpacked is not None:
-            text = _readable(unpacked[0])
-            if text and len(text.encode("utf-8")) == len(unpacked[0]):
-                return text, start - (-4 * unpacked[1] // 3), True
+        if unpacked is not None and unpacked[0]:
+            return unpacked[0], start - (-4 * unpacked[1] // 3), True
     # A character may go on behind the head.
     if len(_readable(head).encode("utf-8")) < len(head) - 3:
         return None
@@ -212,17 +246,21 @@ def _unwrap(text: str, starts, ends, pattern, decoder) -> Decoded | None:
     )
 
 
+def _digest(text: str) -> bytes:
+    return xxhash.xxh3_128_digest(text.encode("utf-8"))
+
+
 def find(text: str) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, depth) of all secrets in ``text``, sorted; depth 0 is the text itself."""
     found: dict[tuple[int, int, int], int] = dict.fromkeys(scan(text), 0)
-    worklist, seen = [(text, None, None, 1)], {text}
+    worklist, seen = [(text, None, None, 1)], {_digest(text)}
     while worklist:
         layer, starts, ends, depth = worklist.pop(0)
         for pattern, decoder in DECODERS:
             beneath = _unwrap(layer, starts, ends, pattern, decoder)
-            if beneath is None or beneath[0] in seen:
+            if beneath is None or (digest := _digest(beneath[0])) in seen:
                 continue
-            seen.add(beneath[0])
+            seen.add(digest)
             for start, kind, end in scan(beneath[0]):
                 place = int(beneath[1][start]), kind, int(beneath[2][end - 1])
                 found.setdefault(place, depth)
