@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.split_rows import split_join
+from kestrel.operators.text import without_rounding
+from kestrel.session import stored
+
 KEYS = ["item_id", "user_id"]
 
 
@@ -30,3 +34,37 @@ def latest_events(events: DataFrame, keys: list[str] = KEYS) -> DataFrame:
 def ratings_latest(events: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Current rating of every pair: the latest event wins, a winning null withdraws the pair."""
     return latest_events(events, keys).filter(F.col("rating").isNotNull())
+
+
+def similar_items(ratings: DataFrame, n: int = 10, split_degree: int = 100_000) -> DataFrame:
+    """The ``n`` items most like each one: ``(item_id, position, other_id, similarity, shared_users)``.
+
+    Similarity is the cosine of two items' ratings over all users. Each pair of items is added up once
+    for every user who rated both, with partial sums in each task, and then counts for both items.
+    The ratings of a user who rated more than ``split_degree`` items are spread over several tasks.
+    """
+    rated = stored(ratings.select("item_id", "user_id", "rating"), "similar_items")
+    lengths = rated.groupBy("item_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
+    unit = stored(
+        rated.join(lengths.filter("length > 0"), "item_id").select("user_id", "item_id", (F.col("rating") / F.col("length")).alias("part")),
+        "similar_items",
+    )
+    size = unit.count()
+    others = unit.select("user_id", F.col("item_id").alias("other_id"), F.col("part").alias("other_part"))
+    pairs = (
+        split_join(unit, others, "user_id", (size, size), split_degree)
+        .filter("item_id < other_id")
+        .groupBy("item_id", "other_id")
+        .agg(F.sum(F.col("part") * F.col("other_part")).alias("similarity"), F.count(F.lit(1)).alias("shared_users"))
+        .filter("similarity > 0")
+    )
+    ways = F.array(
+        F.struct("item_id", "other_id"), F.struct(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"))
+    )
+    best = Window.partitionBy("item_id").orderBy(without_rounding(F.col("similarity")).desc(), "other_id")
+    return (
+        pairs.select(F.inline(ways), "similarity", "shared_users")
+        .withColumn("position", F.row_number().over(best))
+        .filter(F.col("position") <= n)
+        .select("item_id", "position", "other_id", "similarity", "shared_users")
+    )

@@ -15,7 +15,7 @@ from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
 from kestrel.operators import graph, keyed, log_reports, logistic, logs, neighbourhoods, text
 from kestrel.operators.build_order import build_order, count_reachable_pairs
-from kestrel.operators.ratings import rating_order, ratings_latest
+from kestrel.operators.ratings import rating_order, ratings_latest, similar_items
 from kestrel.operators.vectors import principal_components
 from kestrel.plans import ingest, runs
 from kestrel.plans.tables import BatchTable, largest
@@ -77,6 +77,10 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.file_keywords(_read(spark, data_dir, "text_lines"), 10)
 
 
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.common_phrases(_read(spark, data_dir, "text_lines"), 100)
+
+
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.distinct_words_approx(_read(spark, data_dir, "text_lines"))
 
@@ -518,6 +522,10 @@ def _current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_latest(_read(spark, data_dir, "ratings"))
 
 
+def similar_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_items(_current_ratings(spark, data_dir), 10)
+
+
 def als_step(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _current_ratings(spark, data_dir)
     users = als_ops.formula_factors(r, "user_id", 10)

@@ -415,6 +415,49 @@ FROM (FROM requests WHERE status BETWEEN 500 AND 599 AND request_time IS NOT NUL
 ASOF LEFT JOIN successes s ON f.ip = s.ip AND f.request_time > s.request_time
 """
 
+SIMILAR_ITEMS_SQL = """
+WITH latest AS (
+  SELECT item_id, user_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id, user_id ORDER BY rated_at DESC, rating DESC NULLS LAST) AS rn
+    FROM ratings)
+  WHERE rn = 1 AND rating IS NOT NULL
+),
+lengths AS (SELECT item_id, sqrt(sum(rating * rating)) AS length FROM latest GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS other_id, sum(a.rating * b.rating) AS product, count(*) AS shared_users
+  FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+),
+ranked AS (
+  SELECT p.*, product / l.length / m.length AS similarity,
+    row_number() OVER (PARTITION BY p.item_id ORDER BY round(log10(product / l.length / m.length), 10) DESC, p.other_id) AS position
+  FROM pairs p JOIN lengths l ON l.item_id = p.item_id JOIN lengths m ON m.item_id = p.other_id WHERE product > 0
+)
+SELECT item_id, position::INTEGER AS position, other_id, similarity, shared_users FROM ranked WHERE position <= 10
+"""
+
+COMMON_PHRASES_SQL = """
+WITH lines AS (
+  SELECT list_filter(string_split(line, ' '), lambda w: w <> '') AS words
+  FROM (SELECT unnest(string_split(value, chr(10))) AS line FROM text_lines)
+),
+pairs AS (
+  SELECT words[k] AS first_word, words[k + 1] AS second_word, count(*)::DOUBLE AS n
+  FROM (SELECT words, unnest(range(1, len(words))) AS k FROM lines) GROUP BY ALL
+),
+counted AS (
+  SELECT *, sum(n) OVER (PARTITION BY first_word) AS a, sum(n) OVER (PARTITION BY second_word) AS b, sum(n) OVER () AS t FROM pairs
+),
+scored AS (
+  SELECT *, 2 * (n * ln(n * t / a / b)
+    + CASE WHEN a > n THEN (a - n) * ln((a - n) * t / a / (t - b)) ELSE 0 END
+    + CASE WHEN b > n THEN (b - n) * ln((b - n) * t / b / (t - a)) ELSE 0 END
+    + CASE WHEN t - a - b + n > 0 THEN (t - a - b + n) * ln((t - a - b + n) * t / (t - a) / (t - b)) ELSE 0 END) AS score
+  FROM counted WHERE n > a * b / t
+)
+SELECT (row_number() OVER o)::INTEGER AS position, first_word, second_word, n::BIGINT AS n, score
+FROM scored WINDOW o AS (ORDER BY round(log10(score), 10) DESC, first_word, second_word) ORDER BY position LIMIT 100
+"""
+
 FILE_KEYWORDS_SQL = """
 WITH words AS (
   SELECT file_id, word FROM (SELECT file_id, unnest(string_split_regex(value, '[ \\n]')) AS word FROM text_lines)

@@ -57,6 +57,8 @@ CASES = [
     (jobs.log_cube, R.LOG_CUBE_SQL),
     (jobs.open_sessions_per_minute, R.OPEN_SESSIONS_SQL),
     (jobs.failure_last_success, R.FAILURE_LAST_SUCCESS_SQL),
+    (jobs.similar_items_job, R.SIMILAR_ITEMS_SQL),
+    (jobs.common_phrases, R.COMMON_PHRASES_SQL),
     (jobs.failure_recovery_streaming, R.FAILURE_RECOVERY_SQL),
 ]
 
