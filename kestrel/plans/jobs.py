@@ -420,6 +420,11 @@ def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return km.assign_clusters(pts, res.centers)
 
 
+def kmeans_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = fresh_dir(spark, "kmeans_model_selection")
+    return runs.run_choose_cluster_count(spark, table_path(data_dir, "point_lines"), d + "/centers", d + "/quarantine")
+
+
 def _library_counts(pts: DataFrame, centers) -> list[int]:
     c = km.assign_clusters(pts, centers, keep=()).groupBy("cluster").count().collect()
     got = {r["cluster"]: int(r["count"]) for r in c}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import als as als_ops
 from kestrel.operators import clustering as km
 from kestrel.operators import graph, log_reports, logistic, logs, text
+from kestrel.operators.cluster_count import choose_cluster_count
 from kestrel.operators.elastic_net import elastic_net_path
 from kestrel.operators.ratings import ratings_latest
 from kestrel.plans.ingest import write_quarantine
@@ -85,6 +86,14 @@ def run_kmeans(
     return km.kmeans(pts, km.first_points(pts, k), tol, max_iter)
 
 
+def run_choose_cluster_count(spark: SparkSession, table: str, output_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Tries 2 to 10 clusters on a point-line table; saves the best centres as a table in ``output_dir``."""
+    tried, centers = choose_cluster_count(run_parse_vectors(spark, table, quarantine_path))
+    if centers is not None:
+        centers.write.mode("errorifexists").parquet(output_dir)
+    return tried
+
+
 def run_logistic_regression(
     spark: SparkSession, table: str, iterations: int = 5, quarantine_path: str | None = None, dim: int = 10
 ) -> DataFrame:

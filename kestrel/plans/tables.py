@@ -4,13 +4,11 @@ Without a transactional table format, an upsert is written as a new batch folder
 ``batch=<id>`` and never rewrites earlier files. A batch whose folder is already committed
 is skipped, so replaying a batch (a restarted stream, a rerun job) writes nothing twice.
 A table combines the rows of each key with one aggregate: the newest batch's row, the row that
-is largest under an order, or the sum of per-batch deltas. Every so many batches the combined
-rows are written to a folder of their own, and readers go on from there.
+is largest under an order, or the sum of per-batch deltas.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,11 +46,7 @@ def summed(keys: Sequence[str], measures: Sequence[str]) -> Callable[[DataFrame]
 
 
 class BatchTable:
-    """A table in ``path``; without ``combine`` its rows are read as they were written.
-
-    After every ``merge_every`` batches the combined rows are stored, so a reader opens one merged
-    folder and fewer than ``merge_every`` later batches, however many there were.
-    """
+    """A table in ``path``; without ``combine`` its rows are read as they were written."""
 
     def __init__(
         self,
@@ -60,13 +54,11 @@ class BatchTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        merge_every: int = 32,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.combine = combine
-        self.merge_every = merge_every
 
     def batch_dir(self, batch_id: int) -> str:
         return f"{self.path}/batch={int(batch_id):012d}"
@@ -95,29 +87,15 @@ class BatchTable:
             df.write.format("noop").mode("overwrite").save()
             return False
         df.write.mode("overwrite").parquet(self.batch_dir(batch_id))
-        if self.combine and (batch_id + 1) % self.merge_every == 0:
-            folder = f"{self.path}/_merged/{int(batch_id):012d}-{uuid.uuid4().hex}"
-            self.combine(self.rows()).write.parquet(folder)
         return True
 
-    def merged(self) -> tuple[int, str | None]:
-        """The last batch in the newest merged folder, and that folder."""
-        for name in reversed(list_dirs(self.spark, f"{self.path}/_merged")):
-            if path_exists(self.spark, f"{self.path}/_merged/{name}/_SUCCESS"):
-                return int(name.split("-")[0]), f"{self.path}/_merged/{name}"
-        return -1, None
-
     def rows(self) -> DataFrame:
-        """The merged rows and those of all later batches, with their ``batch`` number."""
-        upto, folder = self.merged()
+        """The rows of all committed batches, with their ``batch`` number."""
         schema = self.schema + ", batch BIGINT"
-        later = [self.batch_dir(b) for b in self.batches() if b > upto]
-        parts = [self.spark.read.schema(schema).parquet(folder)] if folder else []
-        if later:
-            parts.append(self.spark.read.option("basePath", self.path).schema(schema).parquet(*later))
-        if not parts:
+        folders = [self.batch_dir(b) for b in self.batches()]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self.spark.read.option("basePath", self.path).schema(schema).parquet(*folders)
 
     def read(self) -> DataFrame:
         """The table's current rows; a row marked deleted removes its key."""

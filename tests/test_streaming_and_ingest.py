@@ -127,14 +127,13 @@ def test_traffic_has_one_folder_for_each_run_that_added_requests(spark, data_roo
     assert len(runs) == 2 and runs == [name for name in list_dirs(spark, tr) if name.startswith("run=")]
 
 
-def test_merged_batches_read_like_single_ones(spark, tmp_dir):
+def test_batches_are_read_as_one_table(spark, tmp_dir):
     schema = f"k BIGINT, n BIGINT, {DELETED} BOOLEAN"
-    keyed = BatchTable(spark, tmp_dir + "/keyed", schema, newest(["k"]), merge_every=3)
-    totals = BatchTable(spark, tmp_dir + "/totals", "k BIGINT, n BIGINT", summed(["k"], ["n"]), merge_every=3)
+    keyed = BatchTable(spark, tmp_dir + "/keyed", schema, newest(["k"]))
+    totals = BatchTable(spark, tmp_dir + "/totals", "k BIGINT, n BIGINT", summed(["k"], ["n"]))
     for i in range(8):
         keyed.write(spark.createDataFrame([(i % 4, i, i == 5), (9, i, False)], schema), i)
         totals.write(spark.createDataFrame([(i % 2, i)], "k BIGINT, n BIGINT"), i)
     assert not keyed.write(spark.createDataFrame([(0, 99, False)], schema), 2)
     assert sorted(map(tuple, keyed.read().collect())) == [(0, 4), (2, 6), (3, 7), (9, 7)]
     assert sorted(map(tuple, totals.read().collect())) == [(0, 12), (1, 16)]
-    assert keyed.merged()[0] == 5 and len({f.rsplit("/", 2)[1] for f in keyed.rows().inputFiles()}) == 3
