@@ -1,10 +1,12 @@
 """Alternating least squares matrix factorization, with ridge solves per item and per user.
 
 Solving one side builds, for every id, the normal equations (Σ u·uᵀ + λ·n·I) m = Σ r·u
-over its ratings. The d(d+1)/2 + d sums are built-in aggregates that combine map-side, so
-a hot item rated by every user costs one partial row per task. Only the final d×d solves
-run in Python, batched with NumPy inside ``mapInPandas``, one row per id. Factor tables stay
-distributed; Spark broadcasts one into a join when its stored size is below the session's limit.
+over its ratings. The d(d+1)/2 + d sums of an id are far larger than a rating, so they are not
+shuffled: ids are dealt into a few blocks, and the factors of the other side travel once to each
+block that needs them (:class:`RatedBlocks`). Only the sums of a hot item, rated by very many users,
+are first combined in each task. The final d×d solves run in Python, batched with NumPy inside
+``mapInPandas``, one row per id. Factor tables stay distributed; Spark broadcasts one into a join
+when its stored size is below the session's limit.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.random import uniform
 from kestrel.functions.vectors import dot
-from kestrel.operators.split_rows import SplitRows
+from kestrel.operators.split_rows import SplitRows, split_heavy_keys
 from kestrel.plans.state import RoundState
 
 
@@ -156,11 +158,14 @@ def _merge_and_solve(rank: int, reg: float, target: str):
     return run
 
 
-def solve_joined(joined: DataFrame, target: str, rank: int, reg: float, rating: str = "rating") -> DataFrame:
+def solve_joined(
+    joined: DataFrame, target: str, rank: int, reg: float, rating: str = "rating", within: Sequence[str] = ()
+) -> DataFrame:
     """New factors of every ``target`` id: ``(id, factors, n, error)``.
 
     ``joined`` holds each rating with the factors of its other side in ``_u``. ``n`` counts an id's
-    ratings and ``error`` sums their squared errors under the new factors.
+    ratings and ``error`` sums their squared errors under the new factors. Columns ``within`` have one
+    value for each id; rows already partitioned by them are added up where they are.
 
     Up to ``BUILTIN_RANK_LIMIT`` the normal equations are built-in sums; above it each task
     accumulates partial sums per id in NumPy (at most one partial row per id per task, so a
@@ -181,10 +186,71 @@ def solve_joined(joined: DataFrame, target: str, rank: int, reg: float, rating:
         aggs = [F.count(F.lit(1)).alias("n"), F.sum(r * r).cast("double").alias("squares")]
         aggs += [F.sum(u[i] * u[j]).alias(f"a{k}") for k, (i, j) in enumerate(zip(iu, ju))]
         aggs += [F.sum(r * u[i]).alias(f"b{i}") for i in range(rank)]
-        solved = joined.groupBy(target).agg(*aggs).mapInPandas(_solver(rank, reg, target), solved_schema)
+        solved = joined.groupBy(*within, target).agg(*aggs).mapInPandas(_solver(rank, reg, target), solved_schema)
     return solved.withColumnRenamed(target, "id")
 
 
+# Ratings and ids that one block holds on average, at most.
+BLOCK_RATINGS = 4_000_000
+BLOCK_IDS = 200_000
+
+
+class RatedBlocks:
+    """Ratings stored by ``source``, ready to solve the factors of every ``target`` id.
+
+    The ``target`` ids are dealt into blocks. A stored row holds all ratings of one source id in one
+    block, so its factors travel once for all of them, and each block then adds up its own ids. A
+    target with more than ``split_degree`` ratings belongs to no block; its ratings are stored
+    singly and their sums combined in each task.
+    """
+
+    def __init__(self, ratings: DataFrame, source: str, target: str, rating: str, root: str, split_degree: int):
+        self.target, self.rating = target, rating
+        counts = ratings.groupBy(target).agg(F.count(F.lit(1)).alias("deg")).persist()
+        n_ids, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("deg"), F.lit(0))).first()
+        heavy = split_heavy_keys(counts, target, total, split_degree=split_degree).select(target)
+        some_heavy = not heavy.isEmpty()
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        self.blocks = max(cores, total // BLOCK_RATINGS + 1, n_ids // BLOCK_IDS + 1)
+        block = F.pmod(F.xxhash64(target), F.lit(self.blocks)).cast("int").alias("block")
+
+        def gather(rows: DataFrame) -> DataFrame:
+            rated = F.collect_list(F.struct(target, rating)).alias("rated")
+            return rows.groupBy(source, "salt", block).agg(rated).select(
+                source, "salt", "block", F.col(f"rated.{target}").alias("ids"), F.col(f"rated.{rating}").alias("values")
+            )
+
+        self.stored: list[SplitRows] = []
+        try:
+            light = ratings.join(F.broadcast(heavy), target, "left_anti") if some_heavy else ratings
+            self.stored.append(SplitRows(light, source, target, root, split_degree, gather=gather))
+            if some_heavy:
+                hot = ratings.join(F.broadcast(heavy), target, "left_semi")
+                self.stored.append(SplitRows(hot, source, target, root, split_degree))
+        except BaseException:
+            self.close()
+            raise
+        finally:
+            counts.unpersist()
+
+    def solve(self, fixed: DataFrame, rank: int, reg: float) -> DataFrame:
+        """``(id, factors, n, error)`` of every target against the ``fixed`` factors of the sources."""
+        known = fixed.select("id", F.col("factors").alias("_u"))
+        in_blocks = self.stored[0].join(known, "id").select("block", "ids", "values", "_u")
+        each = F.explode(F.arrays_zip("ids", "values")).alias("one")
+        rated = in_blocks.repartitionById(self.blocks, "block").select("block", "_u", each).select(
+            "block", "_u", F.col("one.ids").alias(self.target), F.col("one.values").alias(self.rating)
+        )
+        solved = solve_joined(rated, self.target, rank, reg, self.rating, within=["block"])
+        for hot in self.stored[1:]:
+            solved = solved.unionByName(solve_joined(hot.join(known, "id"), self.target, rank, reg, self.rating))
+        return solved
+
+    def close(self) -> None:
+        for rows in self.stored:
+            rows.close()
+
+
 def solve_side(
     ratings: DataFrame, fixed: DataFrame, target: str, other: str, rank: int, reg: float, rating: str = "rating"
 ) -> DataFrame:
@@ -251,9 +317,9 @@ def als(
     error so far are written under the state folder; passing the ``state_dir`` of a stopped
     run resumes from its last finished round.
 
-    The ratings are stored once by user and once by item, as :class:`SplitRows`. A half round
-    joins the factors of one side to the copy stored by it, so only factors and partial sums are
-    shuffled. The error of a round comes out of its second half and needs no pass of its own.
+    The ratings are stored once by user and once by item, as :class:`RatedBlocks`. A half round
+    joins the factors of one side to the copy stored by it. The error of a round comes out of its
+    second half and needs no pass of its own.
     """
     spark = ratings.sparkSession
     state = RoundState(spark, "als", state_dir)
@@ -261,31 +327,27 @@ def als(
     if last is not None and last > iterations:
         raise ValueError(f"state in {state.root} already holds {last} rounds, more than {iterations}")
     r = ratings.select(item, user, rating).filter(F.col(rating).isNotNull()).persist()
-    stored_rows = []
+    sides: list[RatedBlocks] = []
     try:
         if last is None:
             start = init_users if init_users is not None else formula_factors(r, user, rank)
             state.write(0, {"users": start})
             last = 0
         if last < iterations:
-            for key, other in ((user, item), (item, user)):
-                stored_rows.append(SplitRows(r, key, other, state.root, split_degree))
+            for source, target in ((user, item), (item, user)):
+                sides.append(RatedBlocks(r, source, target, rating, state.root, split_degree))
         history = [] if last == 0 else [(int(x["round"]), float(x["rmse"])) for x in state.read(last, "rmse").collect()]
 
-        def solve(by: SplitRows, fixed: DataFrame, target: str) -> DataFrame:
-            joined = by.join(fixed.select("id", F.col("factors").alias("_u")), "id")
-            return solve_joined(joined, target, rank, reg, rating)
-
         for k in range(last + 1, iterations + 1):
-            by_user, by_item = stored_rows
-            items = state.write_table(k, "items", solve(by_user, state.read(k - 1, "users"), item))
-            users = state.write_table(k, "users", solve(by_item, items, user))
+            by_user, by_item = sides
+            items = state.write_table(k, "items", by_user.solve(state.read(k - 1, "users"), rank, reg))
+            users = state.write_table(k, "users", by_item.solve(items, rank, reg))
             history.append((k, users.agg(F.sqrt(F.sum("error") / F.sum("n"))).first()[0]))
             state.write_table(k, "rmse", spark.createDataFrame(history, "round INT, rmse DOUBLE"))
             state.mark_done(k)
     finally:
-        for rows in stored_rows:
-            rows.close()
+        for side in sides:
+            side.close()
         r.unpersist()
     items = state.read(iterations, "items").select("id", "factors") if iterations > 0 else None
     return AlsResult(items, state.read(iterations, "users").select("id", "factors"), sorted(history))

@@ -207,3 +207,15 @@ def test_als_error_of_each_round_is_that_of_its_factors(spark, rank):
         assert fit.rmse[-1][1] == pytest.approx(als.rmse(ratings, fit.items, fit.users, rank=rank), rel=1e-9)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_als_never_shuffles_the_sums_of_an_id(spark, tmp_dir):
+    ratings = spark.range(600).selectExpr("id % 20 AS item_id", "id DIV 20 AS user_id", "id % 7 / 2 AS rating")
+    blocks = als.RatedBlocks(ratings, "user_id", "item_id", "rating", tmp_dir, 100_000)
+    try:
+        solved = blocks.solve(als.formula_factors(ratings, "user_id", 2), 2, 0.1)
+        plan = solved._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(item_id" not in plan
+        assert solved.count() == 20
+    finally:
+        blocks.close()
