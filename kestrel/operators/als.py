@@ -425,18 +425,23 @@ def choose_penalty(
     return spark.createDataFrame([(*t, t is best) for t in tried], schema)
 
 
-# Users or items in one block of the search for recommendations.
-BLOCK_SIZE = 2048
+# Users and items in one block of the search for recommendations, at most about so many. Every user
+# travels once for each block of items and comes back with its best ones, so few blocks save traffic.
+BLOCK_SIZE = 65_536
+
+# Predictions that a task holds at a time.
+PREDICTIONS_AT_ONCE = 4_000_000
 
 
 def recommend(ratings: DataFrame, items: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` items with the highest prediction that each user has not rated.
 
-    Users and items are dealt into blocks of about ``BLOCK_SIZE``. Each task multiplies one block
-    of users by one of items, leaves out the rated pairs among them and keeps the best ``n`` per
-    user; the results of all item blocks are then ranked together.
+    Users and items are dealt into blocks. Each task multiplies one block of users by one of items, a
+    few users at a time, leaves out the rated pairs among them and keeps the best ``n`` per user; the
+    results of all item blocks are then ranked together.
     """
-    user_blocks = users.count() // BLOCK_SIZE + 1
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    user_blocks = max(users.count() // BLOCK_SIZE + 1, 2 * cores)
     item_blocks = items.count() // BLOCK_SIZE + 1
 
     def block(name: str, blocks: int) -> Column:
@@ -466,16 +471,25 @@ def recommend(ratings: DataFrame, items: DataFrame, users: DataFrame, n: int = 1
         if user.empty or item.empty:
             return pd.DataFrame({"user_id": [], "item_id": [], "prediction": []})
         user_ids, item_ids = user["user_id"].to_numpy(), item["item_id"].to_numpy()
-        scores = np.stack(user["factors"]) @ np.stack(item["factors"]).T
+        of_user, of_item = np.stack(user["factors"]), np.stack(item["factors"]).T
         rows = pd.Index(user_ids).get_indexer(rated["user_id"])
         columns = pd.Index(item_ids).get_indexer(rated["item_id"])
-        known = (rows >= 0) & (columns >= 0)
-        scores[rows[known], columns[known]] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        known = np.flatnonzero((rows >= 0) & (columns >= 0))
+        known = known[np.argsort(rows[known])]
+        rows, columns = rows[known], columns[known]
+        step, kept = max(PREDICTIONS_AT_ONCE // len(item_ids), 1), min(n, len(item_ids))
+        best, predictions = [], []
+        for at in range(0, len(user_ids), step):
+            scores = of_user[at : at + step] @ of_item
+            first, last = np.searchsorted(rows, [at, at + step])
+            scores[rows[first:last] - at, columns[first:last]] = -np.inf
+            top = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+            best.append(item_ids[top].ravel())
+            predictions.append(np.take_along_axis(scores, top, axis=1).ravel())
         found = pd.DataFrame({
-            "user_id": np.repeat(user_ids, best.shape[1]),
-            "item_id": item_ids[best].ravel(),
-            "prediction": np.take_along_axis(scores, best, axis=1).ravel(),
+            "user_id": np.repeat(user_ids, kept),
+            "item_id": np.concatenate(best),
+            "prediction": np.concatenate(predictions),
         })
         return found[found["prediction"] > -np.inf]
 

@@ -99,6 +99,18 @@ def test_evaluation_counts_every_pair_for_auc(spark):
     assert tuple(nothing) == (60, 0, None, None, None, None)
 
 
+def test_recommendations_are_sent_once_for_thousands_of_items(spark, monkeypatch):
+    monkeypatch.setattr(als, "PREDICTIONS_AT_ONCE", 15_000)
+    items = spark.range(5000).selectExpr("id", "array(double(id)) AS factors")
+    users = spark.range(40).selectExpr("id", "array(1D) AS factors")
+    rated = spark.createDataFrame([(u, 4999 - u) for u in range(40)], "user_id LONG, item_id LONG")
+    best = als.recommend(rated, items, users, 2)
+    got = {(r.user_id, r.position): r.item_id for r in best.collect()}
+    want = {u: [i for i in range(4999, 4990, -1) if i != 4999 - u][:2] for u in range(40)}
+    assert got == {(u, k + 1): want[u][k] for u in range(40) for k in (0, 1)}
+    assert als.BLOCK_SIZE >= 5000  # all items are in one block, so each user has one list of its best
+
+
 def test_recommendations_are_the_best_unrated_items(spark, monkeypatch):
     monkeypatch.setattr(als, "BLOCK_SIZE", 7)
     rng = np.random.default_rng(7)
