@@ -13,6 +13,21 @@ from kestrel.operators.graph import distinct_links, transitive_closure
 from kestrel.session import stored
 
 
+#: Size of a stored table up to which each round may send it to all tasks.
+BROADCAST_BYTES = 256 * 1024
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back.
+
+    Spark sends a table of some megabytes through the driver to all tasks, which adds up over many
+    rounds. Joins of a table larger than BROADCAST_BYTES therefore shuffle both sides.
+    """
+    table = stored(df, "build_order")
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table.hint("merge") if size > BROADCAST_BYTES else table
+
+
 def _on_cycles(edges: DataFrame) -> DataFrame:
     """``edges`` without those that lead from a start or to an end of the graph, repeatedly."""
     n, left = -1, edges.count()
@@ -20,7 +35,7 @@ def _on_cycles(edges: DataFrame) -> DataFrame:
         sources = edges.select(F.col("src").alias("dst")).distinct()
         targets = edges.select(F.col("dst").alias("src")).distinct()
         inner = edges.join(sources, "dst", "left_semi").join(targets, "src", "left_semi")
-        edges = stored(inner.select("src", "dst"), "build_order")
+        edges = _written(inner.select("src", "dst"))
         n, left = left, edges.count()
     return edges
 
@@ -31,16 +46,15 @@ def _first_ancestors(edges: DataFrame) -> DataFrame:
     The hash puts nodes in random order, so that few rounds of grouping are needed.
     """
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    roots = stored(nodes.select("node", F.struct(F.xxhash64("node").alias("h"), "node").alias("root")), "build_order")
+    roots = _written(nodes.select("node", F.struct(F.xxhash64("node").alias("h"), "node").alias("root")))
     changed = True
     while changed:
         sent = edges.join(roots.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.min("root").alias("new"))
         best = F.least("root", "new")
-        roots = stored(
+        roots = _written(
             roots.join(sent.withColumnRenamed("dst", "node"), "node", "left").select(
                 "node", best.alias("root"), (best != F.col("root")).alias("changed")
-            ),
-            "build_order",
+            )
         )
         changed = not roots.filter("changed").isEmpty()
         roots = roots.select("node", "root")
@@ -56,28 +70,27 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     node_type = edges.schema["src"].dataType.simpleString()
     groups = spark.createDataFrame([], f"node {node_type}, root {node_type}")
-    edges = _on_cycles(stored(edges.filter("src <> dst"), "build_order"))
+    edges = _on_cycles(_written(edges.filter("src <> dst")))
     while not edges.isEmpty():
         roots = _first_ancestors(edges)
-        inner = stored(
+        inner = _written(
             edges.join(roots.withColumnRenamed("node", "src"), "src")
             .join(roots.select(F.col("node").alias("dst"), F.col("root").alias("dst_root")), "dst")
             .filter("root = dst_root")
-            .select("src", "dst", "root"),
-            "build_order",
+            .select("src", "dst", "root")
         )
-        found = new = stored(roots.filter("node = root"), "build_order")
+        found = new = _written(roots.filter("node = root"))
         while not new.isEmpty():
             back = inner.join(new.select(F.col("node").alias("dst")), "dst").select(F.col("src").alias("node"), "root")
-            new = stored(back.distinct().join(found, "node", "left_anti"), "build_order")
+            new = _written(back.distinct().join(found, "node", "left_anti"))
             found = found.union(new)
-        found = stored(found, "build_order")
+        found = _written(found)
         groups = groups.union(found)
         rest = inner.join(found.select(F.col("node").alias("src")), "src", "left_anti")
         rest = rest.join(found.select(F.col("node").alias("dst")), "dst", "left_anti")
-        edges = _on_cycles(stored(rest.select("src", "dst"), "build_order"))
+        edges = _on_cycles(_written(rest.select("src", "dst")))
     ids = groups.groupBy("root").agg(F.min("node").alias("group_id"))
-    return stored(groups.join(ids, "root").select("node", "group_id"), "build_order")
+    return _written(groups.join(ids, "root").select("node", "group_id"))
 
 
 def _collapse(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +99,7 @@ def _collapse(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
     grouped = nodes.join(cycle_groups(edges), "node", "left").select(
         "node", F.coalesce("group_id", "node").alias("group_id")
     )
-    grouped = stored(grouped, "build_order")
+    grouped = _written(grouped)
     between = (
         edges.join(grouped.select(F.col("node").alias("src"), F.col("group_id").alias("a")), "src")
         .join(grouped.select(F.col("node").alias("dst"), F.col("group_id").alias("b")), "dst")
@@ -94,7 +107,7 @@ def _collapse(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]
         .select("a", "b")
         .distinct()
     )
-    return grouped, stored(between, "build_order")
+    return grouped, _written(between)
 
 
 def count_reachable_pairs(links: DataFrame) -> DataFrame:
@@ -127,16 +140,16 @@ def build_order(modules: DataFrame, src: str = "module_id", dst: str = "depends_
     A group has stage 0 when it depends on no other, else one more than the highest stage among
     those it depends on.
     """
-    edges = stored(distinct_links(modules, src, dst), "build_order")
+    edges = _written(distinct_links(modules, src, dst))
     nodes = modules.select(F.explode(F.array(src, dst)).alias("node")).filter("node IS NOT NULL").distinct()
     grouped, between = _collapse(edges, nodes)
     # A group's stage is the number of rounds in which it still waits for another.
     waits = grouped.select("group_id").limit(0)
     while not between.isEmpty():
-        waiting = stored(between.select(F.col("a").alias("group_id")).distinct(), "build_order")
+        waiting = _written(between.select(F.col("a").alias("group_id")).distinct())
         waits = waits.union(waiting)
-        between = stored(
-            between.join(waiting.withColumnRenamed("group_id", "b"), "b", "left_semi").select("a", "b"), "build_order"
+        between = _written(
+            between.join(waiting.withColumnRenamed("group_id", "b"), "b", "left_semi").select("a", "b")
         )
     stages = waits.groupBy("group_id").agg(F.count(F.lit(1)).alias("stage"))
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators import als, graph, logistic
+from kestrel.operators import als, build_order as ordering, graph, logistic
 from kestrel.operators.build_order import build_order, count_reachable_pairs
 from kestrel.operators.vectors import principal_components
 from kestrel.plans import runs
@@ -164,3 +164,15 @@ def test_text_files_give_what_tables_give(spark, tmp_dir):
     assert sorted((r["n"], r["bytes"], r["entry_request"]) for r in visits) == [
         (1, 5, "GET /2 HTTP/1.1"), (2, 10, "GET /0 HTTP/1.1"),
     ]
+
+
+def test_build_order_shuffles_tables_too_large_for_every_round(spark, monkeypatch):
+    edges = spark.range(50).selectExpr("id AS src", "id + 1 AS dst")
+
+    def plan() -> str:
+        table = ordering._written(edges)
+        return table.join(table.selectExpr("src AS dst"), "dst")._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan()
+    monkeypatch.setattr(ordering, "BROADCAST_BYTES", 100)
+    assert "SortMergeJoin" in plan()
