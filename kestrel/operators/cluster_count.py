@@ -37,23 +37,43 @@ def _summed(points: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.n
     return np.array([r["value"] for r in rows.orderBy("place").collect()])
 
 
-def _nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centre of each point, the first of equal ones, and the squared distance to it."""
-    away = ((x[:, None, :] - centers) ** 2).sum(axis=2)
-    near = away.argmin(axis=1)
-    return near, away[np.arange(len(x)), near]
+# Points that are compared with the centres at a time, so that the columns stay in a core's cache.
+POINTS_AT_ONCE = 4096
+
+
+def _nearest(columns: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each point, the first of equal ones, and the squared distance to it.
+
+    ``columns`` holds one row per dimension, so every step runs over adjacent numbers.
+    """
+    near, least = np.zeros(columns.shape[1], np.int64), None
+    for i, center in enumerate(centers):
+        away = (columns[0] - center[0]) ** 2
+        for column, c in zip(columns[1:], center[1:]):
+            step = column - c
+            step *= step
+            away += step
+        if least is None:
+            least = away
+        else:
+            np.putmask(near, away < least, i)
+            np.minimum(least, away, out=least)
+    return near, least
 
 
 def _cluster_sums(points: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
     """For each run, one row per centre: its points, their squared distance to it, and their sum."""
 
     def part(x: np.ndarray) -> np.ndarray:
-        out = []
-        for centers in runs:
-            near, away = _nearest(x, centers)
-            columns = [np.ones(len(x)), away, *x.T]
-            out += [np.bincount(near, c, len(centers)) for c in columns]
-        return np.concatenate(out)
+        totals = [np.zeros((x.shape[1] + 2, len(centers))) for centers in runs]
+        for at in range(0, len(x), POINTS_AT_ONCE):
+            columns = np.ascontiguousarray(x[at : at + POINTS_AT_ONCE].T)
+            for total, centers in zip(totals, runs):
+                near, away = _nearest(columns, centers)
+                total[0] += np.bincount(near, minlength=len(centers))
+                for row, values in zip(total[1:], (away, *columns)):
+                    row += np.bincount(near, values, len(centers))
+        return np.concatenate([total.ravel() for total in totals])
 
     sums = _summed(points, part)
     cuts = np.cumsum([c.shape[0] * (c.shape[1] + 2) for c in runs])[:-1]
@@ -97,7 +117,7 @@ def _silhouettes(points: DataFrame, runs: Sequence[np.ndarray], sums: Sequence[n
     def part(x: np.ndarray) -> np.ndarray:
         out = []
         for centers, n, mean, spread in known:
-            near, _ = _nearest(x, centers)
+            near, _ = _nearest(np.ascontiguousarray(x.T), centers)
             away = ((x[:, None, :] - mean) ** 2).sum(axis=2) + spread
             away[:, n == 0] = np.inf
             rows = np.arange(len(x))

@@ -1,9 +1,11 @@
 """The choice of a number of clusters, against comparing all pairs of points."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from kestrel.operators import clustering
+from kestrel.operators import cluster_count, clustering
 from kestrel.operators.cluster_count import choose_cluster_count
 
 
@@ -46,3 +48,16 @@ def test_too_few_or_equal_points(spark):
     same = spark.createDataFrame([(k, [2.0, 2.0]) for k in range(40)], schema)
     rows = choose_cluster_count(same, [2, 3])[0].collect()
     assert [(r.cost, r.silhouette, r.best) for r in rows] == [(0, None, False)] * 2
+
+
+def test_nearest_centres_are_found_without_an_array_of_all_distances():
+    x = np.random.default_rng(5).integers(0, 9, (50_000, 3)).astype(float)
+    centers = np.concatenate([x[:9], x[:1]])
+    columns = np.ascontiguousarray(x.T)
+    tracemalloc.start()
+    near, away = cluster_count._nearest(columns, centers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    distances = ((x[:, None, :] - centers) ** 2).sum(axis=2)
+    assert (near == distances.argmin(axis=1)).all() and (away == distances.min(axis=1)).all()
+    assert peak < distances.nbytes
