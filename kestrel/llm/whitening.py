@@ -113,13 +113,22 @@ def leading_eigenpairs(a: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return values, found
 
 
+def _solve_beside(a: np.ndarray, shift: float, off: float, x: np.ndarray) -> np.ndarray:
+    """``x`` divided by ``a`` less ``shift``, moved by ``off`` or as much more as an exact eigenvalue needs."""
+    while True:
+        try:
+            return np.linalg.solve(a - (shift + off) * np.eye(len(a)), x)
+        except np.linalg.LinAlgError:
+            off *= 16
+
+
 def _refine(
     a: np.ndarray, shift: float, start: np.ndarray, others: np.ndarray, error: float
 ) -> tuple[float, np.ndarray]:
     """Rayleigh quotient iteration from ``shift``, at right angles to the vectors found before."""
-    x, identity = start, np.eye(len(a))
+    x = start
     for step in range(30):
-        x = np.linalg.solve(a - (shift + _EPS * error) * identity, x)
+        x = _solve_beside(a, shift, _EPS * error, x)
         for _ in range(2):
             x = x / np.sqrt(x @ x)
             x = x - others.T @ (others @ x)
