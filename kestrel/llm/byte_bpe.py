@@ -4,7 +4,7 @@ A text is cut into pieces by the vocabulary's split pattern and each piece is en
 itself. Instead of merging pair by pair, the encoder walks a piece from left to right and takes
 the longest vocabulary token at each position, found by an Aho-Corasick automaton over bytes
 mapped to Latin-1 characters. A token may follow another only if merging the bytes of both
-gives those two tokens again; this compatibility is remembered per pair. Where no token fits,
+gives those two tokens again; which one may follow is remembered per pair. Where no token fits,
 the walk steps back and marks the position as closed, so every position is closed at most once
 and the time is linear in the length of the piece.
 """
@@ -12,8 +12,9 @@ and the time is linear in the length of the piece.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -22,13 +23,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import few_rows
+
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-#: Entries that each cache of a Python worker holds before it starts anew.
-CACHE_ENTRIES = 60_000
+#: Pieces that a Python worker remembers within a task before it starts anew, and pairs of tokens.
+CACHE_PIECES, CACHE_PAIRS = 200_000, 60_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -45,8 +48,9 @@ class _PieceCache(dict):
         self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encode(piece.encode("utf-8")), dtype="<u4").tobytes()
-        if len(self) >= CACHE_ENTRIES:
+        tokens = self._encode(piece.encode("utf-8"))
+        ids = struct.pack(f"<{len(tokens)}I", *tokens)
+        if len(self) >= CACHE_PIECES:
             self.clear()
         if len(piece) <= 64:
             self[piece] = ids
@@ -61,15 +65,21 @@ class BytePairCodec:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.token_bytes = {i: t for t, i in self.ids.items()}
         self.pieces = regex.compile(pattern)
-        self._automaton = ahocorasick.Automaton()
-        for token, i in self.ids.items():
-            self._automaton.add_word(token.decode("latin-1"), (len(token), i))
-        self._automaton.make_automaton()
+        self._sizes = {i: len(t) for i, t in self.token_bytes.items()}
         self._shorter: dict[int, int | None] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._followers: dict[int, int | None] = {}
         self._made_of: dict[int, tuple[int, int] | None] = {}
         self._cache = _PieceCache(self.encode_piece)
 
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        """Finds all tokens within a piece; only encoding needs it."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, i in self.ids.items():
+            automaton.add_word(token.decode("latin-1"), i)
+        automaton.make_automaton()
+        return automaton
+
     def encode(self, text: str) -> bytes:
         """All token ids of ``text`` as little-endian unsigned 32-bit integers."""
         return b"".join(map(self._cache.__getitem__, self.pieces.findall(text)))
@@ -77,33 +87,42 @@ class BytePairCodec:
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+    def forget_pieces(self) -> None:
+        """Free what was remembered of the texts so far."""
+        self._cache.clear()
+
     def encode_piece(self, piece: bytes) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
+        whole = self.ids.get(piece)
+        if whole is not None:
+            return [whole]
+        sizes = self._sizes
         longest: list[int] = [0] * len(piece)
-        for end, (size, i) in self._automaton.iter(piece.decode("latin-1")):
-            longest[end - size + 1] = i  # matches that end later are longer
+        for end, i in self._automaton.iter(piece.decode("latin-1")):
+            longest[end - sizes[i] + 1] = i  # matches that end later are longer
         return self._walk(longest, len(piece))
 
     def _walk(self, longest: list[int], size: int) -> list[int]:
-        is_open = bytearray(b"\x01") * (size + 1)
+        sizes, followers = self._sizes, self._followers
+        closed: set[int] = set()
         tokens: list[int] = []
         at, token = 0, longest[0]
         while True:
-            end = at + len(self.token_bytes[token])
-            if is_open[end] and (not tokens or self._compatible(tokens[-1], token)):
-                tokens.append(token)
-                if end == size:
-                    return tokens
-                at, token = end, longest[end]
-                continue
-            shorter = self._next_shorter(token)
-            if shorter is not None:
-                token = shorter
-            else:
-                is_open[at] = 0
+            if tokens and token is not None:
+                pair = tokens[-1] << 32 | token
+                token = followers[pair] if pair in followers else self._follower(tokens[-1], token)
+            if token is None:
+                closed.add(at)
                 token = tokens.pop()
-                at -= len(self.token_bytes[token])
+                at -= sizes[token]
+            else:
+                end = at + sizes[token]
+                if end not in closed:
+                    tokens.append(token)
+                    if end == size:
+                        return tokens
+                    at, token = end, longest[end]
+                    continue
+            token = self._next_shorter(token)
 
     def _next_shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of ``token``."""
@@ -113,14 +132,18 @@ class BytePairCodec:
             self._shorter[token] = next((i for i in prefixes if i is not None), None)
         return self._shorter[token]
 
-    def _compatible(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of both tokens gives these two tokens again."""
-        known = self._fits.get((left, right))
-        if known is None:
-            if len(self._fits) >= CACHE_ENTRIES:
-                self._fits.clear()
-            known = self._fits[left, right] = not self._merges_across(left, right)
-        return known
+    def _follower(self, left: int, token: int) -> int | None:
+        """The longest of ``token`` and its prefixes that may follow ``left``.
+
+        It may if merging the bytes of both gives these two tokens again.
+        """
+        found: int | None = token
+        while found is not None and self._merges_across(left, found):
+            found = self._next_shorter(found)
+        if len(self._followers) >= CACHE_PAIRS:
+            self._followers.clear()
+        self._followers[left << 32 | token] = found
+        return found
 
     def _merges_across(self, left: int, right: int) -> bool:
         """Whether a merge joins the end of ``left`` with the start of ``right``.
@@ -165,16 +188,18 @@ def codec(rank_lines: bytes) -> BytePairCodec:
     return BytePairCodec(rank_lines)
 
 
-def _map_column(docs: DataFrame, source: str, target: str, function) -> DataFrame:
-    """``docs`` with the binary column ``target`` in place of ``source``."""
+def _map_column(docs: DataFrame, ranks: bytes, source: str, target: str, function) -> DataFrame:
+    """``docs`` with the binary column ``target``, made by a codec, in place of ``source``."""
     columns = [c for c in docs.columns if c not in (source, target)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = pa.array((function(x.as_py()) for x in batch[source]), pa.binary())
+        tokens = codec(ranks)
+        for batch in few_rows(batches):
+            made = pa.array([function(tokens, x.as_py()) for x in batch[source]], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in columns), made], [*columns, target]
             )
+        tokens.forget_pieces()
 
     schema = docs.select(*columns, F.lit(b"").alias(target)).schema
     return docs.select(*columns, source).mapInArrow(run, schema)
@@ -186,9 +211,9 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
     A null text counts as empty and has no ids. Special tokens are ordinary text. An existing
     column named ``ids`` is replaced. ``ranks`` is the content of a rank file.
     """
-    return _map_column(docs, text_col, "ids", lambda text: codec(ranks).encode(text or ""))
+    return _map_column(docs, ranks, text_col, "ids", lambda codec, text: codec.encode(text or ""))
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``encoded`` with ``decoded`` in place of ``ids``: the bytes that the ids stand for."""
-    return _map_column(encoded, "ids", "decoded", lambda ids: codec(ranks).decode(ids or b""))
+    return _map_column(encoded, ranks, "ids", "decoded", lambda codec, ids: codec.decode(ids or b""))

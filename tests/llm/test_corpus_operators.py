@@ -62,6 +62,15 @@ def test_bpe_equals_library_and_round_trips(spark, odd_texts):
         assert bytes(row.decoded).decode() == (odd_texts[row.doc_id] or "")
 
 
+def test_bpe_encodes_each_word_of_a_large_vocabulary_once():
+    codec, seen = byte_bpe.BytePairCodec(vocabulary()), []
+    encode_piece = codec.encode_piece
+    codec._cache._encode = lambda piece: seen.append(piece) or encode_piece(piece)
+    text = " ".join(dict.fromkeys(words(4, 100_000).split()))
+    first, n = codec.encode(text), len(seen)
+    assert codec.encode(text) == first and len(seen) == n and n > 70_000
+
+
 def test_secrets_are_found_beneath_encodings(spark):
     plain = 'token = "abcdefghijklmnop"'  # made up for the test
     packed = base64.b64encode(gzip.compress(plain.encode())).decode()
