@@ -25,6 +25,7 @@ from kestrel.llm import (
     toxicity,
     url_filter,
 )
+from kestrel.llm.batches import ROWS_AT_ONCE
 from kestrel.llm.queries import URL_RULES, vocabulary
 from kestrel.llm.words import shingles
 
@@ -71,6 +72,16 @@ def test_bpe_encodes_each_word_of_a_large_vocabulary_once():
     assert codec.encode(text) == first and len(seen) == n and n > 70_000
 
 
+def test_texts_are_scored_few_at_a_time(spark):
+    class HowMany:
+        def scores(self, texts):
+            return [(float(len(texts)), []) for _ in texts]
+
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    n, most = toxicity.score(docs, HowMany()).agg(F.count("score"), F.max("score")).first()
+    assert n == 3000 and most <= ROWS_AT_ONCE
+
+
 def test_secrets_are_found_beneath_encodings(spark):
     plain = 'token = "abcdefghijklmnop"'  # made up for the test
     packed = base64.b64encode(gzip.compress(plain.encode())).decode()
