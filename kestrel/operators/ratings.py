similar_items: give each task a bounded share of the item pairs

Symptom: On larger rating tables the sums over pairs of items spilled to disk.
Evidence: With 5 million rating events, 3 GB of memory and 6 task slots, 3,890 MB were spilled. Task counts followed the size of the ratings, but users' pairs of items are 25 times as many, so 7 tasks held up to 1,342 MB each.
Fix: Users' pairs are counted first. They are joined and added up in as many tasks as give each about a million, by blocks of items, so that few tasks keep a list of best matches for the same item. Users with more pairs than that are split.
Effect: at 1 GB of input CPU 735 -> 541 s, shuffle 2.52 -> 2.38 GB, spill 0.13 -> 0.00 GB, read 0.18 -> 0.20 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 940 -> 235 MB; at 6 GB of input CPU 3938 -> 2556 s, shuffle 25.22 -> 17.96 GB, spill 8.85 -> 0.00 GB, read 1.04 -> 1.15 GB, longest task 114 -> 9 s, peak JVM execution memory of a task 3657 -> 306 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +38,26 @@ def ratings_latest(events: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return latest_events(events, keys).filter(F.col("rating").isNotNull())
 
 
-def similar_items(ratings: DataFrame, n: int = 10, split_degree: int = 100_000) -> DataFrame:
+def pair_block(one: str, other: str, groups: int) -> Column:
+    """The number of the block that a pair of ids belongs to, from 0 to groups * (groups + 1) / 2 - 1.
+
+    Ids fall into ``groups``, and each two groups make a block, so an id has pairs in ``groups`` blocks only.
+    """
+    a, b = (F.pmod(F.xxhash64(c), F.lit(groups)) for c in (one, other))
+    high = F.greatest(a, b)
+    return (high * (high + 1) / 2 + F.least(a, b)).cast("int")
+
+
+def similar_items(
+    ratings: DataFrame, n: int = 10, split_degree: int = 100_000, products_a_task: int = 1_000_000
+) -> DataFrame:
     """The ``n`` items most like each one: ``(item_id, position, other_id, similarity, shared_users)``.
 
     Similarity is the cosine of two items' ratings over all users. Each pair of items is added up once
-    for every user who rated both, with partial sums in each task, and then counts for both items.
-    The ratings of a user who rated more than ``split_degree`` items are spread over several tasks.
+    for every user who rated both, and then counts for both items. There are far more such products
+    than ratings, so tasks are as many as give each about ``products_a_task`` of them to add up.
+    The ratings of a user who rated more than ``split_degree`` items, or has more products than a task
+    is to add up, are spread over several tasks.
     """
     rated = stored(ratings.select("item_id", "user_id", "rating"), "similar_items")
     lengths = rated.groupBy("item_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
@@ -49,13 +65,23 @@ def similar_items(ratings: DataFrame, n: int = 10, split_degree: int = 100_000)
         rated.join(lengths.filter("length > 0"), "item_id").select("user_id", "item_id", (F.col("rating") / F.col("length")).alias("part")),
         "similar_items",
     )
-    size = unit.count()
+    rated_by_user = F.col("count")
+    counts = unit.groupBy("user_id").count().agg(
+        F.sum(rated_by_user).alias("rows"), F.sum(rated_by_user * (rated_by_user - 1) / 2).alias("products")
+    ).first()
+    size = counts["rows"] or 0
+    tasks = math.ceil((counts["products"] or 1) / products_a_task)
+    groups = math.ceil(math.sqrt(2 * tasks))
+    split_degree = min(split_degree, math.isqrt(2 * products_a_task))
     others = unit.select("user_id", F.col("item_id").alias("other_id"), F.col("part").alias("other_part"))
+    product = (F.col("part") * F.col("other_part")).alias("product")
     pairs = (
-        split_join(unit, others, "user_id", (size, size), split_degree)
+        split_join(unit, others, "user_id", (size, size), split_degree, tasks)
         .filter("item_id < other_id")
-        .groupBy("item_id", "other_id")
-        .agg(F.sum(F.col("part") * F.col("other_part")).alias("similarity"), F.count(F.lit(1)).alias("shared_users"))
+        .select(pair_block("item_id", "other_id", groups).alias("block"), "item_id", product, "other_id")
+        .repartitionById(groups * (groups + 1) // 2, "block")
+        .groupBy("block", "item_id", "other_id")
+        .agg(F.sum("product").alias("similarity"), F.count(F.lit(1)).alias("shared_users"))
         .filter("similarity > 0")
     )
     ways = F.array(

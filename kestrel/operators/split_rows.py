@@ -21,12 +21,15 @@ def split_heavy_keys(counts: DataFrame, key: str, total: int, max_heavy: int = 4
     )
 
 
-def split_join(left: DataFrame, right: DataFrame, key: str, sizes: tuple[int, int], split_degree: int = 100_000) -> DataFrame:
+def split_join(
+    left: DataFrame, right: DataFrame, key: str, sizes: tuple[int, int], split_degree: int = 100_000, tasks: int | None = None
+) -> DataFrame:
     """Inner join on ``key`` that spreads keys with very many rows on either side.
 
     ``sizes`` are the row counts of both sides. The rows of a heavy key are dealt out by a hash of their
     other columns, and the rows it meets on the other side go to every part. A side of no more than
-    ``split_degree`` rows has no heavy key, so nothing is counted there.
+    ``split_degree`` rows has no heavy key, so nothing is counted there. ``tasks`` sets how many tasks
+    share the join where its result is much larger than both sides.
     """
     sides, keys = [left, right], [key]
     heavy = [
@@ -42,6 +45,8 @@ def split_join(left: DataFrame, right: DataFrame, key: str, sizes: tuple[int, in
             for side, part in ((i, dealt), (1 - i, F.explode(F.sequence(F.lit(0), parts - 1)))):
                 sides[side] = sides[side].join(F.broadcast(heavy[i]), key, "left").withColumn(f"_part{i}", part).drop("parts")
             keys.append(f"_part{i}")
+    if tasks is not None:
+        sides = [side.repartition(tasks, *keys) for side in sides]
     return sides[0].join(sides[1], keys).drop(*keys[1:])
 
 

@@ -1,9 +1,14 @@
 import datetime as dt
+import random
+import re
+from collections import defaultdict
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import keyed
-from kestrel.operators.ratings import ratings_latest
+from kestrel.operators.ratings import ratings_latest, similar_items
 from kestrel.plans.jobs import upsert_ratings
 
 T1, T2 = dt.datetime(2026, 3, 1, 0, 0, 0), dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -24,6 +29,44 @@ def test_latest_rating_rules(spark):
     assert got == {(1, 1): 4.0, (1, 2): 5.0, (3, 1): 1.0}
 
 
+def _similar(rows):
+    """{(item, other): (similarity, users)} by plain sums over each user's ratings."""
+    squares, by_user, sums = defaultdict(float), defaultdict(list), defaultdict(lambda: [0.0, 0])
+    for item, user, rating in rows:
+        squares[item] += rating**2
+        if user is not None:
+            by_user[user].append((item, rating))
+    for rated in by_user.values():
+        for (i, x), (j, y) in combinations(sorted(rated), 2):
+            if i != j and squares[i] and squares[j]:
+                sums[i, j][0] += x * y / (squares[i] * squares[j]) ** 0.5
+                sums[i, j][1] += 1
+    return {pair: tuple(v) for (i, j), v in sums.items() if v[0] > 0 for pair in ((i, j), (j, i))}
+
+
+def test_similar_items_equal_plain_sums_in_many_blocks_and_in_few(spark):
+    pick = random.Random(7)
+    rows = [(pick.randrange(30), pick.randrange(40), pick.randrange(1, 11) / 2) for _ in range(500)]  # some pairs come twice
+    rows += [(1, None, 2.0), (2, None, 3.0), (77, 5, 0.0), (78, 99, 4.0)]
+    ratings = spark.createDataFrame(rows, "item_id BIGINT, user_id BIGINT, rating DOUBLE")
+    want = _similar(rows)
+    for products_a_task in (100, 1_000_000):
+        found = similar_items(ratings, 100, products_a_task=products_a_task).collect()
+        assert {(r.item_id, r.other_id): (r.similarity, r.shared_users) for r in found} == {k: pytest.approx(v) for k, v in want.items()}
+    assert similar_items(ratings.limit(0)).count() == 0
+
+
+def test_similar_items_take_more_tasks_as_products_grow(spark):
+    def blocks(users):
+        ratings = spark.range(users * 20).select((F.col("id") % 20).alias("item_id"), F.floor(F.col("id") / 20).alias("user_id"), F.lit(1.0).alias("rating"))
+        plan = similar_items(ratings, products_a_task=1_000)._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(item_id#\d+L, other_id", plan)
+        return int(re.search(r"passthrough\(.*?\), (\d+)\)", plan)[1])
+
+    # 190 products a user
+    assert blocks(20) < 10 < 38 <= blocks(200) < 60
+
+
 def test_upsert_is_idempotent_and_order_free(spark, tmp_dir):
     new = spark.createDataFrame([(1, 1, 4.0, T2), (2, 2, None, T2)], SCHEMA)
     old = spark.createDataFrame([(1, 1, 3.0, T1), (2, 2, 1.0, T1)], SCHEMA)
