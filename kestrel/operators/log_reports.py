frequent_page_paths: gather requests once and drop single ones early

Symptom: Finding page paths shuffled about five times the size of the log table it read.
Evidence: On 0.04 GB of log lines it wrote 203 MB of shuffle data and read 253 MB; on 0.58 GB it wrote 2,013 MB, read 2,505 MB and spilled 292 MB. After copies were removed, requests crossed the network twice more and once again to form visits, though most visits hold a single request and were then thrown away.
Fix: Requests are gathered once by client and half hour; visits are numbered from these groups and joined back to them where they lie, without visits of a single request.
Effect: at 1 GB of input CPU 767 -> 694 s, shuffle 2.07 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 3073 -> 2410 s, shuffle 12.45 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 783 -> 680 s, shuffle 2.07 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -228,23 +228,42 @@ def visited_pages(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """``(ip, visit, pages)``: the pages of each visit of two requests or more, in order.
 
     Which visit a request belongs to follows from its client and half hour alone, so only these
-    are put in order, as in :func:`~kestrel.operators.logs.sessions`.
+    are put in order, as in :func:`~kestrel.operators.logs.sessions`. Requests are gathered by them
+    once; visits of a single request are left out before pages are put together.
     """
     requests = timed_requests(parsed).select(
         "ip", "line_id", "request_time", page_of("request").alias("page"),
         F.floor(minute_number("request_time") / gap_minutes).alias("slot"),
     )
-    slots = requests.groupBy("ip", "slot").agg(F.min("request_time").alias("first"), F.max("request_time").alias("last"))
+    asked = F.struct("request_time", "line_id", "page")
+    # The join below would filter one use of the slots by this, and they would then be gathered twice.
+    slots = requests.filter("slot IS NOT NULL").groupBy("ip", "slot").agg(F.sort_array(F.collect_list(asked)).alias("requests"))
     in_order = Window.partitionBy("ip").orderBy("slot")
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True)).cast("int")
-    visits = slots.withColumn("starts", starts).select("ip", "slot", F.sum("starts").over(in_order).alias("visit"))
-    ordered = F.sort_array(F.collect_list(F.struct("request_time", "line_id", "page")))
+    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True))
+    next_starts = F.coalesce(F.lead("starts").over(in_order), F.lit(True))
+    visits = (
+        slots.select(
+            "ip",
+            "slot",
+            F.get("requests", 0)["request_time"].alias("first"),
+            F.element_at("requests", -1)["request_time"].alias("last"),
+            (F.size("requests") == 1).alias("single"),
+        )
+        .withColumn("starts", starts)
+        .select(
+            "ip",
+            "slot",
+            F.sum(F.col("starts").cast("int")).over(in_order).alias("visit"),
+            (F.col("single") & F.col("starts") & next_starts).alias("alone"),
+        )
+        .filter(~F.col("alone"))
+    )
     return (
-        requests.join(visits, ["ip", "slot"])
+        slots.join(visits, ["ip", "slot"])
         .groupBy("ip", "visit")
-        .agg(ordered["page"].alias("pages"))
-        .filter(F.size("pages") > 1)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", F.col("requests.page").alias("pages")))).alias("slots"))
+        .select("ip", "visit", F.flatten("slots.pages").alias("pages"))
     )
 
 

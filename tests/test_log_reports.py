@@ -90,6 +90,19 @@ def _visits(requests):
     return [v for v in visits if len(v) > 1]
 
 
+def test_visited_pages_keep_order_repeated_ids_and_half_hour_gaps(spark):
+    # Made-up lines: (line_id, client, minutes after 23:00, page).
+    asked = [
+        (9, 1, 10, "/a"), (8, 1, 10, "/b"), (7, 1, 40, "/c"), (7, 1, 40, "/c"), (7, 1, 40, "/d"), (6, 1, 69, "/a?q"),
+        (5, 1, 100, "/alone"), (4, 1, 131, "/x"), (3, 1, 132, "/x"), (2, 2, 10, "/alone"), (2, 3, 29, "/y"), (1, 3, 31, "/z"),
+    ]
+    values = [(k, LINE.format(ip=f"10.0.0.{c}", t=START + dt.timedelta(minutes=m), page=p, status=200)) for k, c, m, p in asked]
+    values += [(10, None), (11, "no request"), (12, values[0][1].replace("Mar", "Foo")), (13, values[-1][1].replace("GET /z HTTP/1.1", "-"))]
+    lines = spark.createDataFrame([(k, "f", START, v) for k, v in values], SCHEMAS["weblog_lines"])
+    rows = log_reports.visited_pages(parse_access_log(lines).valid).collect()
+    assert sorted((r.ip[-1], r.pages) for r in rows) == [("1", ["/b", "/a", "/c", "/d", "/a"]), ("1", ["/x", "/x"]), ("3", ["/y", "/z", ""])]
+
+
 def test_frequent_paths_equal_counting_all_of_them(parsed, requests):
     visits = _visits([r for r in requests if r[1] != "10.0.0.1"])
     counts = Counter(p for v in visits for p in {q for n in range(2, len(v) + 1) for q in combinations(v, n)})

@@ -1,6 +1,6 @@
 """Physical-plan checks: no Python in the hot paths, pruned scans, map-side aggregation."""
 
-from kestrel.operators import logs, text
+from kestrel.operators import log_reports, logs, text
 from kestrel.sources.parsers import parse_access_log
 from kestrel.sources.tables import read_table
 
@@ -24,6 +24,12 @@ def test_log_rollup_reads_only_what_it_needs(spark, data_root):
     assert "ReadSchema: struct<line_id:bigint,value:string>" in p
 
 
+def test_visited_pages_gather_requests_once(spark, data_root):
+    df = log_reports.visited_pages(parse_access_log(read_table(spark, data_root + "/sf0.001", "weblog_lines")).valid)
+    df.collect()
+    assert _plan(df).split("== Initial Plan ==")[0].count("Generate inline(array(struct(request_time") == 1
+
+
 def test_owner_lookup_broadcasts_the_small_table(spark, data_root):
     d = data_root + "/sf0.001"
     df = logs.rollup_by_owner(parse_access_log(read_table(spark, d, "weblog_lines")).valid, read_table(spark, d, "networks"))
